@@ -87,5 +87,5 @@ def text_field(value: Column, path: str) -> Column:
 
 def present(value: Column, path: str) -> Column:
     """Whether the member exists and is not JSON null."""
-    return F.try_variant_get(value, path).isNotNull() & ~F.coalesce(
-        F.is_variant_null(F.try_variant_get(value, path)), F.lit(False))
+    got = F.try_variant_get(value, path, "variant")
+    return got.isNotNull() & ~F.coalesce(F.is_variant_null(got), F.lit(False))

@@ -185,3 +185,200 @@ def warehouse_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
     loads = open_loads(spark, source_dir, "full_load")
     loads.full_load()
     return loads.row_counts(STAGING_TABLES + DDS_TABLES + MART_TABLES)
+
+
+# --- scheduled entry points ------------------------------------------------------------------
+def _counts(loads: WarehouseLoads, tables: list[str], rejected: dict[str, DataFrame]) -> DataFrame:
+    rows = [(t, loads.read(t).count(), rejected[t].count() if t in rejected else 0)
+            for t in tables]
+    return loads.spark.createDataFrame(rows, "table_name string, row_count bigint, rejected bigint")
+
+
+def bonus_system_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ranks, loyalty users, then outbox events, each from its saved cursor until exhausted."""
+    loads = open_loads(spark, source_dir, "bonus_system")
+    tables = ["stg_ranks", "stg_bonus_users", "stg_events"]
+    for t in tables:
+        while loads.stage_by_id(t).changed:
+            pass
+    return _counts(loads, tables, {t: loads.rejects(t) for t in tables})
+
+
+DOCUMENT_BATCH = 10_000
+
+
+def order_system_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restaurants, users and orders by time cursor, 10,000 per batch extended through ties."""
+    loads = open_loads(spark, source_dir, "order_system")
+    for kind in ("restaurants", "users", "orders"):
+        while loads.stage_documents(kind, DOCUMENT_BATCH).changed:
+            pass
+    tables = ["stg_restaurants", "stg_users", "stg_orders"]
+    return _counts(loads, tables,
+                   {t: loads.rejects(t).where(F.col("reason") == "length") for t in tables})
+
+
+def courier_system_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Courier snapshots and delivery look-backs merged into staging.
+
+    Series are merged newest-wins by their load time, so catching up many run
+    dates in one merge leaves the same staging as merging them day by day.
+    """
+    loads = open_loads(spark, source_dir, "courier_system")
+    loads.stage_couriers()
+    loads.stage_deliveries()
+    tables = ["stg_couriers", "stg_deliveries"]
+    return _counts(loads, tables, {t: loads.rejects(t) for t in tables})
+
+
+def stg_to_dds_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """With staging complete, the nine dimensional tasks in parent-first order."""
+    loads = open_loads(spark, source_dir, "stg_to_dds")
+    loads.run_staging()
+    loads.run_dds()
+    rejected = {t: loads.rejects(t) for t in
+                ("dm_users", "dm_timestamps", "dm_orders", "fct_product_sales", "dm_couriers",
+                 "fct_deliveries")}
+    return _counts(loads, DDS_TABLES, rejected)
+
+
+CURSOR_KEYS = ["example_ranks_origin_to_stg_workflow", "users_origin_to_stg_workflow",
+               "outbox_origin_to_stg_workflow", "restaurants_to_stg", "users_to_stg",
+               "orders_to_stg"]
+
+
+def cursor_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each staging workflow's cursor after loading its source to the end."""
+    loads = open_loads(spark, source_dir, "cursor_state")
+    for t in ("stg_ranks", "stg_bonus_users", "stg_events"):
+        while loads.stage_by_id(t).changed:
+            pass
+    for kind in ("restaurants", "users", "orders"):
+        while loads.stage_documents(kind, DOCUMENT_BATCH).changed:
+            pass
+    # A further run with no new rows leaves every cursor as it is.
+    loads.stage_documents("orders", DOCUMENT_BATCH)
+    rows = []
+    for key in CURSOR_KEYS:
+        value = loads.wh.cursor(key)
+        if key.endswith("_workflow"):
+            rows.append((key, -1 if value is None else int(value), None))
+        else:
+            from ledgerflow.plans.staging import DOCUMENT_START
+            rows.append((key, None, value or DOCUMENT_START))
+    df = spark.createDataFrame(rows, "workflow_key string, last_loaded_id bigint, ts string")
+    return df.select("workflow_key", "last_loaded_id",
+                     F.col("ts").cast("timestamp_ntz").alias("last_loaded_ts"))
+
+
+# --- repeated runs ------------------------------------------------------------------------------
+def _fingerprint(loads: WarehouseLoads) -> tuple:
+    return tuple(sorted((k, str(v)) for k, v in loads.wh.cursors().items()
+                        if not k.endswith(":parents"))) + tuple(
+        (t, tuple(loads.wh.folders(t))) for t in DDS_TABLES)
+
+
+DDS_BATCH = 1_000
+
+
+def dds_catch_up_iterative(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scheduled dimensional runs of at most 1,000 staging rows per task until nothing changes."""
+    loads = open_loads(spark, source_dir, "catch_up")
+    loads.run_staging()
+    while True:
+        before = _fingerprint(loads)
+        loads.run_dds(limit=DDS_BATCH)
+        if _fingerprint(loads) == before:
+            break
+    return loads.row_counts(DDS_TABLES)
+
+
+RETRY_SPLIT = "2024-01-01 00:00:00"
+
+
+def reject_retry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales loaded before half their orders exist; the rejects are retried in round two."""
+    loads = open_loads(spark, source_dir, "reject_retry")
+    for kind in ("restaurants", "users", "orders"):
+        loads.stage_documents(kind)
+    loads.stage_by_id("stg_events")
+    for task in ("dm_users", "dm_restaurants", "dm_timestamps", "dm_products"):
+        getattr(loads, task)()
+    staged = loads.read("stg_orders")
+    early = F.col("update_ts") < F.lit(RETRY_SPLIT).cast("timestamp_ntz")
+    loads.dm_orders(rows=staged.where(early))
+    loads.fct_product_sales(rows=loads.read("stg_events"))
+    loads.dm_orders(rows=staged.where(~early))
+    loads.fct_product_sales(rows=loads.read("stg_events").limit(0))
+    return _columns(loads.read("fct_product_sales"), "fct_product_sales")
+
+
+def dds_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two staging states (before 2024, then all rows) carried into the order dimension."""
+    loads = open_loads(spark, source_dir, "dds_incremental")
+    early = F.col("update_ts") < F.lit(RETRY_SPLIT).cast("timestamp_ntz")
+    sources = {"restaurants": loads.src.restaurant_docs, "users": loads.src.user_docs,
+               "orders": loads.src.order_docs}
+    tasks = ("dm_users", "dm_restaurants", "dm_timestamps", "dm_products", "dm_orders")
+    for state in (early, F.lit(True)):
+        for kind, source in sources.items():
+            loads.stage_documents(kind, source=source.where(state))
+        for task in tasks:
+            getattr(loads, task)()
+    return _columns(loads.read("dm_orders"), "dm_orders")
+
+
+class InjectedStop(RuntimeError):
+    """Raised between a task's data write and its commit."""
+
+
+class _StoppingWarehouse(Warehouse):
+    """A warehouse that stops once per commit kind, after the data is written."""
+
+    def __init__(self, spark, root, stopped: set):
+        super().__init__(spark, root)
+        self._stopped = stopped
+
+    def commit(self, tables=None, cursors=None):
+        label = tuple(sorted((tables or {}).keys())) + tuple(sorted((cursors or {}).keys()))
+        if label not in self._stopped:
+            self._stopped.add(label)
+            raise InjectedStop(str(label))
+        super().commit(tables, cursors)
+
+
+def warehouse_restart_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A full load stopped once in every task after its write; each stop restarts the run."""
+    root = new_run_root(spark, "restart_recovery")
+    stopped: set = set()
+    while True:
+        loads = WarehouseLoads(spark, _StoppingWarehouse(spark, root, stopped), source_dir)
+        try:
+            loads.full_load()
+            break
+        except InjectedStop:
+            continue
+    return loads.row_counts(STAGING_TABLES + DDS_TABLES + MART_TABLES)
+
+
+def settlement_report_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The settlement report keyed by the restaurant's warehouse surrogate id, as text."""
+    from ledgerflow.plans import marts
+
+    loads = _loaded(spark, source_dir, "settlement_surrogate", SALES_STAGING, SALES_TASKS)
+    report = loads.load_settlement_report()
+    ids = loads.read("dm_restaurants").select("restaurant_id", F.col("id").alias("_sid"))
+    return (report.join(ids, "restaurant_id")
+            .withColumn("restaurant_id", F.col("_sid").cast("string"))
+            .select(*marts.SETTLEMENT_COLUMNS))
+
+
+def courier_ledger_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The courier ledger keyed by the courier's warehouse surrogate id, as text."""
+    from ledgerflow.plans import marts
+
+    loads = _loaded(spark, source_dir, "ledger_surrogate", DELIVERY_STAGING, DELIVERY_TASKS)
+    ledger = loads.load_courier_ledger()
+    ids = loads.read("dm_couriers").select("courier_id", F.col("id").alias("_sid"))
+    return (ledger.join(ids, "courier_id").withColumn("courier_id", F.col("_sid").cast("string"))
+            .select(*marts.LEDGER_COLUMNS))

@@ -137,12 +137,17 @@ class WarehouseLoads:
         return RunResult(table, int(stats[1]), True)
 
     # -- staging: document store (time cursor) ----------------------------------------
-    def stage_documents(self, kind: str, limit: int | None = None) -> RunResult:
-        """One run of a document load past its time cursor, extended through ties."""
+    def stage_documents(self, kind: str, limit: int | None = None,
+                        source: DataFrame | None = None) -> RunResult:
+        """One run of a document load past its time cursor, extended through ties.
+
+        ``source`` replaces the source table (rows that have arrived so far).
+        """
         source_name, table = DOC_TABLES[kind]
         key = TS_WORKFLOWS[kind]
         cursor = self.wh.cursor(key, stg.DOCUMENT_START)
-        fresh = getattr(self.src, source_name).where(
+        source = getattr(self.src, source_name) if source is None else source
+        fresh = source.where(
             F.col("update_ts") > F.lit(cursor).cast("timestamp_ntz"))
         if limit:
             edge = (fresh.select("update_ts").orderBy("update_ts").limit(limit)
@@ -168,7 +173,14 @@ class WarehouseLoads:
         same table as merging them day by day.  ``first_run_date`` keeps the
         earliest run date whose series held the key.
         """
+        cursor_key = f"api:{table}"
+        cursor = self.wh.cursor(cursor_key, None)
         recs = stg.api_records(pages)
+        if cursor is not None:
+            recs = recs.where(F.col("series_ts") > F.lit(cursor).cast("timestamp_ntz"))
+        high = recs.agg(F.max("series_ts")).first()[0]
+        if high is None:
+            return RunResult(table)
         keyed = recs.where(F.col("object_id").isNotNull()).select(
             "object_id", "object_value", F.col("load_ts").alias("update_ts"), "series_ts",
             "page_offset", "pos", F.col("run_date").alias("first_run_date"))
@@ -188,7 +200,7 @@ class WarehouseLoads:
                                  ["series_ts", "page_offset", "pos"])
         merged = untouched.unionByName(winners.join(firsts, "object_id").select(*target.columns))
         self.wh.write_many({table: merged, f"rejects_{table}": rejects},
-                           appends=[f"rejects_{table}"])
+                           appends=[f"rejects_{table}"], cursors={cursor_key: str(high)})
         return RunResult(table, 0, True)
 
     def stage_couriers(self, run_date=None) -> RunResult:
@@ -238,10 +250,23 @@ class WarehouseLoads:
         retry = self.read(table).join(open_rejects, key, "left_semi")
         return rows.unionByName(retry).dropDuplicates([key])
 
-    def _commit_dds(self, task: str, frames: dict, cursor, appends=()) -> None:
+    def _commit_dds(self, task: str, frames: dict, cursor, appends=(), parents=()) -> None:
         cursors = {f"dds:{task}": cursor} if cursor is not None else {}
+        if parents:
+            cursors[f"dds:{task}:parents"] = self._parents(parents)
         self.wh.write_many(frames, appends=appends, cursors=cursors)
 
+    def _parents(self, parents) -> list:
+        return [self.wh.folders(p) for p in parents]
+
+    def _nothing_to_retry(self, task: str, cur, parents, open_rejects: DataFrame) -> bool:
+        """No new rows, and either no open rejects or no parent changed since the last try."""
+        if cur is not None:
+            return False
+        if self.wh.cursor(f"dds:{task}:parents") == self._parents(parents):
+            return True
+        return open_rejects.limit(1).count() == 0
+
     def dm_users(self, limit=None) -> RunResult:
         rows, cur = self._staged_since("stg_users", "dm_users", limit, ["object_id"])
         if cur is None:
@@ -274,8 +299,11 @@ class WarehouseLoads:
                          appends=["rejects_dm_timestamps"])
         return RunResult("dm_timestamps", 0, True)
 
-    def dm_products(self, limit=None) -> RunResult:
-        rows, cur = self._staged_since("stg_orders", "dm_products", limit, ["object_id"])
+    def dm_products(self, limit=None, rows: DataFrame | None = None) -> RunResult:
+        if rows is None:
+            rows, cur = self._staged_since("stg_orders", "dm_products", limit, ["object_id"])
+        else:
+            cur = self.wh.cursor("dds:dm_products") or [0, ""]
         if cur is None:
             return RunResult("dm_products")
         products = dim.product_rows(rows, self.read("dm_restaurants"))
@@ -283,10 +311,27 @@ class WarehouseLoads:
         self._commit_dds("dm_products", {"dm_products": merged}, cur)
         return RunResult("dm_products", 0, True)
 
-    def dm_orders(self, limit=None, time_field: str = "update_ts") -> RunResult:
-        rows, cur = self._staged_since("stg_orders", "dm_orders", limit, ["object_id"])
+    ORDER_PARENTS = ("dm_restaurants", "dm_users", "dm_timestamps")
+    SALES_PARENTS = ("dm_orders", "dm_products")
+    DELIVERY_PARENTS = ("dm_orders", "dm_couriers")
+
+    def dm_orders(self, limit=None, time_field: str = "update_ts", gate=None,
+                  rows: DataFrame | None = None) -> RunResult:
+        """Load the order dimension.
+
+        ``gate`` (optional) returns rule counts for the batch; any violation
+        raises before anything is written.  ``rows`` gives the staged rows of
+        the batch explicitly instead of reading past the cursor.
+        """
+        if rows is None:
+            rows, cur = self._staged_since("stg_orders", "dm_orders", limit, ["object_id"])
+        else:
+            cur = self.wh.cursor("dds:dm_orders") or [0, ""]
+        if gate is not None:
+            from ledgerflow.operators.quality import gate as check_gate
+            check_gate(gate())
         open_rejects = self.rejects("dm_orders")
-        if cur is None and open_rejects.limit(1).count() == 0:
+        if self._nothing_to_retry("dm_orders", cur, self.ORDER_PARENTS, open_rejects):
             return RunResult("dm_orders")
         rows = self._with_retries("dm_orders", "stg_orders", rows, "object_id",
                                   F.col("row_key"))
@@ -297,18 +342,22 @@ class WarehouseLoads:
                                  keep_from_target=["courier_id"])
         # Rejects name the order by its document id, which equals its staging key.
         self._commit_dds("dm_orders", {"dm_orders": merged, "rejects_dm_orders": rejects},
-                         cur or self.wh.cursor("dds:dm_orders"))
+                         cur or self.wh.cursor("dds:dm_orders"), parents=self.ORDER_PARENTS)
         return RunResult("dm_orders", 0, True)
 
-    def fct_product_sales(self, limit=None) -> RunResult:
-        rows, cur = self._staged_since("stg_events", "fct_product_sales", limit, ["id"])
+    def fct_product_sales(self, limit=None, rows: DataFrame | None = None) -> RunResult:
+        """Load sales facts from new staged events plus events with open rejects."""
+        if rows is None:
+            rows, cur = self._staged_since("stg_events", "fct_product_sales", limit, ["id"])
+        else:
+            cur = self.wh.cursor("dds:fct_product_sales") or [0, 0]
         open_rejects = self.rejects("fct_product_sales")
-        if cur is None and open_rejects.limit(1).count() == 0:
+        if self._nothing_to_retry("fct_product_sales", cur, self.SALES_PARENTS, open_rejects):
             return RunResult("fct_product_sales")
         retry_ids = open_rejects.where(F.col("reason").isin("order", "product")).select(
             F.col("event_id").alias("id")).distinct()
         retry = self.read("stg_events").join(retry_ids, "id", "left_semi")
-        rows = rows.unionByName(retry).dropDuplicates(["id"])
+        rows = rows.select(*retry.columns).unionByName(retry).dropDuplicates(["id"])
         items, malformed = dim.sales_items(rows.drop("load_batch"))
         accepted, rejects = dim.sales_rows(items, self.read("dm_orders"), self.read("dm_products"))
         target = self.read("fct_product_sales")
@@ -325,7 +374,7 @@ class WarehouseLoads:
                          {"fct_product_sales": fresh.select(*target.columns),
                           "rejects_fct_product_sales": all_rejects},
                          cur or self.wh.cursor("dds:fct_product_sales"),
-                         appends=["fct_product_sales"])
+                         appends=["fct_product_sales"], parents=self.SALES_PARENTS)
         return RunResult("fct_product_sales", 0, True)
 
     def dm_couriers(self, limit=None) -> RunResult:
@@ -352,7 +401,7 @@ class WarehouseLoads:
     def fct_deliveries(self, limit=None) -> RunResult:
         rows, cur = self._staged_since("stg_deliveries", "fct_deliveries", limit, ["object_id"])
         open_rejects = self.rejects("fct_deliveries")
-        if cur is None and open_rejects.limit(1).count() == 0:
+        if self._nothing_to_retry("fct_deliveries", cur, self.DELIVERY_PARENTS, open_rejects):
             return RunResult("fct_deliveries")
         rows = self._with_retries("fct_deliveries", "stg_deliveries", rows, "object_id",
                                   F.col("row_key"))
@@ -364,7 +413,7 @@ class WarehouseLoads:
         self._commit_dds("fct_deliveries", {"fct_deliveries": numbered.select(*target.columns),
                                             "rejects_fct_deliveries": rejects},
                          cur or self.wh.cursor("dds:fct_deliveries"),
-                         appends=["fct_deliveries"])
+                         appends=["fct_deliveries"], parents=self.DELIVERY_PARENTS)
         return RunResult("fct_deliveries", 0, True)
 
     def run_dds(self, limit: int | None = None, time_field: str = "update_ts") -> bool:
