@@ -137,3 +137,17 @@ def late_data_merge(spark: SparkSession, source_dir: str) -> DataFrame:
         "object_id", text_field(v, "$.delivery_id").alias("delivery_id"),
         whole_number(v, "$.rate").alias("rate"), money(v, "$.tip_sum").alias("tip_sum"),
         "load_ts", "first_run_date")
+
+
+DOCUMENT_BATCH = 10_000
+
+
+def scan_ts_cursor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order documents in batches of 10,000 by store-time cursor, each batch extended through ties."""
+    from ledgerflow.sources.cursors import ts_cursor_batches
+
+    docs = SourceFolder(spark, source_dir).order_docs.where(
+        F.col("update_ts") > F.lit(stg.DOCUMENT_START).cast("timestamp_ntz"))
+    return ts_cursor_batches(docs.select("object_id", "update_ts"), "update_ts",
+                             DOCUMENT_BATCH, _buckets(spark)).select(
+        "object_id", "update_ts", "batch_no")
