@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 
 def found_flag(rows: DataFrame, dim: DataFrame, row_key: str, dim_key: str,
-               flag: str) -> DataFrame:
+               flag: str, unique: bool = True) -> DataFrame:
     """Add boolean ``flag``: whether ``rows.row_key`` equals some ``dim.dim_key``.
 
-    Exact string matching; a null key is not found.  The dimension's keys are
-    de-duplicated first so the join never multiplies rows.
+    Exact string matching; a null key is not found.  Dimensions are keyed, so
+    their keys are unique and the join cannot multiply rows; pass
+    ``unique=False`` for a lookup table that may repeat keys (it is then
+    de-duplicated first, at the cost of one more shuffle).
     """
-    keys = dim.select(F.col(dim_key).alias("_k")).distinct().withColumn(flag, F.lit(True))
+    keys = dim.select(F.col(dim_key).alias("_k"))
+    if not unique:
+        keys = keys.distinct()
+    keys = keys.withColumn(flag, F.lit(True))
     joined = rows.join(keys, rows[row_key] == keys["_k"], "left")
     return joined.drop("_k").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 

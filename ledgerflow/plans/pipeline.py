@@ -107,6 +107,10 @@ class WarehouseLoads:
     def _stamp(self, df: DataFrame) -> DataFrame:
         return df.withColumn("load_batch", F.lit(self._next_batch()).cast("bigint"))
 
+    def _batch_cursor(self, table: str) -> dict:
+        """State entry recording the batch number of this write to a staging table."""
+        return {f"batch:{table}": self._next_batch()}
+
     # -- staging: loyalty database (id cursor) ---------------------------------------
     def _id_batch(self, source: DataFrame, cursor: int, limit: int | None) -> DataFrame:
         batch = source.where(F.col("id") > F.lit(cursor))
@@ -133,7 +137,8 @@ class WarehouseLoads:
             staged, rejects = stg.stage_bonus_users(batch), empty_rejects(self.spark)
         merged = upsert_latest(self.read(table), self._stamp(staged), "id", ["id"])
         self.wh.write_many({table: merged, f"rejects_{table}": rejects},
-                           appends=[f"rejects_{table}"], cursors={key: int(stats[0])})
+                           appends=[f"rejects_{table}"],
+                           cursors={key: int(stats[0]), **self._batch_cursor(table)})
         return RunResult(table, int(stats[1]), True)
 
     # -- staging: document store (time cursor) ----------------------------------------
@@ -162,7 +167,8 @@ class WarehouseLoads:
                                               after=F.lit(cursor).cast("timestamp_ntz"))
         merged = merge_newer(self.read(table), self._stamp(staged), "object_id", ["update_ts"])
         self.wh.write_many({table: merged, f"rejects_{table}": rejects},
-                           appends=[f"rejects_{table}"], cursors={key: str(stats[0])})
+                           appends=[f"rejects_{table}"],
+                           cursors={key: str(stats[0]), **self._batch_cursor(table)})
         return RunResult(table, int(stats[1]), True)
 
     # -- staging: courier API ------------------------------------------------------------
@@ -175,12 +181,15 @@ class WarehouseLoads:
         """
         cursor_key = f"api:{table}"
         cursor = self.wh.cursor(cursor_key, None)
-        recs = stg.api_records(pages)
+        # Series not merged yet, found from page times alone (no page body is parsed).
+        series = pages.groupBy("fetch_id").agg(F.min("load_ts").alias("series_ts"))
         if cursor is not None:
-            recs = recs.where(F.col("series_ts") > F.lit(cursor).cast("timestamp_ntz"))
-        high = recs.agg(F.max("series_ts")).first()[0]
+            series = series.where(F.col("series_ts") > F.lit(cursor).cast("timestamp_ntz"))
+            pages = pages.join(series.select("fetch_id"), "fetch_id", "left_semi")
+        high = series.agg(F.max("series_ts")).first()[0]
         if high is None:
             return RunResult(table)
+        recs = stg.api_records(pages)
         keyed = recs.where(F.col("object_id").isNotNull()).select(
             "object_id", "object_value", F.col("load_ts").alias("update_ts"), "series_ts",
             "page_offset", "pos", F.col("run_date").alias("first_run_date"))
@@ -200,7 +209,8 @@ class WarehouseLoads:
                                  ["series_ts", "page_offset", "pos"])
         merged = untouched.unionByName(winners.join(firsts, "object_id").select(*target.columns))
         self.wh.write_many({table: merged, f"rejects_{table}": rejects},
-                           appends=[f"rejects_{table}"], cursors={cursor_key: str(high)})
+                           appends=[f"rejects_{table}"],
+                           cursors={cursor_key: str(high), **self._batch_cursor(table)})
         return RunResult(table, 0, True)
 
     def stage_couriers(self, run_date=None) -> RunResult:
@@ -234,8 +244,17 @@ class WarehouseLoads:
         cursor = self.wh.cursor(f"dds:{task}", None)
         if cursor is not None:
             b, k = cursor
-            rows = rows.where((F.col("load_batch") > F.lit(b)) | (
-                (F.col("load_batch") == F.lit(b)) & (F.col(order[0]) > F.lit(k))))
+            after = F.col("load_batch") > F.lit(b)
+            if k is not None:
+                after = after | ((F.col("load_batch") == F.lit(b)) & (F.col(order[0]) > F.lit(k)))
+            rows = rows.where(after)
+        if not limit:
+            # Whole batches: the newest staging batch number is in the state, no scan needed.
+            newest = self.wh.cursor(f"batch:{table}")
+            if newest is None or (cursor is not None and cursor[1] is None
+                                  and cursor[0] >= newest):
+                return rows.limit(0), None
+            return rows, [int(newest), None]
         if limit:
             rows = rows.orderBy("load_batch", *order).limit(limit)
         last = rows.select("load_batch", *order).orderBy(

@@ -8,8 +8,18 @@ from ledgerflow.schemas import SOURCES
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``{folder}/{name}.parquet`` read with the declared schema of ``name``."""
-    return spark.read.schema(SOURCES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """``{folder}/{name}.parquet`` read with the declared schema of ``name``.
+
+    A source that arrives as fewer scan partitions than the cluster has cores (a
+    small file is one row group, hence one task) is spread round-robin over all
+    cores, because every source row then goes through JSON parsing.  Large
+    sources already scan as many partitions and are left as they are.
+    """
+    df = spark.read.schema(SOURCES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 class SourceFolder:

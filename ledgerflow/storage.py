@@ -30,6 +30,11 @@ _STATE_SCHEMA = T.StructType([
 ])
 
 
+def _sql_text(value: str) -> str:
+    """A Spark SQL string literal holding ``value`` exactly."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class Warehouse:
     """Tables and cursors of one warehouse under ``root``."""
 
@@ -65,8 +70,10 @@ class Warehouse:
         for key, value in (cursors or {}).items():
             state[f"cursor:{key}"] = json.dumps(value, default=str)
         version = self._version + 1
-        rows = sorted(state.items())
-        (self.spark.createDataFrame(rows, _STATE_SCHEMA).coalesce(1)
+        # The state is a few dozen short strings: write it from a literal VALUES list (no
+        # Python rows shipped to the JVM), as a single file.
+        values = ", ".join(f"({_sql_text(k)}, {_sql_text(v)})" for k, v in sorted(state.items()))
+        (self.spark.sql(f"SELECT * FROM VALUES {values} AS state(key, value)").coalesce(1)
          .write.mode("overwrite").parquet(f"{self.root}/_state/version={version}"))
         self._version, self._state = version, state
 
