@@ -45,3 +45,21 @@ def test_settlement_report_matches_reference_sql(spark, data_dir, scale):
     act = sorted((tuple(r) for r in got), key=_report_key)
     assert len(act) == len(exp)
     assert act == exp
+
+
+def _ledger_key(row):
+    return row[0], row[2], row[3]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_courier_ledger_matches_reference_sql(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} missing")
+    cols, expected = _duck(folder, (SQL_DIR / "courier_ledger.sql").read_text())
+    got = views.courier_ledger(spark, folder).select(*cols).collect()
+    exp = sorted((tuple(_norm(v) for v in r) for r in expected), key=_ledger_key)
+    act = sorted((tuple(r) for r in got), key=_ledger_key)
+    assert len(act) == len(exp)
+    mismatches = [(a, e) for a, e in zip(act, exp) if a != e]
+    assert not mismatches, mismatches[:3]
