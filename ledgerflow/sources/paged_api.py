@@ -17,6 +17,10 @@ from ledgerflow.functions.jsonf import parse_strict
 PAGE_SIZE = 50
 
 
+class PageNotArray(ValueError):
+    """A page that a series reads is not a JSON array; the fetch fails."""
+
+
 def page_records(pages: DataFrame) -> DataFrame:
     """One row per record of every page read, in fetch, page and array order.
 
@@ -30,14 +34,19 @@ def page_records(pages: DataFrame) -> DataFrame:
                                                           "array<variant>"))
     per_fetch = (parsed.groupBy("fetch_id")
                  .agg(F.min(F.when(F.size("_items") == 0, F.col("page_offset"))).alias("_stop"),
+                      F.min(F.when(F.col("_items").isNull(), F.col("page_offset"))).alias("_bad"),
                       F.min("load_ts").alias("series_ts")))
-    read = (parsed.join(per_fetch, "fetch_id")
-            .where(F.col("_stop").isNull() | (F.col("page_offset") < F.col("_stop"))))
-    checked = read.withColumn("_items", F.when(
-        F.col("_items").isNull(),
-        F.raise_error(F.concat(F.lit("page is not a JSON array: fetch "), F.col("fetch_id"),
-                               F.lit(" offset "), F.col("page_offset").cast("string"))))
-        .otherwise(F.col("_items")))
+    # A series fails when a page it reads (before its first empty page) is not an
+    # array.  This is checked as its own action on the per-series summary (one row
+    # per series), before any record is produced.
+    bad = F.col("_bad").isNotNull() & (F.col("_stop").isNull() | (F.col("_bad") < F.col("_stop")))
+    broken = per_fetch.where(bad).select("fetch_id", "_bad").limit(1).collect()
+    if broken:
+        raise PageNotArray(f"page is not a JSON array: fetch {broken[0]['fetch_id']} "
+                           f"offset {broken[0]['_bad']}")
+    per_fetch = per_fetch.drop("_bad")
+    checked = (parsed.join(per_fetch, "fetch_id")
+               .where(F.col("_stop").isNull() | (F.col("page_offset") < F.col("_stop"))))
     return checked.select("fetch_id", "run_date", "load_ts", "series_ts", "page_offset",
                           F.posexplode("_items").alias("pos", "record"))
 
