@@ -106,57 +106,115 @@ SALES_STAGING = ORDER_STAGING + ["stg_events"]
 SALES_TASKS = ORDER_TASKS + ["fct_product_sales"]
 
 
+class _DimensionJob:
+    """One dimensional table computed over the lazy full-load plan and persisted.
+
+    The staging input and parent dimensions come from ``Layers`` in the same
+    plan; only the target table (with surrogate ids numbered from an empty
+    table) and its rejects are written, then read back.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, name: str,
+                 time_field: str = "update_ts"):
+        from ledgerflow.plans.layers import Layers
+
+        self.spark = spark
+        self.layers = Layers(spark, source_dir, time_field)
+        self.wh = Warehouse(spark, new_run_root(spark, name))
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+    def dimension(self, table: str, rows: DataFrame, key: str, rejects=None,
+                  keep=()) -> DataFrame:
+        from ledgerflow.operators.merge import merge_dimension
+
+        target = self.spark.createDataFrame([], DIMENSIONAL[table])
+        merged = merge_dimension(target, rows, key, self.buckets, keep_from_target=keep)
+        frames = {table: merged.select(*DIMENSIONAL[table].fieldNames())}
+        if rejects is not None:
+            frames[f"rejects_{table}"] = rejects
+        self.wh.write_many(frames)
+        return _columns(self.wh.read(table), table)
+
+
 def dds_users_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    loads = _loaded(spark, source_dir, "dm_users", ["stg_users"], ["dm_users"])
-    return _columns(loads.read("dm_users"), "dm_users")
+    """The user dimension from staged users; users lacking name or login are set aside."""
+    job = _DimensionJob(spark, source_dir, "dm_users")
+    rows, rejects = job.layers._dm_users
+    return job.dimension("dm_users", rows, "user_id", rejects)
 
 
 def dds_restaurants_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    loads = _loaded(spark, source_dir, "dm_restaurants", ["stg_restaurants"], ["dm_restaurants"])
-    return _columns(loads.read("dm_restaurants"), "dm_restaurants")
+    """The restaurant dimension from staged restaurants, with validity stamps."""
+    job = _DimensionJob(spark, source_dir, "dm_restaurants")
+    return job.dimension("dm_restaurants", job.layers.dm_restaurants, "restaurant_id")
 
 
 def dds_timestamps_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    loads = _loaded(spark, source_dir, "dm_timestamps", ["stg_orders"], ["dm_timestamps"])
-    return _columns(loads.read("dm_timestamps"), "dm_timestamps")
+    """The calendar of distinct order date-times; years outside 2022-2499 set aside."""
+    job = _DimensionJob(spark, source_dir, "dm_timestamps")
+    rows, rejects = job.layers._dm_timestamps
+    return job.dimension("dm_timestamps", rows, "ts", rejects)
 
 
 def dds_products_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    loads = _loaded(spark, source_dir, "dm_products", ["stg_restaurants", "stg_orders"],
-                    ["dm_restaurants", "dm_products"])
-    return _columns(loads.read("dm_products"), "dm_products")
+    """Products sighted in orders of known restaurants, the last sighting winning."""
+    job = _DimensionJob(spark, source_dir, "dm_products")
+    return job.dimension("dm_products", job.layers.dm_products, "product_id")
 
 
 def dds_orders_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    loads = _loaded(spark, source_dir, "dm_orders", ORDER_STAGING, ORDER_TASKS)
-    return _columns(loads.read("dm_orders"), "dm_orders")
+    """The order dimension; orders whose restaurant, user or calendar time is unknown set aside."""
+    job = _DimensionJob(spark, source_dir, "dm_orders")
+    rows, rejects = job.layers._dm_orders
+    return job.dimension("dm_orders", rows, "order_key", rejects)
 
 
 def dds_orders_load_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    loads = _loaded(spark, source_dir, "dm_orders_by_date", ORDER_STAGING, ORDER_TASKS,
-                    time_field="date")
-    return _columns(loads.read("dm_orders"), "dm_orders")
-
-
-def dds_product_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    loads = _loaded(spark, source_dir, "fct_product_sales", SALES_STAGING, SALES_TASKS)
-    return _columns(loads.read("fct_product_sales"), "fct_product_sales")
+    """The order dimension resolving the calendar by the order's date."""
+    job = _DimensionJob(spark, source_dir, "dm_orders_by_date", time_field="date")
+    rows, rejects = job.layers._dm_orders
+    return job.dimension("dm_orders", rows, "order_key", rejects)
 
 
 def dds_couriers_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    loads = _loaded(spark, source_dir, "dm_couriers", ["stg_couriers"], ["dm_couriers"])
-    return _columns(loads.read("dm_couriers"), "dm_couriers")
+    """The courier dimension from staged courier records; records without a name set aside."""
+    job = _DimensionJob(spark, source_dir, "dm_couriers")
+    rows, rejects = job.layers._dm_couriers
+    return job.dimension("dm_couriers", rows, "courier_id", rejects)
 
 
 def dds_order_courier_update(spark: SparkSession, source_dir: str) -> DataFrame:
-    loads = _loaded(spark, source_dir, "order_couriers", DELIVERY_STAGING,
-                    ORDER_TASKS + ["dm_couriers", "order_couriers"])
-    return _columns(loads.read("dm_orders"), "dm_orders")
+    """The order dimension with each delivered order's newest courier written in place."""
+    from ledgerflow.operators.merge import update_from_lookup
+    from ledgerflow.plans import dimensional as dim
+
+    job = _DimensionJob(spark, source_dir, "order_couriers")
+    rows, rejects = job.layers._dm_orders
+    orders = job.dimension("dm_orders", rows, "order_key", rejects)
+    lookup = dim.order_courier_lookup(job.layers.stg_deliveries, job.layers.dm_couriers)
+    updated = update_from_lookup(orders, lookup, "order_key", "courier_id", F.col("courier_id"))
+    return _columns(job.wh.replace("dm_orders", updated), "dm_orders")
+
+
+def dds_product_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales facts: one row per paid item of a known order and product; rejects kept."""
+    job = _DimensionJob(spark, source_dir, "fct_product_sales")
+    facts, rejects = job.layers._sales
+    job.wh.write_many({"fct_product_sales": facts, "rejects_fct_product_sales": rejects},
+                      appends=["fct_product_sales"])
+    return _columns(job.wh.read("fct_product_sales"), "fct_product_sales")
 
 
 def dds_deliveries_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    loads = _loaded(spark, source_dir, "fct_deliveries", DELIVERY_STAGING, DELIVERY_TASKS)
-    return _columns(loads.read("fct_deliveries"), "fct_deliveries")
+    """Delivery facts: one row per delivery with a known order and courier and a valid rating."""
+    from ledgerflow.operators.merge import assign_surrogate_ids
+
+    job = _DimensionJob(spark, source_dir, "fct_deliveries")
+    facts, rejects = job.layers._deliveries_fct
+    numbered = assign_surrogate_ids(facts, "delivery_id", 0, job.buckets)
+    job.wh.write_many({"fct_deliveries": numbered, "rejects_fct_deliveries": rejects},
+                      appends=["fct_deliveries"])
+    return _columns(job.wh.read("fct_deliveries"), "fct_deliveries")
 
 
 # --- marts ----------------------------------------------------------------------------------------
