@@ -23,13 +23,20 @@ Equal times always fall in one partition, so a tie never straddles two.
 
 from __future__ import annotations
 
+import sys
 import zlib
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Functions of this module run in Python workers (mapInPandas, data source
+# readers).  Shipping them by value lets workers run them even where this
+# package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _closing_groups(cum_end: np.ndarray, start: int, limit: int) -> list[int]:
     """Indices of the groups that close a batch, for a batch opening at row ``start``."""

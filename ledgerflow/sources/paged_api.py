@@ -9,11 +9,19 @@ on executors, partition ``i`` of ``P`` reading pages ``i, i + P, ...``.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.jsonf import parse_strict
 
+# Functions of this module run in Python workers (mapInPandas, data source
+# readers).  Shipping them by value lets workers run them even where this
+# package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PAGE_SIZE = 50
 
 

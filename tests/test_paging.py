@@ -62,3 +62,25 @@ def test_record_repeated_across_page_edge_is_staged_once_newest_series_wins(spar
     got = {r["object_id"]: json.loads(r["object_value"]) for r in staged.collect()}
     assert got == {"d1": newer, "d2": {"_id": "", "delivery_id": "d2"}}
     assert rejects.count() == 0
+
+
+def test_live_pages_read_in_parallel_strides(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerflow.sources.paged_api import ApiPagesDataSource
+
+    # A made-up endpoint holding 120 records; any offset past the end answers [].
+    records = [{"_id": f"c{i}", "name": f"Courier {i}"} for i in range(120)]
+
+    def fetch(offset, limit, params):
+        return json.dumps(records[offset:offset + limit])
+
+    ApiPagesDataSource.register_fetch("couriers", fetch)
+    spark.dataSource.register(ApiPagesDataSource)
+    pages = (spark.read.format("api_pages").option("endpoint", "couriers")
+             .option("partitions", "3").load()
+             .withColumn("fetch_id", F.lit("live")).withColumn("run_date", F.current_date())
+             .withColumn("load_ts", F.col("page_offset").cast("timestamp").cast("timestamp_ntz")))
+    got = sorted(r["record"] for r in page_records(pages).select(
+        F.to_json("record").alias("record")).collect())
+    assert got == sorted(json.dumps(r, separators=(",", ":")) for r in records)
