@@ -1,8 +1,11 @@
 """Global positions in a sort order, without a single-partition window.
 
 ``row_number()`` over the whole table runs in one task.  Instead, rows are cut
-into value ranges of an integer key, each range is counted (one row per range),
-a running sum over those counts gives each range its offset, and
+into key ranges by ``repartitionByRange`` (whose bounds come from a sample, so
+ranges hold similar numbers of rows whatever the key distribution), the
+partitioning is materialised with ``checkpoint()`` so that counting and
+numbering see the same ranges, each range is counted (one row per range), a
+running sum over those counts gives each range its offset, and
 ``row_number()`` runs within each range in parallel.
 """
 
@@ -15,15 +18,12 @@ from pyspark.sql import functions as F
 def global_position(df: DataFrame, key: str, buckets: int, out: str = "position") -> DataFrame:
     """Add ``out``: the 1-based position of each row in ascending ``key`` order.
 
-    ``key`` is an integer column with distinct values.  Ranges are of equal width
-    between the smallest and largest key, so their number bounds the offsets
-    table that is broadcast back.
+    ``key`` holds distinct values.  The offsets table has one row per range, so
+    its size is bounded by ``buckets`` and it is broadcast.
     """
-    lo, hi = df.agg(F.min(key), F.max(key)).first()
-    if lo is None:
-        return df.withColumn(out, F.lit(None).cast("bigint"))
-    width = max(1, (int(hi) - int(lo)) // buckets + 1)
-    ranged = df.withColumn("_range", F.floor((F.col(key) - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    ranged = (df.repartitionByRange(buckets, key)
+              .withColumn("_range", F.spark_partition_id())
+              .checkpoint(eager=True))
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_range", F.coalesce(F.sum("_n").over(
         Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
