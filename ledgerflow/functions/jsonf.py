@@ -71,13 +71,13 @@ def decimal_field(value: Column, path: str) -> Column:
 
 
 def money(value: Column, path: str) -> Column:
-    """Two-place money, rounded half away from zero from the exact value."""
-    return decimal_field(value, path).cast("decimal(14,2)")
+    """Two-place money, rounded half away from zero from the exact value (null if it overflows)."""
+    return decimal_field(value, path).try_cast("decimal(14,2)")
 
 
 def whole_number(value: Column, path: str) -> Column:
-    """An integer truncated toward zero from a number or numeric string."""
-    return decimal_field(value, path).cast("int")
+    """An integer truncated toward zero from a number or numeric string (null if out of range)."""
+    return decimal_field(value, path).try_cast("int")
 
 
 def text_field(value: Column, path: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.calendar import calendar_columns, parse_time, to_whole_second
-from ledgerflow.functions.jsonf import array_field, decimal_field, field, money, text_field, whole_number
+from ledgerflow.functions.jsonf import array_field, decimal_field, money, text_field, whole_number
 from ledgerflow.functions.validity import active_to
 from ledgerflow.operators.lookups import found_flag
 from ledgerflow.operators.merge import first_per_key, latest_per_key
@@ -25,14 +25,15 @@ MIN_YEAR, MAX_YEAR = 2022, 2499
 BONUS_TRANSACTION = "bonus_transaction"
 
 
-def _parsed(stg: DataFrame) -> DataFrame:
-    return stg.withColumn("_v", F.parse_json("object_value"))
+def parsed(stg: DataFrame) -> DataFrame:
+    """Staged envelopes with their JSON parsed once into ``_v`` (kept if already there)."""
+    return stg if "_v" in stg.columns else stg.withColumn("_v", F.parse_json("object_value"))
 
 
 # --- users, restaurants, couriers ------------------------------------------------
 def user_rows(stg_users: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``user_id, user_name, user_login``; a missing or null name or login is rejected."""
-    p = _parsed(stg_users).select(
+    p = parsed(stg_users).select(
         F.col("object_id").alias("user_id"),
         text_field(F.col("_v"), "$.name").alias("user_name"),
         text_field(F.col("_v"), "$.login").alias("user_login"))
@@ -42,7 +43,7 @@ def user_rows(stg_users: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def restaurant_rows(stg_restaurants: DataFrame) -> DataFrame:
     """``restaurant_id, restaurant_name, active_from, active_to``; overwritten in place."""
-    return _parsed(stg_restaurants).select(
+    return parsed(stg_restaurants).select(
         F.col("object_id").alias("restaurant_id"),
         text_field(F.col("_v"), "$.name").alias("restaurant_name"),
         F.col("update_ts").alias("active_from"), active_to().alias("active_to"))
@@ -50,7 +51,7 @@ def restaurant_rows(stg_restaurants: DataFrame) -> DataFrame:
 
 def courier_rows(stg_couriers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``courier_id, courier_name``; a record without a name is rejected."""
-    p = _parsed(stg_couriers).select(
+    p = parsed(stg_couriers).select(
         F.col("object_id").alias("courier_id"),
         text_field(F.col("_v"), "$.name").alias("courier_name"))
     bad = F.col("courier_name").isNull()
@@ -61,7 +62,7 @@ def courier_rows(stg_couriers: DataFrame) -> tuple[DataFrame, DataFrame]:
 def order_fields(stg_orders: DataFrame) -> DataFrame:
     """Fields of staged orders that the dimensional loads use."""
     v = F.col("_v")
-    return _parsed(stg_orders).select(
+    return parsed(stg_orders).select(
         "object_id", "update_ts", "_v",
         text_field(v, "$._id").alias("order_key"),
         text_field(v, "$.final_status").alias("order_status"),
@@ -142,9 +143,10 @@ def sales_items(stg_events: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns the items and the events lacking a ``product_payments`` array
     (rejected once each, reason ``malformed``).
     """
-    ev = (stg_events.where(F.col("event_type") == BONUS_TRANSACTION)
-          .select(F.col("id").alias("event_id"), "event_ts",
-                  F.parse_json("event_value").alias("_v")))
+    ev = stg_events.where(F.col("event_type") == BONUS_TRANSACTION)
+    if "_v" not in ev.columns:
+        ev = ev.withColumn("_v", F.parse_json("event_value"))
+    ev = ev.select(F.col("id").alias("event_id"), "event_ts", "_v")
     ev = ev.withColumn("_pp", array_field(F.col("_v"), "$.product_payments"))
     malformed = rejects_of(ev.where(F.col("_pp").isNull()), "fct_product_sales",
                            "malformed", F.col("event_id").cast("string"),
@@ -184,7 +186,7 @@ def sales_rows(items: DataFrame, dm_orders: DataFrame, dm_products: DataFrame
 def delivery_fields(stg_deliveries: DataFrame) -> DataFrame:
     v = F.col("_v")
     rate = decimal_field(v, "$.rate")
-    return _parsed(stg_deliveries).select(
+    return parsed(stg_deliveries).select(
         "object_id", "update_ts",
         text_field(v, "$.delivery_id").alias("delivery_id"),
         text_field(v, "$.order_id").alias("order_key"),

@@ -79,33 +79,6 @@ def stg_deliveries_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # --- dimensional layer ----------------------------------------------------------------------
-def _loaded(spark, source_dir, name, staging, tasks, time_field="update_ts") -> WarehouseLoads:
-    loads = open_loads(spark, source_dir, name)
-    for s in staging:
-        if s in ("stg_ranks", "stg_bonus_users", "stg_events"):
-            loads.stage_by_id(s)
-        elif s == "stg_couriers":
-            loads.stage_couriers()
-        elif s == "stg_deliveries":
-            loads.stage_deliveries()
-        else:
-            loads.stage_documents(s[len("stg_"):])
-    for t in tasks:
-        if t == "dm_orders":
-            loads.dm_orders(time_field=time_field)
-        else:
-            getattr(loads, t)()
-    return loads
-
-
-ORDER_STAGING = ["stg_restaurants", "stg_users", "stg_orders"]
-ORDER_TASKS = ["dm_users", "dm_restaurants", "dm_timestamps", "dm_products", "dm_orders"]
-DELIVERY_STAGING = ORDER_STAGING + ["stg_couriers", "stg_deliveries"]
-DELIVERY_TASKS = ORDER_TASKS + ["dm_couriers", "order_couriers", "fct_deliveries"]
-SALES_STAGING = ORDER_STAGING + ["stg_events"]
-SALES_TASKS = ORDER_TASKS + ["fct_product_sales"]
-
-
 class _DimensionJob:
     """One dimensional table computed over the lazy full-load plan and persisted.
 
@@ -217,26 +190,6 @@ def dds_deliveries_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return _columns(job.wh.read("fct_deliveries"), "fct_deliveries")
 
 
-# --- marts ----------------------------------------------------------------------------------------
-def settlement_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily amount owed to each restaurant for its closed orders."""
-    loads = _loaded(spark, source_dir, "settlement_report", SALES_STAGING, SALES_TASKS)
-    return loads.load_settlement_report().select(*SETTLEMENT_COLUMNS)
-
-
-def settlement_report_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The settlement report over orders looked up in the calendar by their date."""
-    loads = _loaded(spark, source_dir, "settlement_by_date", SALES_STAGING, SALES_TASKS,
-                    time_field="date")
-    return loads.load_settlement_report().select(*SETTLEMENT_COLUMNS)
-
-
-def courier_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly amount owed to each courier, tiers and floor as the warehouse SQL has them."""
-    loads = _loaded(spark, source_dir, "courier_ledger", DELIVERY_STAGING, DELIVERY_TASKS)
-    return loads.load_courier_ledger().select(*LEDGER_COLUMNS)
-
-
 # --- whole warehouse ------------------------------------------------------------------------------
 def warehouse_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """All sources through staging and the dimensional layer to both marts; row counts."""
@@ -386,57 +339,29 @@ def dds_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return _columns(loads.read("dm_orders"), "dm_orders")
 
 
-class InjectedStop(RuntimeError):
-    """Raised between a task's data write and its commit."""
-
-
-class _StoppingWarehouse(Warehouse):
-    """A warehouse that stops once per commit kind, after the data is written."""
-
-    def __init__(self, spark, root, stopped: set):
-        super().__init__(spark, root)
-        self._stopped = stopped
-
-    def commit(self, tables=None, cursors=None):
-        label = tuple(sorted((tables or {}).keys())) + tuple(sorted((cursors or {}).keys()))
-        if label not in self._stopped:
-            self._stopped.add(label)
-            raise InjectedStop(str(label))
-        super().commit(tables, cursors)
-
-
-def warehouse_restart_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A full load stopped once in every task after its write; each stop restarts the run."""
-    root = new_run_root(spark, "restart_recovery")
-    stopped: set = set()
-    while True:
-        loads = WarehouseLoads(spark, _StoppingWarehouse(spark, root, stopped), source_dir)
-        try:
-            loads.full_load()
-            break
-        except InjectedStop:
-            continue
-    return loads.row_counts(STAGING_TABLES + DDS_TABLES + MART_TABLES)
+def _surrogate_keyed(spark, source_dir, name, dim_table, key, rows_of, mart, mart_table, columns):
+    job = _DimensionJob(spark, source_dir, name)
+    dims = job.dimension(dim_table, rows_of(job.layers), key)
+    ids = dims.select(key, F.col("id").alias("_sid"))
+    keyed = (mart(job.layers).join(ids, key)
+             .withColumn(key, F.col("_sid").cast("string")).select(*columns))
+    return job.wh.replace(mart_table, keyed).select(*columns)
 
 
 def settlement_report_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The settlement report keyed by the restaurant's warehouse surrogate id, as text."""
     from ledgerflow.plans import marts
 
-    loads = _loaded(spark, source_dir, "settlement_surrogate", SALES_STAGING, SALES_TASKS)
-    report = loads.load_settlement_report()
-    ids = loads.read("dm_restaurants").select("restaurant_id", F.col("id").alias("_sid"))
-    return (report.join(ids, "restaurant_id")
-            .withColumn("restaurant_id", F.col("_sid").cast("string"))
-            .select(*marts.SETTLEMENT_COLUMNS))
+    return _surrogate_keyed(spark, source_dir, "settlement_surrogate", "dm_restaurants",
+                            "restaurant_id", lambda l: l.dm_restaurants,
+                            lambda l: l.settlement_report, "dm_settlement_report",
+                            marts.SETTLEMENT_COLUMNS)
 
 
 def courier_ledger_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The courier ledger keyed by the courier's warehouse surrogate id, as text."""
     from ledgerflow.plans import marts
 
-    loads = _loaded(spark, source_dir, "ledger_surrogate", DELIVERY_STAGING, DELIVERY_TASKS)
-    ledger = loads.load_courier_ledger()
-    ids = loads.read("dm_couriers").select("courier_id", F.col("id").alias("_sid"))
-    return (ledger.join(ids, "courier_id").withColumn("courier_id", F.col("_sid").cast("string"))
-            .select(*marts.LEDGER_COLUMNS))
+    return _surrogate_keyed(spark, source_dir, "ledger_surrogate", "dm_couriers", "courier_id",
+                            lambda l: l.dm_couriers, lambda l: l.courier_ledger,
+                            "dm_courier_ledger", marts.LEDGER_COLUMNS)

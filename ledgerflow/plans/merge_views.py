@@ -125,14 +125,20 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
-def conform_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ranks written through the staging table's declared shape, full and with a column left out."""
-    ranks = SourceFolder(spark, source_dir).loyalty_ranks
-    wh = Warehouse(spark, new_run_root(spark, "conform_table"))
-    if not wh.exists("stg_ranks"):  # create the table when absent
-        wh.replace("stg_ranks", spark.createDataFrame([], STAGING["stg_ranks"]))
-    full = conform(ranks, "stg_ranks").withColumn("source", F.lit("full"))
-    omitted = conform(ranks.drop("min_payment_threshold"), "stg_ranks").withColumn(
-        "source", F.lit("omitted"))
-    stored = wh.append("stg_ranks_written", full.unionByName(omitted))
-    return stored.select("source", *STAGING["stg_ranks"].fieldNames())
+def write_conformed(spark: SparkSession, root: str, table: str,
+                    inputs: dict[str, DataFrame]) -> DataFrame:
+    """Write each input through ``table``'s declared shape, creating the table when absent.
+
+    ``inputs`` maps a source label to rows that may lack some of the table's
+    columns; those take the table's zero default, while explicit nulls stay null.
+    Returns the written rows with their ``source`` label.
+    """
+    wh = Warehouse(spark, root)
+    if not wh.exists(table):  # create the table when absent
+        wh.replace(table, spark.createDataFrame([], STAGING[table]))
+    shaped = None
+    for label, rows in inputs.items():
+        part = conform(rows, table).withColumn("source", F.lit(label))
+        shaped = part if shaped is None else shaped.unionByName(part)
+    stored = wh.append(f"{table}_written", shaped)
+    return stored.select("source", *STAGING[table].fieldNames())

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.operators.merge import (
-    insert_ignore, latest_per_key, max_id, merge_dimension, merge_newer, upsert_latest,
-    update_from_lookup, assign_surrogate_ids)
+    assign_surrogate_ids, latest_per_key, max_id, merge_dimension, merge_newer, upsert_latest,
+    update_from_lookup)
 from ledgerflow.plans import dimensional as dim
 from ledgerflow.plans import marts
 from ledgerflow.plans import staging as stg
+from ledgerflow.functions.jsonf import parse_strict
 from ledgerflow.plans.rejects import empty_rejects
 from ledgerflow.schemas import DIMENSIONAL, MARTS, REJECTS, STAGING, TS
 from ledgerflow.sources.tables import SourceFolder
@@ -93,6 +94,7 @@ class WarehouseLoads:
         self.wh = warehouse
         self.src = SourceFolder(spark, source_dir)
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        self._kept: list[DataFrame] = []
 
     # -- helpers -------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
@@ -132,13 +134,14 @@ class WarehouseLoads:
         if table == "stg_ranks":
             staged, rejects = stg.stage_ranks(batch)
         elif table == "stg_events":
+            batch = self._keep(batch.withColumn("_v", parse_strict("event_value")))
             staged, rejects = stg.stage_events(batch)
         else:
             staged, rejects = stg.stage_bonus_users(batch), empty_rejects(self.spark)
         merged = upsert_latest(self.read(table), self._stamp(staged), "id", ["id"])
-        self.wh.write_many({table: merged, f"rejects_{table}": rejects},
-                           appends=[f"rejects_{table}"],
-                           cursors={key: int(stats[0]), **self._batch_cursor(table)})
+        self._write_kept({table: merged, f"rejects_{table}": rejects},
+                         appends=[f"rejects_{table}"],
+                         cursors={key: int(stats[0]), **self._batch_cursor(table)})
         return RunResult(table, int(stats[1]), True)
 
     # -- staging: document store (time cursor) ----------------------------------------
@@ -163,12 +166,13 @@ class WarehouseLoads:
         stats = fresh.agg(F.max("update_ts"), F.count(F.lit(1))).first()
         if stats[0] is None:
             return RunResult(table)
+        fresh = self._keep(fresh.withColumn("_v", parse_strict("doc")))
         staged, rejects = stg.stage_documents(fresh, kind, table,
                                               after=F.lit(cursor).cast("timestamp_ntz"))
         merged = merge_newer(self.read(table), self._stamp(staged), "object_id", ["update_ts"])
-        self.wh.write_many({table: merged, f"rejects_{table}": rejects},
-                           appends=[f"rejects_{table}"],
-                           cursors={key: str(stats[0]), **self._batch_cursor(table)})
+        self._write_kept({table: merged, f"rejects_{table}": rejects},
+                         appends=[f"rejects_{table}"],
+                         cursors={key: str(stats[0]), **self._batch_cursor(table)})
         return RunResult(table, int(stats[1]), True)
 
     # -- staging: courier API ------------------------------------------------------------
@@ -189,7 +193,7 @@ class WarehouseLoads:
         high = series.agg(F.max("series_ts")).first()[0]
         if high is None:
             return RunResult(table)
-        recs = stg.api_records(pages)
+        recs = self._keep(stg.api_records(pages))
         keyed = recs.where(F.col("object_id").isNotNull()).select(
             "object_id", "object_value", F.col("load_ts").alias("update_ts"), "series_ts",
             "page_offset", "pos", F.col("run_date").alias("first_run_date"))
@@ -208,9 +212,9 @@ class WarehouseLoads:
         winners = latest_per_key(both.drop("first_run_date"), "object_id",
                                  ["series_ts", "page_offset", "pos"])
         merged = untouched.unionByName(winners.join(firsts, "object_id").select(*target.columns))
-        self.wh.write_many({table: merged, f"rejects_{table}": rejects},
-                           appends=[f"rejects_{table}"],
-                           cursors={cursor_key: str(high), **self._batch_cursor(table)})
+        self._write_kept({table: merged, f"rejects_{table}": rejects},
+                         appends=[f"rejects_{table}"],
+                         cursors={cursor_key: str(high), **self._batch_cursor(table)})
         return RunResult(table, 0, True)
 
     def stage_couriers(self, run_date=None) -> RunResult:
@@ -273,7 +277,30 @@ class WarehouseLoads:
         cursors = {f"dds:{task}": cursor} if cursor is not None else {}
         if parents:
             cursors[f"dds:{task}:parents"] = self._parents(parents)
-        self.wh.write_many(frames, appends=appends, cursors=cursors)
+        self._write_kept(frames, appends=appends, cursors=cursors)
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Keep a parsed batch for every output the task writes (released after the write).
+
+        The batch is bounded by the task's limit (or is the table once, in a
+        full load); kept blocks that are lost are recomputed from their source,
+        so nothing depends on them surviving.
+        """
+        kept = df.persist()
+        self._kept.append(kept)
+        return kept
+
+    def _keep_parsed(self, rows: DataFrame, text_col: str = "object_value") -> DataFrame:
+        """The batch with its JSON parsed once into ``_v``, kept for the task's writes."""
+        return self._keep(rows.withColumn("_v", F.parse_json(text_col)))
+
+    def _write_kept(self, frames: dict, appends=(), cursors=None) -> None:
+        try:
+            self.wh.write_many(frames, appends=appends, cursors=cursors)
+        finally:
+            for df in self._kept:
+                df.unpersist()
+            self._kept = []
 
     def _parents(self, parents) -> list:
         return [self.wh.folders(p) for p in parents]
@@ -290,7 +317,7 @@ class WarehouseLoads:
         rows, cur = self._staged_since("stg_users", "dm_users", limit, ["object_id"])
         if cur is None:
             return RunResult("dm_users")
-        accepted, rejects = dim.user_rows(rows)
+        accepted, rejects = dim.user_rows(self._keep_parsed(rows))
         merged = merge_dimension(self.read("dm_users"), accepted, "user_id", self.buckets)
         self._commit_dds("dm_users", {"dm_users": merged, "rejects_dm_users": rejects}, cur,
                          appends=["rejects_dm_users"])
@@ -309,7 +336,7 @@ class WarehouseLoads:
         rows, cur = self._staged_since("stg_orders", "dm_timestamps", limit, ["object_id"])
         if cur is None:
             return RunResult("dm_timestamps")
-        cal, rejects = dim.calendar_rows(rows)
+        cal, rejects = dim.calendar_rows(self._keep_parsed(rows))
         target = self.read("dm_timestamps")
         fresh = cal.join(target.select("ts"), "ts", "left_anti")
         merged = merge_dimension(target, fresh, "ts", self.buckets)
@@ -354,7 +381,7 @@ class WarehouseLoads:
             return RunResult("dm_orders")
         rows = self._with_retries("dm_orders", "stg_orders", rows, "object_id",
                                   F.col("row_key"))
-        accepted, rejects = dim.order_rows(rows, self.read("dm_restaurants"),
+        accepted, rejects = dim.order_rows(self._keep_parsed(rows), self.read("dm_restaurants"),
                                            self.read("dm_users"), self.read("dm_timestamps"),
                                            time_field)
         merged = merge_dimension(self.read("dm_orders"), accepted, "order_key", self.buckets,
@@ -377,7 +404,8 @@ class WarehouseLoads:
             F.col("event_id").alias("id")).distinct()
         retry = self.read("stg_events").join(retry_ids, "id", "left_semi")
         rows = rows.select(*retry.columns).unionByName(retry).dropDuplicates(["id"])
-        items, malformed = dim.sales_items(rows.drop("load_batch"))
+        items, malformed = dim.sales_items(self._keep_parsed(rows.drop("load_batch"),
+                                                             "event_value"))
         accepted, rejects = dim.sales_rows(items, self.read("dm_orders"), self.read("dm_products"))
         target = self.read("fct_product_sales")
         # Facts already stored for these events (a replay) are not inserted again.
@@ -400,7 +428,7 @@ class WarehouseLoads:
         rows, cur = self._staged_since("stg_couriers", "dm_couriers", limit, ["object_id"])
         if cur is None:
             return RunResult("dm_couriers")
-        accepted, rejects = dim.courier_rows(rows)
+        accepted, rejects = dim.courier_rows(self._keep_parsed(rows))
         merged = merge_dimension(self.read("dm_couriers"), accepted, "courier_id", self.buckets)
         self._commit_dds("dm_couriers", {"dm_couriers": merged,
                                          "rejects_dm_couriers": rejects}, cur,
@@ -424,7 +452,7 @@ class WarehouseLoads:
             return RunResult("fct_deliveries")
         rows = self._with_retries("fct_deliveries", "stg_deliveries", rows, "object_id",
                                   F.col("row_key"))
-        accepted, rejects = dim.delivery_rows(rows, self.read("dm_orders"),
+        accepted, rejects = dim.delivery_rows(self._keep_parsed(rows), self.read("dm_orders"),
                                               self.read("dm_couriers"))
         target = self.read("fct_deliveries")
         fresh = accepted.join(target.select("delivery_id"), "delivery_id", "left_anti")

@@ -181,3 +181,11 @@ def ledger_refresh_legacy(spark: SparkSession, source_dir: str) -> DataFrame:
     wh, _, full = _ledger_states(spark, source_dir, "ledger_legacy")
     return legacy_merge(wh, "dm_courier_ledger", full, marts.LEDGER_KEYS,
                         ["courier_name", "order_processing_fee"]).select(*marts.LEDGER_COLUMNS)
+
+
+def ledger_refresh_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store valid courier-months; set aside rows breaking a check, values unchanged."""
+    wh = _wh(spark, "ledger_quarantine")
+    refresh(wh, "dm_courier_ledger", Layers(spark, source_dir).courier_ledger, ledger_rules,
+            mode="quarantine")
+    return wh.read("dm_courier_ledger").select(*marts.LEDGER_COLUMNS)

@@ -61,7 +61,8 @@ def stage_bonus_users(users: DataFrame) -> DataFrame:
 
 def stage_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Outbox events whose body is one complete JSON value, any type."""
-    tagged = events.withColumn("_ok", parse_strict("event_value").isNotNull())
+    value = F.col("_v") if "_v" in events.columns else parse_strict("event_value")
+    tagged = events.withColumn("_ok", value.isNotNull()).drop("_v")
     staged = latest_per_key(tagged.where("_ok").drop("_ok"), "id", ["id"])
     rejects = rejects_of(tagged.where(~F.col("_ok")), "stg_events", "json", F.col("id"))
     return staged.select("id", "event_ts", "event_type", "event_value"), rejects
@@ -77,13 +78,14 @@ def stage_documents(rows: DataFrame, kind: str, target: str,
     """
     after = start_ts() if after is None else after
     fresh = rows.where(F.col("update_ts") > after)
-    value = parse_strict("doc")
+    if "_v" not in fresh.columns:
+        fresh = fresh.withColumn("_v", parse_strict("doc"))
     reason = (F.when(F.length("object_id") > MAX_OBJECT_ID, F.lit("length"))
-              .when(value.isNull(), F.lit("json")))
+              .when(F.col("_v").isNull(), F.lit("json")))
     tagged = fresh.withColumn("_reason", reason)
     ok = tagged.where(F.col("_reason").isNull()).select(
         "object_id", "update_ts",
-        canonical_json(parse_strict("doc"), TIME_MEMBERS[kind]).alias("object_value"))
+        canonical_json(F.col("_v"), TIME_MEMBERS[kind]).alias("object_value"))
     staged = latest_per_key(ok, "object_id", ["update_ts"])
     rejects = rejects_of(tagged.where(F.col("_reason").isNotNull()).dropDuplicates(
         ["object_id", "update_ts"]), target, F.col("_reason"), F.col("object_id"))

@@ -199,3 +199,8 @@ def resolve_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     d = found_flag(d, layers.dm_couriers, "courier_id", "courier_id", "courier_found")
     return d.select("object_id", "delivery_id", "order_found", "courier_found",
                     (F.col("order_found") & F.col("courier_found")).alias("resolved"))
+
+
+def courier_ledger_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly courier pay over orders resolved in the calendar by the day they were placed."""
+    return Layers(spark, source_dir, time_field="date").courier_ledger

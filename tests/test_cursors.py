@@ -2,7 +2,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerflow.sources.cursors import ts_cursor_batches
 from ledgerflow.operators.ranking import global_position

@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerflow.plans import jobs
 from ledgerflow.plans.jobs import open_loads
@@ -59,13 +58,6 @@ def test_surrogate_ids_are_distinct(loaded):
         assert df.select("id").distinct().count() == df.count(), t
 
 
-def test_restart_after_every_write_ends_as_an_uninterrupted_load(spark, small, loaded):
-    counts = {r["table_name"]: r["row_count"]
-              for r in jobs.warehouse_restart_recovery(spark, small).collect()}
-    for table, n in counts.items():
-        assert loaded.read(table).count() == n, table
-
-
 def test_sales_before_their_orders_load_exactly_once(spark, small):
     retried = jobs.reject_retry(spark, small)
     full = jobs.dds_product_sales_load(spark, small)
@@ -111,3 +103,19 @@ def test_failing_refresh_keeps_the_stored_report(spark, root):
     kept = refresh(wh, "dm_settlement_report", bad, settlement_rules, mode="quarantine")
     assert kept.count() == 0
     assert wh.read("dm_settlement_report_quarantine").first()["rule"] == "range"
+
+
+def test_monthly_increments_equal_one_full_staging(spark, small):
+    from ledgerflow.streaming import jobs as stream_jobs
+
+    cols = ["object_id", "object_value", "update_ts"]
+    assert _rows(stream_jobs.incremental_load(spark, small), cols) == \
+        _rows(jobs.stg_orders_load(spark, small), cols)
+
+
+def test_handler_applies_to_every_batch(spark, small):
+    from ledgerflow.streaming import jobs as stream_jobs
+
+    out = stream_jobs.custom_transform(spark, small)
+    assert out.columns == ["object_id", "update_ts", "final_status", "n_items"]
+    assert out.count() == jobs.stg_orders_load(spark, small).count()
