@@ -13,6 +13,8 @@ next run, so a sale that arrives before its order loads exactly once.
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +80,15 @@ STORED: dict[str, T.StructType] = {
 }
 
 
+def run_together(tasks) -> list:
+    """Run independent tasks as concurrent Spark jobs; the first failure is raised."""
+    if len(tasks) == 1:
+        return [tasks[0]()]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 @dataclass
 class RunResult:
     table: str
@@ -94,7 +105,7 @@ class WarehouseLoads:
         self.wh = warehouse
         self.src = SourceFolder(spark, source_dir)
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        self._kept: list[DataFrame] = []
+        self._local = threading.local()
 
     # -- helpers -------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
@@ -290,6 +301,12 @@ class WarehouseLoads:
         self._kept.append(kept)
         return kept
 
+    @property
+    def _kept(self) -> list:
+        if not hasattr(self._local, "kept"):
+            self._local.kept = []
+        return self._local.kept
+
     def _keep_parsed(self, rows: DataFrame, text_col: str = "object_value") -> DataFrame:
         """The batch with its JSON parsed once into ``_v``, kept for the task's writes."""
         return self._keep(rows.withColumn("_v", F.parse_json(text_col)))
@@ -300,7 +317,7 @@ class WarehouseLoads:
         finally:
             for df in self._kept:
                 df.unpersist()
-            self._kept = []
+            self._local.kept = []
 
     def _parents(self, parents) -> list:
         return [self.wh.folders(p) for p in parents]
@@ -488,12 +505,31 @@ class WarehouseLoads:
         return self.wh.replace("dm_courier_ledger", marts.courier_ledger(self.delivery_star()))
 
     # -- whole runs -----------------------------------------------------------------------------
-    def full_load(self) -> None:
-        """Staging, the dimensional layer and both marts, parents first."""
-        self.run_staging()
-        self.run_dds()
-        self.load_settlement_report()
-        self.load_courier_ledger()
+    def full_load(self, parallel: bool = True) -> None:
+        """Staging, the dimensional layer and both marts, parents first.
+
+        Loads that do not depend on each other run as concurrent Spark jobs (one
+        thread each), in phases that keep parents before children; commits are
+        serialised by the warehouse.
+        """
+        if not parallel:
+            self.run_staging()
+            self.run_dds()
+            self.load_settlement_report()
+            self.load_courier_ledger()
+            return
+        phases = [
+            [lambda t=t: self.stage_by_id(t) for t in ID_WORKFLOWS]
+            + [lambda k=k: self.stage_documents(k) for k in DOC_TABLES]
+            + [self.stage_couriers, self.stage_deliveries],
+            [self.dm_users, self.dm_restaurants, self.dm_timestamps, self.dm_couriers],
+            [self.dm_products, self.dm_orders],
+            [self.fct_product_sales, self.order_couriers],
+            [self.fct_deliveries],
+            [self.load_settlement_report, self.load_courier_ledger],
+        ]
+        for phase in phases:
+            run_together(phase)
 
     def row_counts(self, tables) -> DataFrame:
         rows = [(t, self.read(t).count()) for t in tables]

@@ -14,6 +14,7 @@ data), so it is read into the driver whole.
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Iterable
 
@@ -41,6 +42,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._lock = threading.RLock()
         self._version, self._state = self._load_state()
 
     # -- state -------------------------------------------------------------
@@ -62,20 +64,29 @@ class Warehouse:
         return self._version
 
     def commit(self, tables: dict[str, list[str]] | None = None,
-               cursors: dict[str, object] | None = None) -> None:
-        """Record new table folders and cursors as one unit."""
-        state = dict(self._state)
-        for name, folders in (tables or {}).items():
-            state[f"table:{name}"] = json.dumps(folders)
-        for key, value in (cursors or {}).items():
-            state[f"cursor:{key}"] = json.dumps(value, default=str)
-        version = self._version + 1
-        # The state is a few dozen short strings: write it from a literal VALUES list (no
-        # Python rows shipped to the JVM), as a single file.
-        values = ", ".join(f"({_sql_text(k)}, {_sql_text(v)})" for k, v in sorted(state.items()))
-        (self.spark.sql(f"SELECT * FROM VALUES {values} AS state(key, value)").coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.root}/_state/version={version}"))
-        self._version, self._state = version, state
+               cursors: dict[str, object] | None = None,
+               appended: dict[str, list[str]] | None = None) -> None:
+        """Record new table folders and cursors as one unit.
+
+        ``tables`` replaces a table's folders; ``appended`` adds folders to them.
+        Tasks running in parallel threads commit one at a time.
+        """
+        with self._lock:
+            state = dict(self._state)
+            for name, folders in (tables or {}).items():
+                state[f"table:{name}"] = json.dumps(folders)
+            for name, folders in (appended or {}).items():
+                state[f"table:{name}"] = json.dumps(self.folders(name) + folders)
+            for key, value in (cursors or {}).items():
+                state[f"cursor:{key}"] = json.dumps(value, default=str)
+            version = self._version + 1
+            # The state is a few dozen short strings: write it from a literal VALUES list
+            # (no Python rows shipped to the JVM), as a single file.
+            values = ", ".join(f"({_sql_text(k)}, {_sql_text(v)})"
+                               for k, v in sorted(state.items()))
+            (self.spark.sql(f"SELECT * FROM VALUES {values} AS state(key, value)").coalesce(1)
+             .write.mode("overwrite").parquet(f"{self.root}/_state/version={version}"))
+            self._version, self._state = version, state
 
     def cursor(self, workflow_key: str, default=None):
         raw = self._state.get(f"cursor:{workflow_key}")
@@ -118,18 +129,21 @@ class Warehouse:
     def append(self, name: str, df: DataFrame, cursors: dict | None = None) -> DataFrame:
         """Add ``df`` to ``name`` as one more folder and commit it."""
         path = self.write_folder(name, df)
-        self.commit({name: self.folders(name) + [path]}, cursors)
+        self.commit(cursors=cursors, appended={name: [path]})
         return self.read(name, df.schema)
 
     def write_many(self, frames: dict[str, DataFrame], appends: Iterable[str] = (),
                    cursors: dict | None = None) -> None:
         """Write several tables and commit them, with cursors, at once."""
         appends = set(appends)
-        tables = {}
+        tables, appended = {}, {}
         for name, df in frames.items():
             path = self.write_folder(name, df)
-            tables[name] = (self.folders(name) + [path]) if name in appends else [path]
-        self.commit(tables, cursors)
+            if name in appends:
+                appended[name] = [path]
+            else:
+                tables[name] = [path]
+        self.commit(tables, cursors, appended)
 
     def table_names(self) -> list[str]:
         return sorted(k[len("table:"):] for k in self._state if k.startswith("table:"))
