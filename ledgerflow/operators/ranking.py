@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.session import checkpoint_root
+
 
 def global_position(df: DataFrame, key: str, buckets: int, out: str = "position") -> DataFrame:
     """Add ``out``: the 1-based position of each row in ascending ``key`` order.
@@ -21,6 +23,7 @@ def global_position(df: DataFrame, key: str, buckets: int, out: str = "position"
     ``key`` holds distinct values.  The offsets table has one row per range, so
     its size is bounded by ``buckets`` and it is broadcast.
     """
+    checkpoint_root(df.sparkSession)  # the shared folder checkpoint() writes to
     ranged = (df.repartitionByRange(buckets, key)
               .withColumn("_range", F.spark_partition_id())
               .checkpoint(eager=True))

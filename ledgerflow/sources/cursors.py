@@ -32,6 +32,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.session import checkpoint_root
+
 # Functions of this module run in Python workers (mapInPandas, data source
 # readers).  Shipping them by value lets workers run them even where this
 # package is not installed.
@@ -89,6 +91,7 @@ def _unpack(b: bytes) -> np.ndarray:
 def ts_cursor_batches(rows: DataFrame, ts_col: str, limit: int, partitions: int) -> DataFrame:
     """Add ``batch_no`` (0-based) to ``rows``: the batch a tie-extending cursor puts it in."""
     spark: SparkSession = rows.sparkSession
+    checkpoint_root(spark)  # the shared folder checkpoint() writes to
     groups = (rows.groupBy(ts_col).agg(F.count(F.lit(1)).alias("n"))
               .repartitionByRange(partitions, ts_col).sortWithinPartitions(ts_col)
               .withColumn("pid", F.spark_partition_id())

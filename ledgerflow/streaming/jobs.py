@@ -73,10 +73,11 @@ def incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = SourceFolder(spark, source_dir).order_docs
     wh = Warehouse(spark, new_run_root(spark, "incremental_load"))
     loader = _order_loader(wh, _stage_orders)
+    arrived = docs
     for start in monthly_slices(docs, "update_ts"):
         arrived = docs.where(F.col("update_ts") < F.lit(_next_month(start)).cast("timestamp_ntz"))
         loader.run(arrived)
-        loader.run(arrived)  # a run with no new rows changes nothing
+    loader.run(arrived)  # a run with no new rows changes nothing
     return wh.read("stg_orders").select("object_id", "object_value", "update_ts")
 
 
