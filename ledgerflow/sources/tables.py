@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.schemas import SOURCES
 
+# Scan partitions per source path, looked up once per path and process.
+_SCAN_PARTITIONS: dict[str, int] = {}
+
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``{folder}/{name}.parquet`` read with the declared schema of ``name``.
@@ -15,21 +18,28 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     cores, because every source row then goes through JSON parsing.  Large
     sources already scan as many partitions and are left as they are.
     """
-    df = spark.read.schema(SOURCES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    df = spark.read.schema(SOURCES[name]).parquet(path)
+    if path not in _SCAN_PARTITIONS:
+        _SCAN_PARTITIONS[path] = df.rdd.getNumPartitions()
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if _SCAN_PARTITIONS[path] < cores:
         df = df.repartition(cores)
     return df
 
 
 class SourceFolder:
-    """The eight source tables of one folder, read lazily by name."""
+    """The eight source tables of one folder, each read once per instance."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SOURCES:
-            return read_source(self.spark, self.folder, name)
+            frames = self.__dict__.setdefault("_frames", {})
+            if name not in frames:
+                frames[name] = read_source(self.spark, self.folder, name)
+            return frames[name]
         raise AttributeError(name)
