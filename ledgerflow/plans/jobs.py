@@ -308,7 +308,7 @@ RETRY_SPLIT = "2024-01-01 00:00:00"
 
 
 def reject_retry(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales loaded before half their orders exist; the rejects are retried in round two."""
+    """Sales loaded before half their orders exist; the rejects are retried by the second load."""
     loads = open_loads(spark, source_dir, "reject_retry")
     for kind in ("restaurants", "users", "orders"):
         loads.stage_documents(kind)

@@ -97,14 +97,14 @@ def update_from_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ids for user keys in two rounds; round-1 ids kept, round-2 ids above them."""
+    """Ids for user keys over two loads (column ``round``): first-load ids kept, later ids above them."""
     docs = SourceFolder(spark, source_dir).user_docs
     first_seen = docs.groupBy("object_id").agg(F.min("update_ts").alias("first_ts"))
     wh = Warehouse(spark, new_run_root(spark, "surrogate_keys"))
     schema = "user_id string, id bigint, round int"
     target = spark.createDataFrame([], schema)
     for rnd, keys in ((1, first_seen.where(F.col("first_ts") < _split())),
-                      (2, first_seen), (2, first_seen)):  # round 2 twice: ids unchanged
+                      (2, first_seen), (2, first_seen)):  # the second load twice: ids unchanged
         fresh = (keys.select(F.col("object_id").alias("user_id"))
                  .join(target.select("user_id"), "user_id", "left_anti"))
         numbered = M.assign_surrogate_ids(fresh, "user_id", M.max_id(target), _buckets(spark))

@@ -1,4 +1,4 @@
-"""Compare queries with reference SQL run by DuckDB over the same source tables."""
+"""Compare queries with independent SQL run by DuckDB over the same source tables."""
 
 import os
 from decimal import Decimal
