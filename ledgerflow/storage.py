@@ -145,5 +145,16 @@ class Warehouse:
                 tables[name] = [path]
         self.commit(tables, cursors, appended)
 
+    def compact(self, name: str, files: int | None = None) -> DataFrame:
+        """Rewrite an appended table's folders as one folder and commit the swap.
+
+        Readers of the old folders are unaffected (the folders stay); new readers
+        see one folder.  ``files`` sets the number of output files.
+        """
+        table = self.read(name)
+        if files:
+            table = table.repartition(files)
+        return self.replace(name, table)
+
     def table_names(self) -> list[str]:
         return sorted(k[len("table:"):] for k in self._state if k.startswith("table:"))
