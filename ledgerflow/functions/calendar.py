@@ -26,3 +26,8 @@ def calendar_columns(ts: Column) -> dict[str, Column]:
         "time": F.date_format(ts, "HH:mm:ss"),
         "date": F.to_date(ts),
     }
+
+
+def order_month(ts: Column) -> Column:
+    """``yyyy-MM`` of a timestamp: the storage partition of rows keyed by an order."""
+    return F.date_format(ts, "yyyy-MM")

@@ -173,11 +173,14 @@ def assign_surrogate_ids(rows: DataFrame, keys, start_after: int, buckets: int,
 
 
 def merge_dimension(target: DataFrame, rows: DataFrame, keys, buckets: int,
-                    id_col: str = "id", keep_from_target: Sequence[str] = ()) -> DataFrame:
+                    id_col: str = "id", keep_from_target: Sequence[str] = (),
+                    start_after: int | None = None) -> DataFrame:
     """Upsert one row per key into a dimension, keeping stored ids and numbering new keys.
 
     ``rows`` already holds one row per key with every column but ``id_col``.
     Columns in ``keep_from_target`` keep their stored value for known keys.
+    New ids start after ``start_after`` (by default the largest id of ``target``;
+    pass the whole table's largest id when ``target`` is one partition of it).
     """
     keys, keep = _cols(keys), list(keep_from_target)
     batch_keys = rows.select(*keys)
@@ -187,6 +190,7 @@ def merge_dimension(target: DataFrame, rows: DataFrame, keys, buckets: int,
     with_ids = rows.join(touched.select(*keys, id_col), keys, "left")
     known = with_ids.where(F.col(id_col).isNotNull())
     fresh = assign_surrogate_ids(with_ids.where(F.col(id_col).isNull()).drop(id_col),
-                                 keys, max_id(target, id_col), buckets, id_col)
+                                 keys, max_id(target, id_col) if start_after is None
+                                 else start_after, buckets, id_col)
     return (untouched.unionByName(known.select(*target.columns))
             .unionByName(fresh.select(*target.columns)))

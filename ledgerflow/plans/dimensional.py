@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.calendar import calendar_columns, parse_time, to_whole_second
+from ledgerflow.functions.calendar import calendar_columns, order_month, parse_time, to_whole_second
 from ledgerflow.functions.jsonf import array_field, decimal_field, money, text_field, whole_number
 from ledgerflow.functions.validity import active_to
 from ledgerflow.operators.lookups import found_flag
@@ -130,7 +130,8 @@ def order_rows(stg_orders: DataFrame, dm_restaurants: DataFrame, dm_users: DataF
     o = o.withColumn("_reason", reason)
     accepted = o.where(F.col("_reason").isNull()).select(
         "order_key", "order_status", "restaurant_id", "user_id",
-        F.col("_ts").alias("order_ts"), F.lit(None).cast("string").alias("courier_id"))
+        F.col("_ts").alias("order_ts"), F.lit(None).cast("string").alias("courier_id"),
+        order_month(F.col("date_ts")).alias("order_month"))
     rejects = rejects_of(o.where(F.col("_reason").isNotNull()), "dm_orders",
                          F.col("_reason"), F.col("object_id"))
     return accepted, rejects

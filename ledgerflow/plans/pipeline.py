@@ -27,11 +27,12 @@ from ledgerflow.operators.merge import (
 from ledgerflow.plans import dimensional as dim
 from ledgerflow.plans import marts
 from ledgerflow.plans import staging as stg
-from ledgerflow.functions.jsonf import parse_strict
+from ledgerflow.functions.calendar import order_month, parse_time
+from ledgerflow.functions.jsonf import parse_strict, text_field
 from ledgerflow.plans.rejects import empty_rejects
 from ledgerflow.schemas import DIMENSIONAL, MARTS, REJECTS, STAGING, TS
 from ledgerflow.sources.tables import SourceFolder
-from ledgerflow.storage import Warehouse
+from ledgerflow.storage import NO_PART, Warehouse
 
 # Cursor names of the staging workflows.
 ID_WORKFLOWS = {
@@ -64,7 +65,10 @@ def _with_batch(schema: T.StructType, *extra: T.StructField) -> T.StructType:
 # Stored schemas: the table's columns plus bookkeeping (ordering of API records,
 # the first run date of a delivery, the event time of a sale, the batch number).
 STORED: dict[str, T.StructType] = {
-    **{n: _with_batch(s) for n, s in STAGING.items() if n not in ("stg_couriers", "stg_deliveries")},
+    **{n: _with_batch(s) for n, s in STAGING.items()
+       if n not in ("stg_couriers", "stg_deliveries", "stg_orders", "stg_events")},
+    "stg_orders": _with_batch(STAGING["stg_orders"], T.StructField("order_month", T.StringType())),
+    "stg_events": _with_batch(STAGING["stg_events"], T.StructField("id_block", T.StringType())),
     "stg_couriers": _with_batch(STAGING["stg_couriers"], T.StructField("series_ts", TS),
                                 T.StructField("page_offset", T.IntegerType()),
                                 T.StructField("pos", T.IntegerType()),
@@ -74,6 +78,10 @@ STORED: dict[str, T.StructType] = {
                                   T.StructField("pos", T.IntegerType()),
                                   T.StructField("first_run_date", T.DateType())),
     **DIMENSIONAL,
+    "dm_orders": T.StructType(list(DIMENSIONAL["dm_orders"].fields)
+                              + [T.StructField("order_month", T.StringType())]),
+    "dm_timestamps": T.StructType(list(DIMENSIONAL["dm_timestamps"].fields)
+                                  + [T.StructField("ts_month", T.StringType())]),
     "fct_product_sales": T.StructType(list(DIMENSIONAL["fct_product_sales"].fields)
                                       + [T.StructField("event_ts", TS)]),
     **MARTS,
@@ -114,6 +122,52 @@ class WarehouseLoads:
     def rejects(self, target: str) -> DataFrame:
         return self.wh.read(f"rejects_{target}", REJECTS)
 
+    # Tables that grow with the data are stored in partitions, so a batch
+    # rewrites only the partitions it touches: order tables by the month the
+    # order was placed, the calendar by month, the outbox by blocks of ids.
+    PARTITIONED = {"stg_orders": "order_month", "dm_orders": "order_month",
+                   "dm_timestamps": "ts_month", "stg_events": "id_block"}
+    # Tables whose partition is a function of the key: a key never changes partition.
+    KEY_PARTITIONED = {"dm_timestamps", "stg_events"}
+    EVENT_BLOCK = 1_000_000
+
+    def _touched_parts(self, table: str, batch: DataFrame, keys: list[str]) -> list[str]:
+        """Partitions holding the batch's rows now or after the merge (one row per month)."""
+        part = self.PARTITIONED[table]
+        value = F.coalesce(F.col(part), F.lit(NO_PART))
+        incoming = batch.select(value.alias("p"))
+        if table not in self.KEY_PARTITIONED:
+            holders = (self.read(table).join(batch.select(*keys).distinct(), keys, "left_semi")
+                       .select(value.alias("p")))
+            incoming = incoming.unionByName(holders)
+        return sorted(r["p"] for r in incoming.distinct().collect())
+
+    def _merge_parts(self, table: str, batch: DataFrame, keys: list[str], merge) -> tuple:
+        """Merge ``batch`` into only the partitions of ``table`` it touches.
+
+        Returns the merged rows of those partitions and the partition values.
+        """
+        touched = self._touched_parts(table, batch, keys)
+        current = self.wh.read_parts(table, touched, STORED.get(table))
+        return merge(current), touched
+
+    def _write_parts(self, table: str, merged: DataFrame, touched: list[str],
+                     others: dict, appends=(), cursors=None) -> None:
+        """Write merged partitions and other tables, then commit them together."""
+        try:
+            written = (self.wh.write_partitions(table, merged, self.PARTITIONED[table])
+                       if touched else {})
+            tables, appended = {}, {}
+            for name, df in others.items():
+                path = self.wh.write_folder(name, df)
+                (appended if name in appends else tables)[name] = [path]
+            emptied = {p: [] for p in touched if p not in written}
+            self.wh.commit(tables, cursors, appended, partitions={table: {**emptied, **written}})
+        finally:
+            for df in self._kept:
+                df.unpersist()
+            self._local.kept = []
+
     def _next_batch(self) -> int:
         return self.wh.version + 1
 
@@ -149,10 +203,18 @@ class WarehouseLoads:
             staged, rejects = stg.stage_events(batch)
         else:
             staged, rejects = stg.stage_bonus_users(batch), empty_rejects(self.spark)
+        cursors = {key: int(stats[0]), **self._batch_cursor(table)}
+        if table in self.PARTITIONED:
+            block = F.format_string("%012d", F.floor(F.col("id") / self.EVENT_BLOCK).cast("bigint"))
+            batch = self._keep(self._stamp(staged).withColumn("id_block", block))
+            merged, touched = self._merge_parts(
+                table, batch, ["id"], lambda current: upsert_latest(current, batch, "id", ["id"]))
+            self._write_parts(table, merged, touched, {f"rejects_{table}": rejects},
+                              appends=[f"rejects_{table}"], cursors=cursors)
+            return RunResult(table, int(stats[1]), True)
         merged = upsert_latest(self.read(table), self._stamp(staged), "id", ["id"])
         self._write_kept({table: merged, f"rejects_{table}": rejects},
-                         appends=[f"rejects_{table}"],
-                         cursors={key: int(stats[0]), **self._batch_cursor(table)})
+                         appends=[f"rejects_{table}"], cursors=cursors)
         return RunResult(table, int(stats[1]), True)
 
     # -- staging: document store (time cursor) ----------------------------------------
@@ -180,10 +242,19 @@ class WarehouseLoads:
         fresh = self._keep(fresh.withColumn("_v", parse_strict("doc")))
         staged, rejects = stg.stage_documents(fresh, kind, table,
                                               after=F.lit(cursor).cast("timestamp_ntz"))
+        cursors = {key: str(stats[0]), **self._batch_cursor(table)}
+        if table in self.PARTITIONED:
+            batch = self._keep(self._stamp(staged).withColumn("order_month", order_month(
+                parse_time(text_field(F.parse_json("object_value"), "$.date")))))
+            merged, touched = self._merge_parts(
+                table, batch, ["object_id"],
+                lambda current: merge_newer(current, batch, "object_id", ["update_ts"]))
+            self._write_parts(table, merged, touched, {f"rejects_{table}": rejects},
+                              appends=[f"rejects_{table}"], cursors=cursors)
+            return RunResult(table, int(stats[1]), True)
         merged = merge_newer(self.read(table), self._stamp(staged), "object_id", ["update_ts"])
         self._write_kept({table: merged, f"rejects_{table}": rejects},
-                         appends=[f"rejects_{table}"],
-                         cursors={key: str(stats[0]), **self._batch_cursor(table)})
+                         appends=[f"rejects_{table}"], cursors=cursors)
         return RunResult(table, int(stats[1]), True)
 
     # -- staging: courier API ------------------------------------------------------------
@@ -354,12 +425,17 @@ class WarehouseLoads:
         if cur is None:
             return RunResult("dm_timestamps")
         cal, rejects = dim.calendar_rows(self._keep_parsed(rows))
+        cal = cal.withColumn("ts_month", order_month(F.col("ts")))
         target = self.read("dm_timestamps")
-        fresh = cal.join(target.select("ts"), "ts", "left_anti")
-        merged = merge_dimension(target, fresh, "ts", self.buckets)
-        self._commit_dds("dm_timestamps", {"dm_timestamps": merged,
-                                           "rejects_dm_timestamps": rejects}, cur,
-                         appends=["rejects_dm_timestamps"])
+        fresh = self._keep(cal.join(target.select("ts"), "ts", "left_anti"))
+        start = max_id(target)
+        merged, touched = self._merge_parts(
+            "dm_timestamps", fresh, ["ts"],
+            lambda current: merge_dimension(current, fresh, "ts", self.buckets,
+                                            start_after=start))
+        self._write_parts("dm_timestamps", merged, touched, {"rejects_dm_timestamps": rejects},
+                          appends=["rejects_dm_timestamps"],
+                          cursors={"dds:dm_timestamps": cur})
         return RunResult("dm_timestamps", 0, True)
 
     def dm_products(self, limit=None, rows: DataFrame | None = None) -> RunResult:
@@ -401,11 +477,18 @@ class WarehouseLoads:
         accepted, rejects = dim.order_rows(self._keep_parsed(rows), self.read("dm_restaurants"),
                                            self.read("dm_users"), self.read("dm_timestamps"),
                                            time_field)
-        merged = merge_dimension(self.read("dm_orders"), accepted, "order_key", self.buckets,
-                                 keep_from_target=["courier_id"])
+        start = max_id(self.read("dm_orders"))
+        batch = self._keep(accepted)
+        merged, touched = self._merge_parts(
+            "dm_orders", batch, ["order_key"],
+            lambda current: merge_dimension(current, batch, "order_key", self.buckets,
+                                            keep_from_target=["courier_id"], start_after=start))
+        cursor = cur or self.wh.cursor("dds:dm_orders")
+        cursors = {"dds:dm_orders": cursor} if cursor is not None else {}
+        cursors["dds:dm_orders:parents"] = self._parents(self.ORDER_PARENTS)
         # Rejects name the order by its document id, which equals its staging key.
-        self._commit_dds("dm_orders", {"dm_orders": merged, "rejects_dm_orders": rejects},
-                         cur or self.wh.cursor("dds:dm_orders"), parents=self.ORDER_PARENTS)
+        self._write_parts("dm_orders", merged, touched, {"rejects_dm_orders": rejects},
+                          cursors=cursors)
         return RunResult("dm_orders", 0, True)
 
     def fct_product_sales(self, limit=None, rows: DataFrame | None = None) -> RunResult:
@@ -456,10 +539,16 @@ class WarehouseLoads:
         rows, cur = self._staged_since("stg_deliveries", "order_couriers", limit, ["object_id"])
         if cur is None:
             return RunResult("order_couriers")
-        lookup = dim.order_courier_lookup(rows, self.read("dm_couriers"))
-        updated = update_from_lookup(self.read("dm_orders"), lookup, "order_key",
-                                     "courier_id", F.col("courier_id"))
-        self._commit_dds("order_couriers", {"dm_orders": updated}, cur)
+        lookup = self._keep(dim.order_courier_lookup(self._keep_parsed(rows),
+                                                     self.read("dm_couriers")))
+        # Only months holding a delivered order are rewritten.
+        orders = self.read("dm_orders").join(lookup.select("order_key"), "order_key", "left_semi")
+        touched = sorted(r["p"] for r in orders.select(
+            F.coalesce(F.col("order_month"), F.lit(NO_PART)).alias("p")).distinct().collect())
+        current = self.wh.read_parts("dm_orders", touched, STORED["dm_orders"])
+        updated = update_from_lookup(current, lookup, "order_key", "courier_id", F.col("courier_id"))
+        self._write_parts("dm_orders", updated, touched, {},
+                          cursors={"dds:order_couriers": cur})
         return RunResult("order_couriers", 0, True)
 
     def fct_deliveries(self, limit=None) -> RunResult:

@@ -36,6 +36,10 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+# Partition value standing for a null partition column.
+NO_PART = "none"
+
+
 class Warehouse:
     """Tables and cursors of one warehouse under ``root``."""
 
@@ -65,11 +69,14 @@ class Warehouse:
 
     def commit(self, tables: dict[str, list[str]] | None = None,
                cursors: dict[str, object] | None = None,
-               appended: dict[str, list[str]] | None = None) -> None:
+               appended: dict[str, list[str]] | None = None,
+               partitions: dict[str, dict[str, list[str]]] | None = None) -> None:
         """Record new table folders and cursors as one unit.
 
-        ``tables`` replaces a table's folders; ``appended`` adds folders to them.
-        Tasks running in parallel threads commit one at a time.
+        ``tables`` replaces a table's folders; ``appended`` adds folders to them;
+        ``partitions`` replaces the folders of some partitions of a partitioned
+        table, leaving its other partitions as they are.  Tasks running in
+        parallel threads commit one at a time.
         """
         with self._lock:
             state = dict(self._state)
@@ -77,6 +84,9 @@ class Warehouse:
                 state[f"table:{name}"] = json.dumps(folders)
             for name, folders in (appended or {}).items():
                 state[f"table:{name}"] = json.dumps(self.folders(name) + folders)
+            for name, parts in (partitions or {}).items():
+                merged = {**self.parts(name), **parts}
+                state[f"table:{name}"] = json.dumps({"parts": merged})
             for key, value in (cursors or {}).items():
                 state[f"cursor:{key}"] = json.dumps(value, default=str)
             version = self._version + 1
@@ -98,7 +108,41 @@ class Warehouse:
 
     def folders(self, name: str) -> list[str]:
         raw = self._state.get(f"table:{name}")
-        return [] if raw is None else json.loads(raw)
+        if raw is None:
+            return []
+        value = json.loads(raw)
+        if isinstance(value, dict):
+            return [f for _, fs in sorted(value["parts"].items()) for f in fs]
+        return value
+
+    def parts(self, name: str) -> dict[str, list[str]]:
+        """Folders per partition value of a partitioned table (empty if none)."""
+        raw = self._state.get(f"table:{name}")
+        value = json.loads(raw) if raw else None
+        return value["parts"] if isinstance(value, dict) else {}
+
+    def read_parts(self, name: str, values, schema: T.StructType | None = None) -> DataFrame:
+        """The committed rows of some partitions of a partitioned table."""
+        parts = self.parts(name)
+        folders = [f for v in values for f in parts.get(v, [])]
+        if not folders:
+            schema = schema or TABLES.get(name)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(*folders)
+
+    def write_partitions(self, name: str, df: DataFrame, part_col: str) -> dict[str, list[str]]:
+        """Write rows as one folder per value of ``part_col`` (not yet committed).
+
+        Returns the folder of every partition value written.  The values are
+        read back from the written rows, one row per partition.
+        """
+        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        tagged = df.withColumn("_part", F.coalesce(F.col(part_col).cast("string"), F.lit(NO_PART)))
+        tagged.write.mode("errorifexists").partitionBy("_part").parquet(path)
+        # Read back with the written schema, so partition values keep their text form.
+        written = [r[0] for r in self.spark.read.schema(tagged.schema).parquet(path)
+                   .select("_part").distinct().collect()]
+        return {str(v): [f"{path}/_part={v}"] for v in written}
 
     # -- tables ------------------------------------------------------------
     def exists(self, name: str) -> bool:

@@ -133,19 +133,23 @@ def sales_facts_stream(loads: WarehouseLoads, checkpoint: str, slices: int = 8,
         loads.dm_orders(rows=part)
         progress["slice"] = i + 1
 
-    events_folder = loads.wh.folders("stg_events")
-    stream = (spark.readStream.schema(STORED["stg_events"])
-              .option("maxFilesPerTrigger", files_per_batch).parquet(*events_folder[:1]))
-
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        if loads.wh.cursor("stream:sales", -1) >= batch_id:
-            return
-        load_next_slice()
-        loads.fct_product_sales(rows=df)
-        loads.wh.commit(cursors={"stream:sales": batch_id})
-
-    (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
+    # The staged events table is a set of folders (one per block of ids); each is
+    # streamed in turn, with its own checkpoint and replay marker.
+    for n, folder in enumerate(loads.wh.folders("stg_events")):
+        stream = (spark.readStream.schema(STORED["stg_events"])
+                  .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+        marker = f"stream:sales:{n}"
+
+        def on_batch(df: DataFrame, batch_id: int, marker=marker) -> None:
+            if loads.wh.cursor(marker, -1) >= batch_id:
+                return
+            load_next_slice()
+            loads.fct_product_sales(rows=df)
+            loads.wh.commit(cursors={marker: batch_id})
+
+        (stream.writeStream.foreachBatch(on_batch)
+         .option("checkpointLocation", f"{checkpoint}/{n}")
+         .trigger(availableNow=True).start().awaitTermination())
     while progress["slice"] <= len(edges):
         load_next_slice()
     # Retry the kept items until a pass changes nothing.
