@@ -35,3 +35,32 @@ def test_compact_keeps_rows_in_one_folder(spark, root):
     wh.compact("facts", files=2)
     assert len(wh.folders("facts")) == 1
     assert sorted(r[0] for r in Warehouse(spark, root).read("facts").collect()) == list(range(30))
+
+
+def test_partitioned_merge_rewrites_only_touched_months(spark, root):
+    import datetime as dt
+    import json
+
+    from ledgerflow.plans.pipeline import WarehouseLoads
+    from ledgerflow.schemas import SOURCES
+
+    def doc(oid, date, status):
+        # Made-up order documents for this test.
+        return json.dumps({"_id": oid, "date": date, "update_ts": date, "final_status": status})
+
+    t1, t2 = dt.datetime(2023, 3, 2), dt.datetime(2023, 3, 3)
+    first = spark.createDataFrame([("o1", t1, doc("o1", "2023-01-05 10:00:00", "OPEN")),
+                                   ("o2", t1, doc("o2", "2023-02-10 10:00:00", "OPEN"))],
+                                  SOURCES["order_docs"])
+    # The second version of o1 carries another placing date; it must not leave a copy behind.
+    second = spark.createDataFrame([("o1", t2, doc("o1", "2023-03-01 10:00:00", "CLOSED"))],
+                                   SOURCES["order_docs"])
+    loads = WarehouseLoads(spark, Warehouse(spark, root), "/nonexistent")
+    loads.stage_documents("orders", source=first)
+    february = loads.wh.parts("stg_orders")["2023-02"]
+    loads.stage_documents("orders", source=first.unionByName(second))
+    rows = {r["object_id"]: (r["order_month"], json.loads(r["object_value"])["final_status"])
+            for r in loads.read("stg_orders").collect()}
+    assert rows == {"o1": ("2023-03", "CLOSED"), "o2": ("2023-02", "OPEN")}
+    assert loads.wh.parts("stg_orders")["2023-02"] == february
+    assert loads.wh.parts("stg_orders")["2023-01"] == []
