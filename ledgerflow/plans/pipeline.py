@@ -72,11 +72,13 @@ STORED: dict[str, T.StructType] = {
     "stg_couriers": _with_batch(STAGING["stg_couriers"], T.StructField("series_ts", TS),
                                 T.StructField("page_offset", T.IntegerType()),
                                 T.StructField("pos", T.IntegerType()),
-                                T.StructField("first_run_date", T.DateType())),
+                                T.StructField("first_run_date", T.DateType()),
+                                T.StructField("delivery_month", T.StringType())),
     "stg_deliveries": _with_batch(STAGING["stg_deliveries"], T.StructField("series_ts", TS),
                                   T.StructField("page_offset", T.IntegerType()),
                                   T.StructField("pos", T.IntegerType()),
-                                  T.StructField("first_run_date", T.DateType())),
+                                  T.StructField("first_run_date", T.DateType()),
+                                  T.StructField("delivery_month", T.StringType())),
     **DIMENSIONAL,
     "dm_orders": T.StructType(list(DIMENSIONAL["dm_orders"].fields)
                               + [T.StructField("order_month", T.StringType())]),
@@ -88,6 +90,19 @@ STORED: dict[str, T.StructType] = {
 }
 
 
+def newest_record(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """API records merged by key: the newest series wins; the earliest run date is kept."""
+    batch = batch.select(*target.columns)
+    batch_keys = batch.select("object_id").distinct()
+    untouched = target.join(batch_keys, "object_id", "left_anti")
+    touched = target.join(batch_keys, "object_id", "left_semi")
+    both = touched.unionByName(batch)
+    firsts = both.groupBy("object_id").agg(F.min("first_run_date").alias("first_run_date"))
+    winners = latest_per_key(both.drop("first_run_date"), "object_id",
+                             ["series_ts", "page_offset", "pos"])
+    return untouched.unionByName(winners.join(firsts, "object_id").select(*target.columns))
+
+
 def run_together(tasks) -> list:
     """Run independent tasks as concurrent Spark jobs; the first failure is raised."""
     if len(tasks) == 1:
@@ -126,7 +141,8 @@ class WarehouseLoads:
     # rewrites only the partitions it touches: order tables by the month the
     # order was placed, the calendar by month, the outbox by blocks of ids.
     PARTITIONED = {"stg_orders": "order_month", "dm_orders": "order_month",
-                   "dm_timestamps": "ts_month", "stg_events": "id_block"}
+                   "dm_timestamps": "ts_month", "stg_events": "id_block",
+                   "stg_deliveries": "delivery_month"}
     # Tables whose partition is a function of the key: a key never changes partition.
     KEY_PARTITIONED = {"dm_timestamps", "stg_events"}
     EVENT_BLOCK = 1_000_000
@@ -278,25 +294,25 @@ class WarehouseLoads:
         recs = self._keep(stg.api_records(pages))
         keyed = recs.where(F.col("object_id").isNotNull()).select(
             "object_id", "object_value", F.col("load_ts").alias("update_ts"), "series_ts",
-            "page_offset", "pos", F.col("run_date").alias("first_run_date"))
+            "page_offset", "pos", F.col("run_date").alias("first_run_date"),
+            order_month(parse_time(text_field(F.col("record"), "$.delivery_ts")))
+            .alias("delivery_month"))
         rejects = (recs.where(F.col("object_id").isNull())
                    .select(F.lit(table).alias("target"), F.lit("key").alias("reason"),
                            F.concat_ws(":", "fetch_id", "page_offset", "pos").alias("row_key"),
                            F.lit(None).cast("bigint").alias("event_id"),
                            F.lit(None).cast("int").alias("item_pos")))
+        cursors = {cursor_key: str(high), **self._batch_cursor(table)}
+        others = {f"rejects_{table}": rejects}
+        if table in self.PARTITIONED:
+            batch = self._keep(self._stamp(keyed).select(*STORED[table].fieldNames()))
+            merged, touched = self._merge_parts(
+                table, batch, ["object_id"], lambda current: newest_record(current, batch))
+            self._write_parts(table, merged, touched, others, appends=others, cursors=cursors)
+            return RunResult(table, 0, True)
         target = self.read(table)
-        batch = self._stamp(keyed).select(*target.columns)
-        batch_keys = batch.select("object_id").distinct()
-        untouched = target.join(batch_keys, "object_id", "left_anti")
-        touched = target.join(batch_keys, "object_id", "left_semi")
-        both = touched.unionByName(batch)
-        firsts = both.groupBy("object_id").agg(F.min("first_run_date").alias("first_run_date"))
-        winners = latest_per_key(both.drop("first_run_date"), "object_id",
-                                 ["series_ts", "page_offset", "pos"])
-        merged = untouched.unionByName(winners.join(firsts, "object_id").select(*target.columns))
-        self._write_kept({table: merged, f"rejects_{table}": rejects},
-                         appends=[f"rejects_{table}"],
-                         cursors={cursor_key: str(high), **self._batch_cursor(table)})
+        merged = newest_record(target, self._stamp(keyed).select(*target.columns))
+        self._write_kept({table: merged, **others}, appends=others, cursors=cursors)
         return RunResult(table, 0, True)
 
     def stage_couriers(self, run_date=None) -> RunResult:
