@@ -219,7 +219,13 @@ class WarehouseLoads:
             staged, rejects = stg.stage_events(batch)
         else:
             staged, rejects = stg.stage_bonus_users(batch), empty_rejects(self.spark)
-        cursors = {key: int(stats[0]), **self._batch_cursor(table)}
+        self.merge_staged_rows(table, staged, rejects,
+                               {key: int(stats[0]), **self._batch_cursor(table)})
+        return RunResult(table, int(stats[1]), True)
+
+    def merge_staged_rows(self, table: str, staged: DataFrame, rejects: DataFrame,
+                          cursors: dict) -> None:
+        """Upsert staged loyalty rows by id (the last row wins) and commit with ``cursors``."""
         if table in self.PARTITIONED:
             block = F.format_string("%012d", F.floor(F.col("id") / self.EVENT_BLOCK).cast("bigint"))
             batch = self._keep(self._stamp(staged).withColumn("id_block", block))
@@ -227,11 +233,10 @@ class WarehouseLoads:
                 table, batch, ["id"], lambda current: upsert_latest(current, batch, "id", ["id"]))
             self._write_parts(table, merged, touched, {f"rejects_{table}": rejects},
                               appends=[f"rejects_{table}"], cursors=cursors)
-            return RunResult(table, int(stats[1]), True)
+            return
         merged = upsert_latest(self.read(table), self._stamp(staged), "id", ["id"])
         self._write_kept({table: merged, f"rejects_{table}": rejects},
                          appends=[f"rejects_{table}"], cursors=cursors)
-        return RunResult(table, int(stats[1]), True)
 
     # -- staging: document store (time cursor) ----------------------------------------
     def stage_documents(self, kind: str, limit: int | None = None,
@@ -258,7 +263,13 @@ class WarehouseLoads:
         fresh = self._keep(fresh.withColumn("_v", parse_strict("doc")))
         staged, rejects = stg.stage_documents(fresh, kind, table,
                                               after=F.lit(cursor).cast("timestamp_ntz"))
-        cursors = {key: str(stats[0]), **self._batch_cursor(table)}
+        self.merge_staged_documents(table, staged, rejects,
+                                    {key: str(stats[0]), **self._batch_cursor(table)})
+        return RunResult(table, int(stats[1]), True)
+
+    def merge_staged_documents(self, table: str, staged: DataFrame, rejects: DataFrame,
+                               cursors: dict) -> None:
+        """Merge staged envelopes (a stored row is replaced only by a newer one) and commit."""
         if table in self.PARTITIONED:
             batch = self._keep(self._stamp(staged).withColumn("order_month", order_month(
                 parse_time(text_field(F.parse_json("object_value"), "$.date")))))
@@ -267,11 +278,10 @@ class WarehouseLoads:
                 lambda current: merge_newer(current, batch, "object_id", ["update_ts"]))
             self._write_parts(table, merged, touched, {f"rejects_{table}": rejects},
                               appends=[f"rejects_{table}"], cursors=cursors)
-            return RunResult(table, int(stats[1]), True)
+            return
         merged = merge_newer(self.read(table), self._stamp(staged), "object_id", ["update_ts"])
         self._write_kept({table: merged, f"rejects_{table}": rejects},
                          appends=[f"rejects_{table}"], cursors=cursors)
-        return RunResult(table, int(stats[1]), True)
 
     # -- staging: courier API ------------------------------------------------------------
     def stage_api(self, table: str, pages: DataFrame) -> RunResult:

@@ -13,7 +13,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.merge import merge_newer, upsert_latest
 from ledgerflow.plans import staging as stg
 from ledgerflow.plans.pipeline import STORED, WarehouseLoads
 from ledgerflow.schemas import SOURCES
@@ -64,26 +63,18 @@ class _StopStream(RuntimeError):
     pass
 
 
-def _stamp(wh: Warehouse, df: DataFrame) -> DataFrame:
-    return df.withColumn("load_batch", F.lit(wh.version + 1).cast("bigint"))
-
-
 def write_outbox_batch(wh: Warehouse, df: DataFrame, batch_id: int) -> None:
     """Stage one micro-batch of outbox events (bodies that are not JSON set aside)."""
     staged, rejects = stg.stage_events(df)
-    target = wh.read("stg_events", STORED["stg_events"])
-    merged = upsert_latest(target, _stamp(wh, staged), "id", ["id"])
-    wh.write_many({"stg_events": merged, "rejects_stg_events": rejects},
-                  appends=["rejects_stg_events"], cursors={"stream:outbox": batch_id})
+    loads = WarehouseLoads(df.sparkSession, wh, "")
+    loads.merge_staged_rows("stg_events", staged, rejects, {"stream:outbox": batch_id})
 
 
 def write_order_docs_batch(wh: Warehouse, df: DataFrame, batch_id: int) -> None:
     """Merge one micro-batch of order versions: a row replaces a stored one only if newer."""
     staged, rejects = stg.stage_documents(df, "orders", "stg_orders")
-    target = wh.read("stg_orders", STORED["stg_orders"])
-    merged = merge_newer(target, _stamp(wh, staged), "object_id", ["update_ts"])
-    wh.write_many({"stg_orders": merged, "rejects_stg_orders": rejects},
-                  appends=["rejects_stg_orders"], cursors={"stream:order_docs": batch_id})
+    loads = WarehouseLoads(df.sparkSession, wh, "")
+    loads.merge_staged_documents("stg_orders", staged, rejects, {"stream:order_docs": batch_id})
 
 
 def stage_outbox_stream(spark: SparkSession, source_dir: str, root: str,
