@@ -534,9 +534,14 @@ class WarehouseLoads:
                                                              "event_value"))
         accepted, rejects = dim.sales_rows(items, self.read("dm_orders"), self.read("dm_products"))
         target = self.read("fct_product_sales")
-        # Facts already stored for these events (a replay) are not inserted again.
-        stored = target.join(rows.select(F.col("id").alias("event_id")).distinct(),
-                             "event_id", "left_semi")
+        # Facts already stored for these events (a replay) are not inserted again.  The
+        # batch's id range is pushed into the fact scan, so Parquet statistics skip the
+        # row groups of other batches instead of reading all facts.
+        lo, hi = rows.agg(F.min("id"), F.max("id")).first()
+        stored = (target.where(F.col("event_id").between(lo if lo is not None else 0,
+                                                         hi if hi is not None else -1))
+                  .join(rows.select(F.col("id").alias("event_id")).distinct(),
+                        "event_id", "left_semi"))
         fresh = accepted.join(stored.select("event_id", "item_pos"),
                               ["event_id", "item_pos"], "left_anti")
         # Open rejects: the earlier ones not retried now, plus this run's.
