@@ -119,3 +119,38 @@ def test_handler_applies_to_every_batch(spark, small):
     out = stream_jobs.custom_transform(spark, small)
     assert out.columns == ["object_id", "update_ts", "final_status", "n_items"]
     assert out.count() == jobs.stg_orders_load(spark, small).count()
+
+
+def test_day_by_day_merges_equal_one_catch_up_merge(spark, small, root):
+    from pyspark.sql import functions as F
+
+    from ledgerflow.plans.pipeline import WarehouseLoads
+    from ledgerflow.sources.tables import SourceFolder
+    from ledgerflow.storage import Warehouse
+
+    pages = SourceFolder(spark, small).delivery_pages
+    dates = sorted(r[0] for r in pages.select("run_date").distinct().collect())
+    cut = dates[len(dates) // 2]
+    stepwise = WarehouseLoads(spark, Warehouse(spark, root + "-steps"), small)
+    stepwise.stage_api("stg_deliveries", pages.where(F.col("run_date") < F.lit(cut)))
+    stepwise.stage_api("stg_deliveries", pages.where(F.col("run_date") >= F.lit(cut)))
+    once = WarehouseLoads(spark, Warehouse(spark, root + "-once"), small)
+    once.stage_api("stg_deliveries", pages)
+    cols = ["object_id", "object_value", "update_ts", "first_run_date"]
+    assert _rows(stepwise.read("stg_deliveries"), cols) == _rows(once.read("stg_deliveries"), cols)
+
+
+def test_a_failing_gate_writes_nothing_and_keeps_the_cursor(spark, small, root):
+    from ledgerflow.operators.quality import BatchRejected
+    from ledgerflow.plans.pipeline import WarehouseLoads
+    from ledgerflow.storage import Warehouse
+
+    loads = WarehouseLoads(spark, Warehouse(spark, root), small)
+    for kind in ("restaurants", "users", "orders"):
+        loads.stage_documents(kind)
+    for task in ("dm_users", "dm_restaurants", "dm_timestamps"):
+        getattr(loads, task)()
+    with pytest.raises(BatchRejected):
+        loads.dm_orders(gate=lambda: {"reference": 1})
+    assert loads.read("dm_orders").count() == 0
+    assert loads.wh.cursor("dds:dm_orders") is None
