@@ -14,7 +14,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_JSON_BLANKS = " \t\r\n"
+# Text whose last non-blank character closes the value its first one opens: an
+# object, an array, a string, or a scalar ending in a digit or letter.
+_ONE_VALUE = r'(?s)^[ \t\r\n]*(\{.*\}|\[.*\]|".*"|[^ \t\r\n{\["].*[0-9a-z]|[0-9])[ \t\r\n]*$'
 
 
 def parse_strict(text: Column | str) -> Column:
@@ -25,14 +27,7 @@ def parse_strict(text: Column | str) -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     v = F.try_parse_json(text)
-    trimmed = F.btrim(text, F.lit(_JSON_BLANKS))
-    first = F.substring(trimmed, 1, 1)
-    last = F.substring(trimmed, -1, 1)
-    closes = (F.when(first == "{", last == "}")
-              .when(first == "[", last == "]")
-              .when(first == '"', (last == '"') & (F.length(trimmed) > 1))
-              .otherwise(last.rlike("^[0-9a-z]$")))
-    return F.when(v.isNotNull() & closes, v)
+    return F.when(v.isNotNull() & text.rlike(_ONE_VALUE), v)
 
 
 def is_json(text: Column | str) -> Column:
