@@ -1,17 +1,17 @@
 """Pack documents into as few fixed-size training sequences as possible.
 
-Bulk-synchronous best fit.  Open sequences (by their free room) and pieces (by their length) are
-sorted together into ranges; each range places its pieces, longest first, into the tightest
-sequence that still holds them.  What found no room searches the next larger range in the next
-round, sequences return with the room they have left, and pieces for which no sequence anywhere
-has room open new ones, only as many as their total length needs.
+Bulk-synchronous best fit.  Open sequences (by their free room) and pieces (by the room each is
+to look for first) are sorted together into ranges; each range places its pieces, longest first,
+into the tightest sequence that still holds them.  Sequences return to the next round with the
+room they have left, pieces that lost to others look again, and pieces for which no sequence
+anywhere has room open new ones, only as many as their total length needs.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from math import ceil
 from pathlib import Path
 from struct import pack
@@ -29,7 +29,7 @@ from ledgerflow.llm.text import UnitMemory, bare_units, encoded, read_texts, who
 from ledgerflow.session import new_run_root
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-_STATE = f"{PIECES.replace('doc_id long', 'doc_id string')}, kind string, key long, free long, sequence_id long, offset long"
+_STATE = f"{PIECES.replace('doc_id long', 'doc_id string')}, kind string, free long, sequence_id long, offset long"
 _ROW = ["doc_id", "piece", "start", "length", "ids_crc32"]
 _NO_PIECE = {"doc_id": None, "piece": 0, "start": 0, "length": 0, "ids_crc32": 0}
 
@@ -98,7 +98,7 @@ class Gaps:
         return room, sequence
 
 
-def fill_range(rows: pd.DataFrame, capacity: int, largest_room: int) -> pd.DataFrame:
+def fill_range(rows: pd.DataFrame, capacity: int) -> pd.DataFrame:
     """Place one range's pieces into its open sequences, longest first, tightest fit."""
     gaps = Gaps(capacity)
     is_gap = (rows["kind"] == "gap").to_numpy()
@@ -113,17 +113,47 @@ def fill_range(rows: pd.DataFrame, capacity: int, largest_room: int) -> pd.DataF
             offsets[i] = capacity - room
             if room > length:
                 gaps.add(room - length, sequences[i])
-    placed = sequences >= 0
-    # No room here: search above this range next time, or among all once none is left there.
-    above = max(int(rows["key"].max()) + 1, 1)
-    pieces = pieces.assign(
-        kind=np.where(placed, "placed", "piece"), sequence_id=sequences, offset=offsets,
-        key=np.where(placed, 0, np.where(above > largest_room, capacity + 1, above)))
+    pieces = pieces.assign(kind=np.where(sequences >= 0, "placed", "piece"),
+                           sequence_id=sequences, offset=offsets)
     left = [(room, s) for room, held in enumerate(gaps.by_room) for s in held]
-    open_ = pd.DataFrame({"free": [r for r, _ in left], "sequence_id": [s for _, s in left]},
-                         dtype="int64").assign(kind="gap", offset=-1)
-    open_["key"] = open_["free"]
-    return pd.concat([pieces, open_.assign(**_NO_PIECE)], ignore_index=True)
+    return pd.concat([pieces, pd.DataFrame(
+        {"free": [r for r, _ in left], "sequence_id": [s for _, s in left]},
+        dtype="int64").assign(kind="gap", offset=-1, **_NO_PIECE)], ignore_index=True)
+
+
+def aims(lengths: dict[int, int], rooms: dict[int, int], capacity: int) -> list[tuple]:
+    """Which share of the pieces of each length goes where: ``(length, low, high, key)``.
+
+    A sweep over the counts, from the longest pieces down: each length takes the smallest rooms
+    that hold it and are not taken.  Pieces longer than any room open sequences (key
+    ``capacity + 1``), the longest ones, as many as all of them need by their total length.  The
+    others wait (key -1): rooms take several pieces in a round, and those left return.
+    """
+    above: list[list[int]] = []                # rooms [room, how many], the smallest last
+    waiting = sorted(rooms, reverse=True)
+    out, left = [], {}
+    for length in sorted(lengths, reverse=True):
+        while waiting and waiting[0] >= length:
+            above.append([waiting[0], rooms[waiting.pop(0)]])
+        n, done = lengths[length], 0
+        while done < n and above:
+            taken = min(n - done, above[-1][1])
+            out.append((length, done / n, (done + taken) / n, above[-1][0]))
+            done += taken
+            above[-1][1] -= taken
+            if not above[-1][1]:
+                above.pop()
+        if done < n:
+            left[length] = (done, n)
+    largest = max(rooms, default=0)
+    need = ceil(sum(length * (n - done) for length, (done, n) in left.items()
+                    if length > largest) / capacity)
+    for length, (done, n) in left.items():
+        opened = min(need, n - done) if length > largest else 0
+        need -= opened
+        out.append((length, done / n, (done + opened) / n, capacity + 1))
+        out.append((length, (done + opened) / n, 1.0, -1))
+    return out
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, rows_per_range: int = 50_000) -> DataFrame:
@@ -131,6 +161,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, rows_per_range: int = 50_000)
 
     Each round is written to the shared checkpoint folder, so a lost executor costs one round at
     most and the numbers given to sequences stay fixed.  No piece is longer than ``capacity``.
+    The driver sees counts per length and per room only, at most ``capacity`` of each.
     """
     spark = pieces.sparkSession
     root = new_run_root(spark, "packing")
@@ -139,74 +170,58 @@ def pack_pieces(pieces: DataFrame, capacity: int, rows_per_range: int = 50_000)
         df.write.parquet(f"{root}/{name}")
         return spark.read.schema(df.schema).parquet(f"{root}/{name}")
 
+    def sweep(frames: Iterator[pd.DataFrame], turn: int) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(frames), ignore_index=True)
+        if rows.empty:
+            return
+        rows = rows.sort_values([*_ROW, "sequence_id"], kind="stable", ignore_index=True)
+        opens = rows["key"] > capacity
+        first = (turn << 44) + (TaskContext.get().partitionId() << 26)
+        opened = rows[opens].assign(kind="placed", offset=0,
+                                    sequence_id=first + np.arange(opens.sum()))
+        gaps = opened.assign(kind="gap", free=capacity - opened["length"], **_NO_PIECE)
+        out = pd.concat([opened, gaps[gaps["free"] > 0], fill_range(rows[~opens], capacity)],
+                        ignore_index=True).drop(columns="key")
+        yield out.astype({c: "int64" for c in ("start", "length", "ids_crc32", "free",
+                                               "sequence_id", "offset")} | {"piece": "int32"})
+
     # As text, a null id passes through pandas and a long one keeps its digits.
-    state = stored(pieces.withColumn("doc_id", F.col("doc_id").cast("string")).select(
-        *_ROW, F.lit("piece").alias("kind"), F.col("length").alias("key"),
-        F.lit(0).cast("long").alias("free"), F.lit(-1).cast("long").alias("sequence_id"),
-        F.lit(-1).cast("long").alias("offset")), "pieces")
+    state = stored(token_state(pieces), "pieces")
     placed = []
     for turn in range(1_000_000):
-        # At most one row per length: pieces that wait, those that searched everywhere, rooms.
-        sizes = (state.where("kind <> 'placed'")
-                 .groupBy("kind", F.when(F.col("kind") == "gap", F.col("free"))
-                          .otherwise(F.col("length")).alias("size"),
-                          (F.col("key") > capacity).alias("stuck")).count().collect())
-        waiting = sum(r["count"] for r in sizes if r["kind"] == "piece")
-        if not waiting:
+        counts = (state.where("kind <> 'placed'")
+                  .groupBy("kind", F.when(F.col("kind") == "gap", F.col("free"))
+                           .otherwise(F.col("length")).alias("size")).count().collect())
+        lengths = {r["size"]: r["count"] for r in counts if r["kind"] == "piece"}
+        rooms = {r["size"]: r["count"] for r in counts if r["kind"] == "gap"}
+        if not lengths:
             break
-        rooms = [r["size"] for r in sizes if r["kind"] == "gap"]
-        largest = max(rooms, default=0)
-        stuck = {}
-        for r in sizes:
-            if r["kind"] == "piece" and (r["stuck"] or r["size"] > largest):
-                stuck[r["size"]] = stuck.get(r["size"], 0) + r["count"]
-        # The longest stuck pieces open sequences, until these could hold all that are stuck.
-        need = ceil(sum(size * n for size, n in stuck.items()) / capacity)
-        opens, share = capacity + 1, 0.0
-        for size in sorted(stuck, reverse=True):
-            opens, share = size, min(1.0, need / stuck[size])
-            need -= stuck[size]
-            if need <= 0:
-                break
-        smallest = min(r["size"] for r in sizes if r["kind"] == "piece")
-
-        def sweep(frames: Iterator[pd.DataFrame], turn=turn, largest=largest, opens=opens,
-                  share=share) -> Iterator[pd.DataFrame]:
-            rows = pd.concat(list(frames), ignore_index=True)
-            if rows.empty:
-                return
-            rows = rows.sort_values([*_ROW, "sequence_id"], kind="stable", ignore_index=True)
-            waits = (rows["kind"] == "piece") & ((rows["key"] > capacity)
-                                                 | (rows["length"] > largest))
-            edge = np.flatnonzero(waits & (rows["length"] == opens))
-            new = (waits & (rows["length"] > opens)).to_numpy()
-            new[edge[:ceil(share * len(edge))]] = True
-            first = (turn << 44) + (TaskContext.get().partitionId() << 26)
-            opened = rows[new].assign(kind="placed", offset=0,
-                                      sequence_id=first + np.arange(new.sum()))
-            gaps = opened.assign(kind="gap", free=capacity - opened["length"])
-            gaps = gaps[gaps["free"] > 0].assign(key=lambda g: g["free"], **_NO_PIECE)
-            # Pieces that searched everywhere begin again at their own length.
-            again = waits.to_numpy() & ~new
-            rows.loc[again, "key"] = rows.loc[again, "length"]
-            done = fill_range(rows[~new & ~again], capacity, largest) if (~new & ~again).any() \
-                else rows[:0]
-            out = pd.concat([opened, gaps, rows[again], done], ignore_index=True)
-            yield out.astype({c: "int64" for c in out.columns if c not in ("doc_id", "kind", "piece")}
-                             | {"piece": "int32"})
-
-        rest = state.where((F.col("kind") == "piece")
-                           | (F.col("kind") == "gap") & (F.col("free") >= smallest))
-        ranges = max(1, ceil((waiting + sum(r["count"] for r in sizes if r["kind"] == "gap"))
-                             / rows_per_range))
-        state = stored(rest.repartitionByRange(ranges, "key", F.xxhash64(*_ROW, "sequence_id"))
-                       .mapInPandas(sweep, _STATE), f"round-{turn}")
+        plan = spark.createDataFrame(aims(lengths, rooms, capacity),
+                                     "length long, low double, high double, key long")
+        share = F.pmod(F.xxhash64(*_ROW, F.lit(turn)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+        aimed = (state.where("kind = 'piece'").withColumn("share", share)
+                 .join(F.broadcast(plan), "length")
+                 .where("share >= low and share < high").select(*state.columns, "key"))
+        gaps = (state.where((F.col("kind") == "gap") & (F.col("free") >= min(lengths)))
+                .withColumn("key", F.col("free")))
+        ranges = ceil(sum([*lengths.values(), *rooms.values()]) / rows_per_range)
+        state = stored(aimed.union(gaps)
+                       .repartitionByRange(ranges, "key", F.xxhash64(*_ROW, "sequence_id"))
+                       .mapInPandas(partial(sweep, turn=turn), _STATE), f"round-{turn}")
         placed.append(f"{root}/round-{turn}")
     done = spark.read.schema(state.schema).parquet(*placed) if placed else state
     return done.where("kind = 'placed'").select(
         F.col("doc_id").cast("long").alias("doc_id"), *_ROW[1:], "sequence_id", "offset")
 
 
+def token_state(pieces: DataFrame) -> DataFrame:
+    """Pieces as rows of the packing state, none of them placed."""
+    nothing = F.lit(-1).cast("long")
+    return pieces.select(
+        F.col("doc_id").cast("string").alias("doc_id"), *_ROW[1:], F.lit("piece").alias("kind"),
+        nothing.alias("free"), nothing.alias("sequence_id"), nothing.alias("offset"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in sequences of at most 2,048 tokens."""
     return pack_documents(read_texts(spark, folder))

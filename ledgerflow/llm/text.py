@@ -1,7 +1,8 @@
 """What the text operators share: reading tables, whole-text batches and repeated words.
 
 Every tokenizer used here cuts a text at white space before it merges anything, so a text's
-tokens are those of its *units*: a word with the one space before it, or a run of spaces.
+tokens are those of its *units*: a word with the one space before it, the marks that follow a
+word of plain Latin letters, or a run of spaces.
 Natural text repeats its units constantly; each Python worker therefore encodes a unit once and
 remembers the answer, in a memory of bounded size that lives as long as the worker.
 """
@@ -16,8 +17,13 @@ from pyspark.sql import functions as F
 
 # Unicode White_Space, which the tokenizers' patterns mean by \s.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_UNITS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
-_WORDS = re.compile(rf"[^{SPACE}]+")
+# Letters followed by white space, the end, or a mark that never joins them (an apostrophe can).
+_PLAIN = rf"[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^{SPACE}.,;:!?*&%$#@=+/()\"-])"
+_UNITS = re.compile(rf" ?{_PLAIN}| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
+_WORDS = re.compile(rf"{_PLAIN}|[^{SPACE}]+")
+# Special tokens, which may stand inside a text, hold no white space but do hold marks.
+_WHOLE_UNITS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
+_WHOLE_WORDS = re.compile(rf"[^{SPACE}]+")
 _SAFE_CUT = re.compile(rf"(?<=[^{SPACE}]) (?=[^{SPACE}])")
 
 
@@ -32,12 +38,12 @@ def whole_texts(docs: DataFrame) -> DataFrame:
 
 def spaced_units(text: str) -> list[str]:
     """Units that keep their leading space, for tokenizers that encode it."""
-    return _UNITS.findall(text)
+    return (_WHOLE_UNITS if "<|" in text else _UNITS).findall(text)
 
 
 def bare_units(text: str) -> list[str]:
     """Units without white space, for tokenizers that drop it."""
-    return _WORDS.findall(text)
+    return (_WHOLE_WORDS if "<|" in text else _WORDS).findall(text)
 
 
 def safe_pieces(text: str, max_chars: int) -> Iterator[str]:
@@ -58,7 +64,7 @@ def safe_pieces(text: str, max_chars: int) -> Iterator[str]:
 class UnitMemory(dict):
     """Unit -> encoded value; misses are encoded together, at most ``max_units`` are kept."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], max_units: int = 600_000,
+    def __init__(self, encode: Callable[[list[str]], Iterable], max_units: int = 1_000_000,
                  max_chars: int = 64):
         super().__init__()
         self.encode, self.max_units, self.max_chars = encode, max_units, max_chars
