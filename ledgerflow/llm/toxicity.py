@@ -44,14 +44,14 @@ def token_labels(found: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """
     word = found[:, 4].astype(np.int64)
     around = np.roll(word, 1) * BUCKETS + np.roll(word, -1)
-    own = found[:, :5].ravel().astype(np.uint64)
-    context = np.repeat((around * 2 + toxic).astype(np.uint64), 5)
-    _, first = np.unique(own * np.uint64(0x9E3779B97F4A7C15) ^ context * np.uint64(
-        0xC2B2AE3D27D4EB4F), return_index=True)
-    seen = own[first].astype(np.int64)
-    in_toxic = np.repeat(toxic, 5)[first].astype(bool)
-    bad = np.bincount(seen[in_toxic], minlength=BUCKETS)
-    every = np.maximum(np.bincount(seen, minlength=BUCKETS), 1)
+    context = (around * 2 + toxic).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+    bad, every = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+    for own in found[:, :5].T:
+        _, first = np.unique(own.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ context,
+                             return_index=True)
+        every += np.bincount(own[first], minlength=BUCKETS)
+        bad += np.bincount(own[first], toxic[first], BUCKETS).astype(np.int64)
+    every = np.maximum(every, 1)
     share = max(toxic.mean(), 1e-3)
     rate = np.clip(bad / every, 1e-9, 1 - 1e-9)
     evidence = every * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate)
@@ -176,8 +176,8 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def learn(docs: DataFrame, labels: DataFrame, most_toxic: int = 1500,
-          most_clean: int = 2500) -> dict | None:
+def learn(docs: DataFrame, labels: DataFrame, most_toxic: int = 600,
+          most_clean: int = 900) -> dict | None:
     """Fit on at most so many labelled texts, picked by a hash of the text.
 
     Labels of held-out documents and null labels teach nothing.
