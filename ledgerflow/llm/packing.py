@@ -10,6 +10,7 @@ anywhere has room open new ones, only as many as their total length needs.
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from math import ceil
@@ -171,9 +172,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, rows_per_range: int = 50_000)
         return spark.read.schema(df.schema).parquet(f"{root}/{name}")
 
     def sweep(frames: Iterator[pd.DataFrame], turn: int) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(frames), ignore_index=True)
-        if rows.empty:
+        held = list(frames)
+        if not held:
             return
+        rows = pd.concat(held, ignore_index=True)
         rows = rows.sort_values([*_ROW, "sequence_id"], kind="stable", ignore_index=True)
         opens = rows["key"] > capacity
         first = (turn << 44) + (TaskContext.get().partitionId() << 26)
@@ -196,8 +198,14 @@ def pack_pieces(pieces: DataFrame, capacity: int, rows_per_range: int = 50_000)
         rooms = {r["size"]: r["count"] for r in counts if r["kind"] == "gap"}
         if not lengths:
             break
-        plan = spark.createDataFrame(aims(lengths, rooms, capacity),
-                                     "length long, low double, high double, key long")
+        aimed_at = aims(lengths, rooms, capacity)
+        plan = spark.createDataFrame(aimed_at, "length long, low double, high double, key long")
+        # A room and the pieces aimed at it meet in one task, unless there are too many of them.
+        crowd = Counter(rooms)
+        for length, low, high, key in aimed_at:
+            crowd[key] += round((high - low) * lengths[length])
+        parts = spark.createDataFrame([(key, ceil(n / rows_per_range)) for key, n in crowd.items()],
+                                      "key long, parts long")
         share = F.pmod(F.xxhash64(*_ROW, F.lit(turn)), F.lit(1 << 30)) / F.lit(float(1 << 30))
         aimed = (state.where("kind = 'piece'").withColumn("share", share)
                  .join(F.broadcast(plan), "length")
@@ -205,8 +213,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, rows_per_range: int = 50_000)
         gaps = (state.where((F.col("kind") == "gap") & (F.col("free") >= min(lengths)))
                 .withColumn("key", F.col("free")))
         ranges = ceil(sum([*lengths.values(), *rooms.values()]) / rows_per_range)
-        state = stored(aimed.union(gaps)
-                       .repartitionByRange(ranges, "key", F.xxhash64(*_ROW, "sequence_id"))
+        part = F.pmod(F.xxhash64(*_ROW, "sequence_id"), F.col("parts"))
+        state = stored(aimed.union(gaps).join(F.broadcast(parts), "key")
+                       .withColumn("part", part).select(*state.columns, "key", "part")
+                       .repartitionByRange(ranges, "key", "part").drop("part")
                        .mapInPandas(partial(sweep, turn=turn), _STATE), f"round-{turn}")
         placed.append(f"{root}/round-{turn}")
     done = spark.read.schema(state.schema).parquet(*placed) if placed else state
