@@ -14,20 +14,20 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text whose last non-blank character closes the value its first one opens: an
-# object, an array, a string, or a scalar ending in a digit or letter.
-_ONE_VALUE = r'(?s)^[ \t\r\n]*(\{.*\}|\[.*\]|".*"|[^ \t\r\n{\["].*[0-9a-z]|[0-9])[ \t\r\n]*$'
+# Stands after the text in a list; the parser reads on to it only past one complete value.
+_AFTER = "after the value"
 
 
 def parse_strict(text: Column | str) -> Column:
     """Variant of ``text`` when it is exactly one JSON value, else null.
 
-    ``try_parse_json`` accepts a complete value followed by junk; the last
-    non-blank character must also close the value that the first one opens.
+    ``try_parse_json`` stops after the first complete value and ignores what follows, so the text
+    is parsed as the first of two list members: text after the value breaks the list.
     """
     text = F.col(text) if isinstance(text, str) else text
-    v = F.try_parse_json(text)
-    return F.when(v.isNotNull() & text.rlike(_ONE_VALUE), v)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_AFTER}"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == _AFTER)
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def is_json(text: Column | str) -> Column:

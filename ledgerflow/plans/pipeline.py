@@ -118,6 +118,9 @@ class RunResult:
     rows_in: int = 0
     changed: bool = False
 
+# The fetch series already merged into a table.
+_SERIES = T.StructType([T.StructField("fetch_id", T.StringType())])
+
 
 class WarehouseLoads:
     """Tasks of one warehouse, reading sources from ``source_dir``."""
@@ -292,15 +295,14 @@ class WarehouseLoads:
         earliest run date whose series held the key.
         """
         cursor_key = f"api:{table}"
-        cursor = self.wh.cursor(cursor_key, None)
-        # Series not merged yet, found from page times alone (no page body is parsed).
-        series = pages.groupBy("fetch_id").agg(F.min("load_ts").alias("series_ts"))
-        if cursor is not None:
-            series = series.where(F.col("series_ts") > F.lit(cursor).cast("timestamp_ntz"))
-            pages = pages.join(series.select("fetch_id"), "fetch_id", "left_semi")
+        # Series not merged yet, whenever they were fetched (no page body is parsed for this).
+        merged_series = self.wh.read(f"series_{table}", _SERIES)
+        pages = pages.join(merged_series, "fetch_id", "left_anti")
+        series = self._keep(pages.groupBy("fetch_id").agg(F.min("load_ts").alias("series_ts")))
         high = series.agg(F.max("series_ts")).first()[0]
         if high is None:
             return RunResult(table)
+        high = max(str(high), self.wh.cursor(cursor_key, ""))
         recs = self._keep(stg.api_records(pages))
         keyed = recs.where(F.col("object_id").isNotNull()).select(
             "object_id", "object_value", F.col("load_ts").alias("update_ts"), "series_ts",
@@ -312,8 +314,8 @@ class WarehouseLoads:
                            F.concat_ws(":", "fetch_id", "page_offset", "pos").alias("row_key"),
                            F.lit(None).cast("bigint").alias("event_id"),
                            F.lit(None).cast("int").alias("item_pos")))
-        cursors = {cursor_key: str(high), **self._batch_cursor(table)}
-        others = {f"rejects_{table}": rejects}
+        cursors = {cursor_key: high, **self._batch_cursor(table)}
+        others = {f"rejects_{table}": rejects, f"series_{table}": series.select("fetch_id")}
         if table in self.PARTITIONED:
             batch = self._keep(self._stamp(keyed).select(*STORED[table].fieldNames()))
             merged, touched = self._merge_parts(

@@ -23,8 +23,8 @@ RECOMMENDED_CONF = {
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the folder is configured and shared by all executors.  When it
-    is unset (a local session, as in tests) a fresh local folder is set.
+    On a cluster the folder must be configured, because all executors share it.
+    Where it is unset in a local session, as in tests, a fresh local folder is set.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -34,6 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="ledgerflow-")
     sc.setCheckpointDir(local)
     return local

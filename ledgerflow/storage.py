@@ -40,6 +40,10 @@ def _sql_text(value: str) -> str:
 NO_PART = "none"
 
 
+class ConcurrentCommit(RuntimeError):
+    """Another process replaced a table while this one computed its new content."""
+
+
 class Warehouse:
     """Tables and cursors of one warehouse under ``root``."""
 
@@ -78,6 +82,19 @@ class Warehouse:
         table, leaving its other partitions as they are.  Tasks running in
         parallel threads commit one at a time.
         """
+        replaced = {f"table:{name}" for name in (*(tables or {}), *(partitions or {}))}
+        with self._lock:
+            while not self._commit_once(tables, cursors, appended, partitions):
+                # Another process took this version: start from its state, unless it changed
+                # a table that this commit computed from the old content.
+                before = self._state
+                self._version, self._state = self._load_state()
+                changed = {k for k in replaced if before.get(k) != self._state.get(k)}
+                if changed:
+                    raise ConcurrentCommit(f"changed by another process: {sorted(changed)}")
+
+    def _commit_once(self, tables, cursors, appended, partitions) -> bool:
+        """Write the next version; False if another process wrote it first."""
         with self._lock:
             state = dict(self._state)
             for name, folders in (tables or {}).items():
@@ -94,9 +111,16 @@ class Warehouse:
             # (no Python rows shipped to the JVM), as a single file.
             values = ", ".join(f"({_sql_text(k)}, {_sql_text(v)})"
                                for k, v in sorted(state.items()))
-            (self.spark.sql(f"SELECT * FROM VALUES {values} AS state(key, value)").coalesce(1)
-             .write.mode("overwrite").parquet(f"{self.root}/_state/version={version}"))
+            rows = self.spark.sql(f"SELECT * FROM VALUES {values} AS state(key, value)")
+            try:
+                rows.coalesce(1).write.mode("errorifexists").parquet(
+                    f"{self.root}/_state/version={version}")
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_ALREADY_EXISTS":
+                    raise
+                return False
             self._version, self._state = version, state
+            return True
 
     def cursor(self, workflow_key: str, default=None):
         raw = self._state.get(f"cursor:{workflow_key}")

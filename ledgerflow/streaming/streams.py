@@ -21,11 +21,11 @@ from ledgerflow.storage import Warehouse
 
 def source_stream(spark: SparkSession, folder: str, table: str,
                   files_per_batch: int | None = None) -> DataFrame:
-    """A streaming read of the Parquet files of source ``table`` in ``folder``."""
-    reader = spark.readStream.schema(SOURCES[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """A streaming read of source ``table`` in ``folder``: single files or folders of part files."""
+    reader = spark.readStream.schema(SOURCES[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 BatchWriter = Callable[[Warehouse, DataFrame, int], None]
