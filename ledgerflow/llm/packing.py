@@ -1,10 +1,10 @@
 """Pack documents into as few fixed-size training sequences as possible.
 
 Bulk-synchronous best fit.  Open sequences (by their free room) and pieces (by the room each is
-to look for first) are sorted together into ranges; each range places its pieces, longest first,
-into the tightest sequence that still holds them.  Sequences return to the next round with the
-room they have left, pieces that lost to others look again, and pieces for which no sequence
-anywhere has room open new ones, only as many as their total length needs.
+to look for first) are sorted together into ranges; pieces for which no sequence anywhere has room
+open new ones, only as many as their total length needs, and each range places its other pieces,
+longest first, into the tightest sequence that still holds them.  Sequences return to the next
+round with the room they have left, and pieces that lost to others look again.
 """
 
 from __future__ import annotations
@@ -83,11 +83,11 @@ class Gaps:
         self.by_room: list[list] = [[] for _ in range(capacity + 1)]
         self.mask = 0
 
-    def add(self, room: int, sequence: int) -> None:
+    def add(self, room: int, sequence: int | tuple[int, int]) -> None:
         self.by_room[room].append(sequence)
         self.mask |= 1 << room
 
-    def take(self, least: int) -> tuple[int, int] | None:
+    def take(self, least: int) -> tuple | None:
         """The sequence with the least room that is at least ``least``."""
         above = self.mask >> least
         if not above:
@@ -123,37 +123,43 @@ def fill_range(rows: pd.DataFrame, capacity: int) -> pd.DataFrame:
 
 
 def aims(lengths: dict[int, int], rooms: dict[int, int], capacity: int) -> list[tuple]:
-    """Which share of the pieces of each length goes where: ``(length, low, high, key)``.
-
-    A sweep over the counts, from the longest pieces down: each length takes the smallest rooms
-    that hold it and are not taken.  Pieces longer than any room open sequences (key
-    ``capacity + 1``), the longest ones, as many as all of them need by their total length.  The
-    others wait (key -1): rooms take several pieces in a round, and those left return.
+    """Which share of each length goes where: ``(length, low, high, key, opens)``.
+
+    Best fit played through on counts alone, from the longest pieces down.  The longest pieces open
+    sequences, as many as those too long for any room, or all beyond the total room, need by their
+    total length.  The others take the tightest rooms, several pieces to a room where they fit, and what is left of a
+    room serves shorter ones.  ``key`` names the room as it was at first (``capacity + length`` for
+    one beside a piece that opens), so all pieces that share it meet.  Those that find none wait
+    (key -1).
     """
-    above: list[list[int]] = []                # rooms [room, how many], the smallest last
-    waiting = sorted(rooms, reverse=True)
-    out, left = [], {}
+    gaps = Gaps(capacity)
+    for room, n in rooms.items():
+        gaps.add(room, (room, n))
+    largest = max(rooms, default=0)
+    too_long = sum(length * n for length, n in lengths.items() if length > largest)
+    too_much = sum(length * n for length, n in lengths.items()) - sum(r * n for r, n in rooms.items())
+    need = ceil(max(too_long, too_much) / capacity)
+    out = []
     for length in sorted(lengths, reverse=True):
-        while waiting and waiting[0] >= length:
-            above.append([waiting[0], rooms[waiting.pop(0)]])
         n, done = lengths[length], 0
-        while done < n and above:
-            taken = min(n - done, above[-1][1])
-            out.append((length, done / n, (done + taken) / n, above[-1][0]))
-            done += taken
-            above[-1][1] -= taken
-            if not above[-1][1]:
-                above.pop()
+        if need:
+            done = min(need, n)
+            need -= done
+            out.append((length, 0.0, done / n, capacity + length, True))
+            gaps.add(capacity - length, (capacity + length, done))
+        while done < n and (found := gaps.take(length)):
+            room, (key, many) = found
+            each = room // length
+            placed = min(n - done, many * each)
+            full, rest = divmod(placed, each)
+            out.append((length, done / n, (done + placed) / n, key, False))
+            done += placed
+            for left, count in ((room - each * length, full), (room - rest * length, min(rest, 1)),
+                                (room, many - full - min(rest, 1))):
+                if left and count:
+                    gaps.add(left, (key, count))
         if done < n:
-            left[length] = (done, n)
-    largest = max(rooms, default=0)
-    need = ceil(sum(length * (n - done) for length, (done, n) in left.items()
-                    if length > largest) / capacity)
-    for length, (done, n) in left.items():
-        opened = min(need, n - done) if length > largest else 0
-        need -= opened
-        out.append((length, done / n, (done + opened) / n, capacity + 1))
-        out.append((length, (done + opened) / n, 1.0, -1))
+            out.append((length, done / n, 1.0, -1, False))
     return out
 
 
@@ -177,13 +183,14 @@ def pack_pieces(pieces: DataFrame, capacity: int, rows_per_range: int = 50_000)
             return
         rows = pd.concat(held, ignore_index=True)
         rows = rows.sort_values([*_ROW, "sequence_id"], kind="stable", ignore_index=True)
-        opens = rows["key"] > capacity
+        opens = rows["opens"].to_numpy(bool)
         first = (turn << 44) + (TaskContext.get().partitionId() << 26)
         opened = rows[opens].assign(kind="placed", offset=0,
                                     sequence_id=first + np.arange(opens.sum()))
         gaps = opened.assign(kind="gap", free=capacity - opened["length"], **_NO_PIECE)
-        out = pd.concat([opened, gaps[gaps["free"] > 0], fill_range(rows[~opens], capacity)],
-                        ignore_index=True).drop(columns="key")
+        others = pd.concat([gaps[gaps["free"] > 0], rows[~opens]], ignore_index=True)
+        out = pd.concat([opened, fill_range(others, capacity)],
+                        ignore_index=True).drop(columns=["key", "opens"])
         yield out.astype({c: "int64" for c in ("start", "length", "ids_crc32", "free",
                                                "sequence_id", "offset")} | {"piece": "int32"})
 
@@ -199,25 +206,28 @@ def pack_pieces(pieces: DataFrame, capacity: int, rows_per_range: int = 50_000)
         if not lengths:
             break
         aimed_at = aims(lengths, rooms, capacity)
-        plan = spark.createDataFrame(aimed_at, "length long, low double, high double, key long")
+        plan = spark.createDataFrame(
+            aimed_at, "length long, low double, high double, key long, opens boolean")
         # A room and the pieces aimed at it meet in one task, unless there are too many of them.
         crowd = Counter(rooms)
-        for length, low, high, key in aimed_at:
+        for length, low, high, key, _ in aimed_at:
             crowd[key] += round((high - low) * lengths[length])
         parts = spark.createDataFrame([(key, ceil(n / rows_per_range)) for key, n in crowd.items()],
                                       "key long, parts long")
         share = F.pmod(F.xxhash64(*_ROW, F.lit(turn)), F.lit(1 << 30)) / F.lit(float(1 << 30))
         aimed = (state.where("kind = 'piece'").withColumn("share", share)
                  .join(F.broadcast(plan), "length")
-                 .where("share >= low and share < high").select(*state.columns, "key"))
+                 .where("share >= low and share < high").select(*state.columns, "key", "opens"))
         gaps = (state.where((F.col("kind") == "gap") & (F.col("free") >= min(lengths)))
-                .withColumn("key", F.col("free")))
+                .withColumn("key", F.col("free")).withColumn("opens", F.lit(False)))
         ranges = ceil(sum([*lengths.values(), *rooms.values()]) / rows_per_range)
-        part = F.pmod(F.xxhash64(*_ROW, "sequence_id"), F.col("parts"))
-        state = stored(aimed.union(gaps).join(F.broadcast(parts), "key")
-                       .withColumn("part", part).select(*state.columns, "key", "part")
-                       .repartitionByRange(ranges, "key", "part").drop("part")
-                       .mapInPandas(partial(sweep, turn=turn), _STATE), f"round-{turn}")
+        part = F.pmod(F.xxhash64(*_ROW, "sequence_id", F.lit(turn)), F.col("parts"))
+        dealt = (aimed.union(gaps).join(F.broadcast(parts), "key").withColumn("part", part)
+                 .select(*state.columns, "key", "opens", "part"))
+        # The last few rows of a large job, and all of a small one, are a single range.
+        dealt = dealt.repartitionByRange(ranges, "key", "part") if ranges > 1 else dealt.repartition(1)
+        state = stored(dealt.drop("part").mapInPandas(partial(sweep, turn=turn), _STATE),
+                       f"round-{turn}")
         placed.append(f"{root}/round-{turn}")
     done = spark.read.schema(state.schema).parquet(*placed) if placed else state
     return done.where("kind = 'placed'").select(
