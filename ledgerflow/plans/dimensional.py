@@ -94,21 +94,27 @@ def order_items(orders: DataFrame) -> DataFrame:
         money(it, "$.price").alias("price"), whole_number(it, "$.quantity").alias("quantity"))
 
 
-def product_rows(stg_orders: DataFrame, dm_restaurants: DataFrame) -> DataFrame:
-    """Products sighted in orders of known restaurants; the last sighting sets the values.
+def product_sightings(stg_orders: DataFrame, dm_restaurants: DataFrame) -> DataFrame:
+    """The last sighting of each product in orders of known restaurants, and where it was.
 
-    Sightings are ordered by the order's store time, then object_id, then array
-    position.
+    Sightings are ordered by the order's store time (``active_from``), then its key (``seen_in``),
+    then array position (``seen_pos``).
     """
     orders = order_fields(stg_orders).join(
         dm_restaurants.select("restaurant_id"), "restaurant_id", "left_semi")
     sightings = order_items(orders).select(
-        F.col("item_id").alias("product_id"), "update_ts", "object_id", "pos",
+        F.col("item_id").alias("product_id"), F.col("update_ts").alias("active_from"),
+        F.col("object_id").alias("seen_in"), F.col("pos").alias("seen_pos"),
         F.col("item_name").alias("product_name"), F.col("price").alias("product_price"),
         "restaurant_id")
-    last = latest_per_key(sightings, "product_id", ["update_ts", "object_id", "pos"])
-    return last.select("product_id", "product_name", "product_price", "restaurant_id",
-                       F.col("update_ts").alias("active_from"), active_to().alias("active_to"))
+    return latest_per_key(sightings, "product_id", ["active_from", "seen_in", "seen_pos"]).select(
+        "product_id", "product_name", "product_price", "restaurant_id", "active_from",
+        active_to().alias("active_to"), "seen_in", "seen_pos")
+
+
+def product_rows(stg_orders: DataFrame, dm_restaurants: DataFrame) -> DataFrame:
+    """Products sighted in orders of known restaurants; the last sighting sets the values."""
+    return product_sightings(stg_orders, dm_restaurants).drop("seen_in", "seen_pos")
 
 
 def order_rows(stg_orders: DataFrame, dm_restaurants: DataFrame, dm_users: DataFrame,

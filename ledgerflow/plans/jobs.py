@@ -324,6 +324,29 @@ def reject_retry(spark: SparkSession, source_dir: str) -> DataFrame:
     return _columns(loads.read("fct_product_sales"), "fct_product_sales")
 
 
+def late_parents_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales with their order, courier and product, where restaurants and couriers arrive last.
+
+    Each arrival is followed by one dimensional run, which also takes up what was set aside.
+    """
+    loads = open_loads(spark, source_dir, "late_parents")
+    loads.stage_by_id("stg_events")
+    loads.stage_documents("users")
+    loads.stage_documents("orders")
+    loads.stage_deliveries()
+    loads.run_dds()
+    loads.stage_documents("restaurants")
+    loads.run_dds()
+    loads.stage_couriers()
+    loads.run_dds()
+    orders = loads.read("dm_orders").select("order_key", "order_status", "courier_id")
+    products = loads.read("dm_products").select("product_id", "product_name", "product_price",
+                                                "restaurant_id")
+    return (loads.read("fct_product_sales").join(orders, "order_key").join(products, "product_id")
+            .select("event_id", "item_pos", "order_key", "order_status", "courier_id", "product_id",
+                    "product_name", "product_price", "restaurant_id", "total_sum"))
+
+
 def dds_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two staging states (before 2024, then all rows) carried into the order dimension."""
     loads = open_loads(spark, source_dir, "dds_incremental")

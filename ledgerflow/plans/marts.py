@@ -162,6 +162,25 @@ def courier_ledger_documented(star: DataFrame, tiers=TIERS_DOCUMENTED) -> DataFr
     return _ledger(agg, order_sum)
 
 
+def payout_register(report: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One row per payee and month; amounts are sums of the marts' own rounded values."""
+    restaurants = (report.groupBy("restaurant_id", "restaurant_name",
+                                  F.year("settlement_date").alias("payout_year"),
+                                  F.month("settlement_date").alias("payout_month"))
+                   .agg(F.sum("orders_count").alias("orders_count"),
+                        F.sum("restaurant_reward_sum").cast("decimal(24,2)").alias("amount_due")))
+    months = ["payout_year", "payout_month"]
+    return restaurants.select(
+        F.lit("restaurant").alias("payee_type"), F.col("restaurant_id").alias("payee_id"), *months,
+        F.col("restaurant_name").alias("payee_name"), "orders_count", "amount_due").unionByName(
+        ledger.select(
+            F.lit("courier").alias("payee_type"), F.col("courier_id").alias("payee_id"),
+            F.col("settlement_year").alias("payout_year"),
+            F.col("settlement_month").alias("payout_month"),
+            F.col("courier_name").alias("payee_name"), "orders_count",
+            F.col("courier_reward_sum").cast("decimal(24,2)").alias("amount_due")))
+
+
 def fee_split(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per closed order: platform fee, restaurant share and courier tip share.
 

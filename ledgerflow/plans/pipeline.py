@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.operators.lookups import found_flag
 from ledgerflow.operators.merge import (
-    assign_surrogate_ids, latest_per_key, max_id, merge_dimension, merge_newer, upsert_latest,
-    update_from_lookup)
+    assign_surrogate_ids, latest_per_key, max_id, merge_dimension, merge_newer, upsert_latest)
 from ledgerflow.plans import dimensional as dim
 from ledgerflow.plans import marts
 from ledgerflow.plans import staging as stg
@@ -63,7 +63,8 @@ def _with_batch(schema: T.StructType, *extra: T.StructField) -> T.StructType:
 
 
 # Stored schemas: the table's columns plus bookkeeping (ordering of API records,
-# the first run date of a delivery, the event time of a sale, the batch number).
+# the first run date of a delivery, the event time of a sale, the batch number, and
+# which order or delivery set a row's values, so that only a later one replaces them).
 STORED: dict[str, T.StructType] = {
     **{n: _with_batch(s) for n, s in STAGING.items()
        if n not in ("stg_couriers", "stg_deliveries", "stg_orders", "stg_events")},
@@ -81,7 +82,20 @@ STORED: dict[str, T.StructType] = {
                                   T.StructField("delivery_month", T.StringType())),
     **DIMENSIONAL,
     "dm_orders": T.StructType(list(DIMENSIONAL["dm_orders"].fields)
-                              + [T.StructField("order_month", T.StringType())]),
+                              + [T.StructField("order_month", T.StringType()),
+                                 T.StructField("courier_ts", TS),
+                                 T.StructField("courier_key", T.StringType())]),
+    "dm_products": T.StructType(list(DIMENSIONAL["dm_products"].fields)
+                                + [T.StructField("seen_in", T.StringType()),
+                                   T.StructField("seen_pos", T.IntegerType())]),
+    # Orders whose products wait for their restaurant, and each order's newest delivery while its
+    # order or courier is unknown.
+    "waiting_products": T.StructType([T.StructField("object_id", T.StringType()),
+                                      T.StructField("restaurant_id", T.StringType())]),
+    "waiting_couriers": T.StructType([T.StructField("order_key", T.StringType()),
+                                      T.StructField("update_ts", TS),
+                                      T.StructField("object_id", T.StringType()),
+                                      T.StructField("courier_id", T.StringType())]),
     "dm_timestamps": T.StructType(list(DIMENSIONAL["dm_timestamps"].fields)
                                   + [T.StructField("ts_month", T.StringType())]),
     "fct_product_sales": T.StructType(list(DIMENSIONAL["fct_product_sales"].fields)
@@ -183,9 +197,7 @@ class WarehouseLoads:
             emptied = {p: [] for p in touched if p not in written}
             self.wh.commit(tables, cursors, appended, partitions={table: {**emptied, **written}})
         finally:
-            for df in self._kept:
-                df.unpersist()
-            self._local.kept = []
+            self._release()
 
     def _next_batch(self) -> int:
         return self.wh.version + 1
@@ -400,6 +412,11 @@ class WarehouseLoads:
         self._kept.append(kept)
         return kept
 
+    def _release(self) -> None:
+        for df in self._kept:
+            df.unpersist()
+        self._local.kept = []
+
     @property
     def _kept(self) -> list:
         if not hasattr(self._local, "kept"):
@@ -414,9 +431,7 @@ class WarehouseLoads:
         try:
             self.wh.write_many(frames, appends=appends, cursors=cursors)
         finally:
-            for df in self._kept:
-                df.unpersist()
-            self._local.kept = []
+            self._release()
 
     def _parents(self, parents) -> list:
         return [self.wh.folders(p) for p in parents]
@@ -467,15 +482,31 @@ class WarehouseLoads:
         return RunResult("dm_timestamps", 0, True)
 
     def dm_products(self, limit=None, rows: DataFrame | None = None) -> RunResult:
+        """Load products from new staged orders and from orders whose restaurant has arrived."""
         if rows is None:
             rows, cur = self._staged_since("stg_orders", "dm_products", limit, ["object_id"])
         else:
             cur = self.wh.cursor("dds:dm_products") or [0, ""]
-        if cur is None:
+        restaurants, waiting = self.read("dm_restaurants"), self.read("waiting_products")
+        ready = waiting.join(restaurants, "restaurant_id", "left_semi")
+        if self._nothing_to_retry("dm_products", cur, ("dm_restaurants",), ready):
             return RunResult("dm_products")
-        products = dim.product_rows(rows, self.read("dm_restaurants"))
-        merged = merge_dimension(self.read("dm_products"), products, "product_id", self.buckets)
-        self._commit_dds("dm_products", {"dm_products": merged}, cur)
+        retry = self.read("stg_orders").join(ready.select("object_id"), "object_id", "left_semi")
+        rows = self._keep_parsed(rows.select(*retry.columns).unionByName(retry)
+                                 .dropDuplicates(["object_id"]))
+        target = self.read("dm_products")
+        place = ["active_from", "seen_in", "seen_pos"]
+        stored = target.select("product_id", F.struct(*place).alias("_stored"))
+        products = (dim.product_sightings(rows, restaurants).join(stored, "product_id", "left")
+                    .where(F.col("_stored").isNull() | (F.struct(*place) >= F.col("_stored")))
+                    .drop("_stored"))
+        merged = merge_dimension(target, products, "product_id", self.buckets)
+        unknown = (dim.order_fields(rows).where("restaurant_id is not null")
+                   .join(restaurants, "restaurant_id", "left_anti"))
+        still = waiting.join(rows, "object_id", "left_anti").unionByName(
+            unknown.select(*waiting.columns))
+        self._commit_dds("dm_products", {"dm_products": merged, "waiting_products": still}, cur,
+                         parents=("dm_restaurants",))
         return RunResult("dm_products", 0, True)
 
     ORDER_PARENTS = ("dm_restaurants", "dm_users", "dm_timestamps")
@@ -510,7 +541,8 @@ class WarehouseLoads:
         merged, touched = self._merge_parts(
             "dm_orders", batch, ["order_key"],
             lambda current: merge_dimension(current, batch, "order_key", self.buckets,
-                                            keep_from_target=["courier_id"], start_after=start))
+                                            keep_from_target=["courier_id", "courier_ts", "courier_key"],
+                                            start_after=start))
         cursor = cur or self.wh.cursor("dds:dm_orders")
         cursors = {"dds:dm_orders": cursor} if cursor is not None else {}
         cursors["dds:dm_orders:parents"] = self._parents(self.ORDER_PARENTS)
@@ -569,19 +601,49 @@ class WarehouseLoads:
         return RunResult("dm_couriers", 0, True)
 
     def order_couriers(self, limit=None) -> RunResult:
+        """Write the courier of each order's newest delivery onto the order.
+
+        Deliveries whose order or courier is unknown wait and are tried again.
+        """
         rows, cur = self._staged_since("stg_deliveries", "order_couriers", limit, ["object_id"])
-        if cur is None:
+        waiting = self.read("waiting_couriers")
+        if cur is None and not self.wh.exists("waiting_couriers"):
             return RunResult("order_couriers")
-        lookup = self._keep(dim.order_courier_lookup(self._keep_parsed(rows),
-                                                     self.read("dm_couriers")))
-        # Only months holding a delivered order are rewritten.
-        orders = self.read("dm_orders").join(lookup.select("order_key"), "order_key", "left_semi")
-        touched = sorted(r["p"] for r in orders.select(
+        newest = latest_per_key(
+            dim.latest_delivery_per_order(self._keep_parsed(rows)).select(*waiting.columns)
+            .unionByName(waiting), "order_key", ["update_ts", "object_id"])
+        newest = self._keep(found_flag(newest, self.read("dm_couriers"), "courier_id",
+                                       "courier_id", "_known"))
+        orders = self.read("dm_orders").select(
+            "order_key", "order_month", F.col("courier_id").alias("_courier"),
+            F.struct("courier_ts", "courier_key").alias("_stored"))
+        value = F.struct(F.when(F.col("_known"), F.col("courier_id")).alias("courier_id"),
+                         F.col("update_ts").alias("courier_ts"),
+                         F.col("object_id").alias("courier_key"))
+        place = F.struct(F.col("_new.courier_ts"), F.col("_new.courier_key"))
+        changed = (F.col("_stored.courier_ts").isNull() | (place > F.col("_stored"))
+                   | ((place == F.col("_stored"))
+                      & ~F.col("_new.courier_id").eqNullSafe(F.col("_courier"))))
+        updates = self._keep(newest.select("order_key", value.alias("_new"))
+                             .join(orders, "order_key").where(changed)
+                             .select("order_key", "order_month", "_new"))
+        # Only months holding an order to change are rewritten.
+        touched = sorted(r["p"] for r in updates.select(
             F.coalesce(F.col("order_month"), F.lit(NO_PART)).alias("p")).distinct().collect())
+        if cur is None and not touched:
+            self._release()
+            return RunResult("order_couriers")
         current = self.wh.read_parts("dm_orders", touched, STORED["dm_orders"])
-        updated = update_from_lookup(current, lookup, "order_key", "courier_id", F.col("courier_id"))
-        self._write_parts("dm_orders", updated, touched, {},
-                          cursors={"dds:order_couriers": cur})
+        updated = current.join(updates.select("order_key", "_new"), "order_key", "left")
+        for c in ("courier_id", "courier_ts", "courier_key"):
+            updated = updated.withColumn(c, F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}"))
+                                         .otherwise(F.col(c)))
+        still = (newest.join(orders.select("order_key", F.lit(True).alias("_loaded")),
+                             "order_key", "left")
+                 .where(F.col("_loaded").isNull() | ~F.col("_known")).select(*waiting.columns))
+        self._write_parts("dm_orders", updated.select(*current.columns), touched,
+                          {"waiting_couriers": still},
+                          cursors={} if cur is None else {"dds:order_couriers": cur})
         return RunResult("order_couriers", 0, True)
 
     def fct_deliveries(self, limit=None) -> RunResult:

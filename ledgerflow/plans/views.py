@@ -204,3 +204,9 @@ def resolve_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
 def courier_ledger_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly courier pay over orders resolved in the calendar by the day they were placed."""
     return Layers(spark, source_dir, time_field="date").courier_ledger
+
+
+def monthly_payout_register(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whom to pay for each month and how much: every restaurant and courier of both marts."""
+    layers = Layers(spark, source_dir)
+    return marts.payout_register(layers.settlement_report, layers.courier_ledger)

@@ -65,6 +65,51 @@ def test_sales_before_their_orders_load_exactly_once(spark, small):
     assert _rows(retried, cols) == _rows(full, cols)
 
 
+def test_restaurants_and_couriers_that_arrive_last_change_nothing(spark, small, loaded):
+    late = jobs.late_parents_load(spark, small)
+    orders = loaded.read("dm_orders").select("order_key", "order_status", "courier_id")
+    products = loaded.read("dm_products").drop("id")
+    full = (loaded.read("fct_product_sales").join(orders, "order_key")
+            .join(products, "product_id"))
+    text = lambda df: sorted(map(str, df.select(*late.columns).collect()))
+    assert text(late) == text(full)
+    assert late.where("courier_id is not null").count() > 0
+
+
+def test_only_a_later_sighting_or_delivery_replaces_values(spark, root):
+    """Orders and deliveries of one product and order, loaded one at a time, oldest key last."""
+    import json
+    from datetime import datetime
+
+    from ledgerflow.plans.pipeline import WarehouseLoads
+    from ledgerflow.schemas import SOURCES
+    from ledgerflow.storage import Warehouse
+
+    def orders(*rows):
+        return spark.createDataFrame([(key, datetime(2023, 1, day), json.dumps(
+            {"_id": key, "date": "2023-01-01 10:00:00", "update_ts": "2023-01-01 10:00:00",
+             "final_status": "CLOSED", "restaurant": {"id": "r"}, "user": {"id": "u"},
+             "order_items": [{"id": "p", "name": name, "price": day, "quantity": 1}]}))
+            for key, day, name in rows], SOURCES["order_docs"])
+
+    loads = WarehouseLoads(spark, Warehouse(spark, root), "unused")
+    loads.stage_documents("orders", source=orders(("a", 3, "new"), ("b", 2, "old")))
+    for _ in range(2):
+        loads.dm_products(limit=1)
+    assert loads.read("dm_products").count() == 0
+    loads.stage_documents("restaurants", source=spark.createDataFrame(
+        [("r", datetime(2023, 1, 5), '{"_id": "r", "name": "R", "menu": []}')],
+        SOURCES["restaurant_docs"]))
+    loads.dm_restaurants()
+    loads.dm_products(limit=1)
+    assert [r["product_name"] for r in loads.read("dm_products").collect()] == ["new"]
+    loads.stage_documents("orders", source=orders(("c", 4, "newest"), ("d", 4, "last")))
+    for _ in range(2):
+        loads.dm_products(limit=1)
+    assert [r["product_name"] for r in loads.read("dm_products").collect()] == ["last"]
+    assert not loads.dm_products(limit=1).changed
+
+
 def test_bounded_catch_up_reaches_the_full_load(spark, small, loaded):
     counts = {r["table_name"]: r["row_count"]
               for r in jobs.dds_catch_up_iterative(spark, small).collect()}
