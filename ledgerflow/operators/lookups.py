@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def found_flag(rows: DataFrame, dim: DataFrame, row_key: str, dim_key: str,
-               flag: str, unique: bool = True) -> DataFrame:
+               flag: str, unique: bool = True, take: Sequence[str] = ()) -> DataFrame:
     """Add boolean ``flag``: whether ``rows.row_key`` equals some ``dim.dim_key``.
 
+    ``take`` names columns of the dimension to bring along (null where not found).
+
     Exact string matching; a null key is not found.  Dimensions are keyed, so
     their keys are unique and the join cannot multiply rows; pass
     ``unique=False`` for a lookup table that may repeat keys (it is then
     de-duplicated first, at the cost of one more shuffle).
     """
-    keys = dim.select(F.col(dim_key).alias("_k"))
+    keys = dim.select(F.col(dim_key).alias("_k"), *take)
     if not unique:
         keys = keys.distinct()
     keys = keys.withColumn(flag, F.lit(True))

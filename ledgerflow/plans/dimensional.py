@@ -11,6 +11,8 @@ couriers) on its own size estimate.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -173,10 +175,13 @@ def sales_items(stg_events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return items, malformed
 
 
-def sales_rows(items: DataFrame, dm_orders: DataFrame, dm_products: DataFrame
-               ) -> tuple[DataFrame, DataFrame]:
-    """Accepted sales items and item rejects (reason ``order`` then ``product``)."""
-    i = found_flag(items, dm_orders, "order_key", "order_key", "_o")
+def sales_rows(items: DataFrame, dm_orders: DataFrame, dm_products: DataFrame,
+               of_order: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Accepted sales items and item rejects (reason ``order`` then ``product``).
+
+    ``of_order`` names columns of the order that accepted items carry.
+    """
+    i = found_flag(items, dm_orders, "order_key", "order_key", "_o", take=of_order)
     i = found_flag(i, dm_products, "product_id", "product_id", "_p")
     reason = F.when(~F.col("_o"), "order").when(~F.col("_p"), "product")
     i = i.withColumn("_reason", reason)
@@ -219,15 +224,16 @@ def order_courier_lookup(stg_deliveries: DataFrame, dm_couriers: DataFrame) -> D
                           .alias("courier_id"))
 
 
-def delivery_rows(stg_deliveries: DataFrame, dm_orders: DataFrame, dm_couriers: DataFrame
-                  ) -> tuple[DataFrame, DataFrame]:
+def delivery_rows(stg_deliveries: DataFrame, dm_orders: DataFrame, dm_couriers: DataFrame,
+                  of_order: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Deliveries with a known order and courier and a rating from 1 to 5.
 
     One row per ``delivery_id``: the first accepted version by store time.
     Rejects carry the first failing reason among order, courier, range.
+    ``of_order`` names columns of the order that accepted deliveries carry.
     """
     d = delivery_fields(stg_deliveries)
-    d = found_flag(d, dm_orders, "order_key", "order_key", "_o")
+    d = found_flag(d, dm_orders, "order_key", "order_key", "_o", take=of_order)
     d = found_flag(d, dm_couriers, "courier_id", "courier_id", "_c")
     reason = (F.when(~F.col("_o"), "order").when(~F.col("_c"), "courier")
               .when(F.col("rate").isNull(), "range"))
@@ -235,7 +241,7 @@ def delivery_rows(stg_deliveries: DataFrame, dm_orders: DataFrame, dm_couriers:
     accepted = first_per_key(
         d.where(F.col("_reason").isNull()).select(
             "delivery_id", "update_ts", "object_id", "order_key", "courier_id",
-            "delivery_ts", "rate", "sum", "tip_sum"),
+            "delivery_ts", "rate", "sum", "tip_sum", *of_order),
         "delivery_id", ["update_ts", "object_id"])
     rejects = rejects_of(d.where(F.col("_reason").isNotNull()), "fct_deliveries",
                          F.col("_reason"), F.col("object_id"))

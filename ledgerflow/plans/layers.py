@@ -52,9 +52,8 @@ class Layers:
         return self._events[0]
 
     def _docs(self, kind: str):
-        source = {"restaurants": self.src.restaurant_docs, "users": self.src.user_docs,
-                  "orders": self.src.order_docs}[kind]
-        return stg.stage_documents(source, kind, f"stg_{kind}")
+        source = {"restaurants": "restaurant_docs", "users": "user_docs", "orders": "order_docs"}[kind]
+        return stg.stage_documents(getattr(self.src, source), kind, f"stg_{kind}")
 
     @cached_property
     def _restaurants(self):
@@ -187,10 +186,25 @@ class Layers:
         return marts.join_delivery_star(self.fct_deliveries, self.dm_orders_loaded,
                                         self.dm_couriers)
 
+    @cached_property
+    def order_sales(self) -> DataFrame:
+        """Sales facts with their order's status, restaurant and day, which the check that the
+        order exists brings along."""
+        items, _ = dim.sales_items(self.stg_events)
+        return marts.dated_sales(dim.sales_rows(items, self.dm_orders_loaded, self.dm_products,
+                                                marts.OF_SALES_ORDER)[0])
+
+    @cached_property
+    def order_deliveries(self) -> DataFrame:
+        """Delivery facts with their order's month, from the same single join."""
+        return marts.dated_deliveries(dim.delivery_rows(
+            self.stg_deliveries, self.dm_orders_loaded, self.dm_couriers,
+            marts.OF_DELIVERY_ORDER)[0])
+
     @cached_property
     def settlement_report(self) -> DataFrame:
-        return marts.settlement_report(self.sales_star)
+        return marts.settlement_report(self.order_sales, self.dm_restaurants)
 
     @cached_property
     def courier_ledger(self) -> DataFrame:
-        return marts.courier_ledger(self.delivery_star)
+        return marts.courier_ledger(self.order_deliveries, self.dm_couriers)

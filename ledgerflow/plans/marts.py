@@ -1,9 +1,9 @@
 """Marts: the daily restaurant settlement and the monthly courier ledger.
 
-Both are full recomputations over the dimensional layer: equi-joins from the
-facts to their order (and restaurant or courier), then grouped aggregation with
-map-side partial aggregation, so a restaurant or courier holding a large share
-of all rows is pre-summed in every task before the shuffle.  Money stays
+Both are full recomputations over the dimensional layer: facts are joined to their order
+only, then summed with map-side partial aggregation, so a restaurant or courier holding a large
+share of all rows is pre-summed in every task before the shuffle, and its name is looked up for
+the sums.  Money stays
 decimal end to end and is rounded once, half away from zero, when cast to its
 stored two-place type.
 """
@@ -30,64 +30,105 @@ SETTLEMENT_KEYS = ["restaurant_id", "settlement_date"]
 
 
 # --- joins -----------------------------------------------------------------------------
+OF_SALES_ORDER = ["order_status", "restaurant_id", "order_ts"]
+OF_DELIVERY_ORDER = ["order_ts"]
+
+
+def dated_sales(sales: DataFrame) -> DataFrame:
+    """Sales that carry their order's columns, with the day they are settled."""
+    return sales.select("event_id", "item_pos", "order_key", "order_status", "restaurant_id",
+                        F.to_date("order_ts").alias("settlement_date"), "total_sum",
+                        "bonus_payment", "bonus_grant")
+
+
+def dated_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Deliveries that carry their order's time, with the month they are settled."""
+    return deliveries.select("delivery_id", "courier_id", "order_key",
+                             F.year("order_ts").alias("settlement_year"),
+                             F.month("order_ts").alias("settlement_month"),
+                             "rate", "sum", "tip_sum")
+
+
+def order_sales(sales: DataFrame, dm_orders: DataFrame) -> DataFrame:
+    """Sales facts with their order's status, restaurant and day."""
+    return dated_sales(resolve(sales, dm_orders, "order_key", "order_key",
+                               {c: c for c in OF_SALES_ORDER}))
+
+
+def order_deliveries(deliveries: DataFrame, dm_orders: DataFrame) -> DataFrame:
+    """Delivery facts with their order's month."""
+    return dated_deliveries(resolve(deliveries, dm_orders, "order_key", "order_key",
+                                    {c: c for c in OF_DELIVERY_ORDER}))
+
+
 def join_sales_star(sales: DataFrame, dm_orders: DataFrame, dm_restaurants: DataFrame
                     ) -> DataFrame:
     """Sales facts with their order's status and day and the restaurant's name."""
-    s = resolve(sales, dm_orders, "order_key", "order_key",
-                {"order_status": "order_status", "restaurant_id": "restaurant_id",
-                 "order_ts": "order_ts"})
-    s = resolve(s, dm_restaurants, "restaurant_id", "restaurant_id",
+    s = resolve(order_sales(sales, dm_orders), dm_restaurants, "restaurant_id", "restaurant_id",
                 {"restaurant_name": "restaurant_name"})
     return s.select("event_id", "item_pos", "order_key", "order_status", "restaurant_id",
-                    "restaurant_name", F.to_date("order_ts").alias("settlement_date"),
-                    "total_sum", "bonus_payment", "bonus_grant")
+                    "restaurant_name", "settlement_date", "total_sum", "bonus_payment",
+                    "bonus_grant")
 
 
 def join_delivery_star(deliveries: DataFrame, dm_orders: DataFrame, dm_couriers: DataFrame
                        ) -> DataFrame:
     """Delivery facts with their own courier's name and their order's month."""
-    d = resolve(deliveries, dm_orders, "order_key", "order_key", {"order_ts": "order_ts"})
-    d = resolve(d, dm_couriers, "courier_id", "courier_id", {"courier_name": "courier_name"})
-    return d.select("delivery_id", "courier_id", "courier_name", "order_key",
-                    F.year("order_ts").alias("settlement_year"),
-                    F.month("order_ts").alias("settlement_month"),
-                    "rate", "sum", "tip_sum")
+    d = resolve(order_deliveries(deliveries, dm_orders), dm_couriers, "courier_id", "courier_id",
+                {"courier_name": "courier_name"})
+    return d.select("delivery_id", "courier_id", "courier_name", "order_key", "settlement_year",
+                    "settlement_month", "rate", "sum", "tip_sum")
 
 
 # --- aggregations ----------------------------------------------------------------------
-def agg_restaurant_day(star: DataFrame) -> DataFrame:
+def _summed(rows: DataFrame, keys: list[str], name: str, names: DataFrame | None,
+            sums: dict) -> DataFrame:
+    """Sums per ``keys`` with the ``name`` that ``names`` (or else the rows) gives to the first key.
+
+    A name looked up after summing meets one row per group: all rows of a restaurant or courier
+    that has a large share of them never need to come together.
+    """
+    columns = [value.alias(c) for c, value in sums.items()]
+    if names is None:
+        return rows.groupBy(*keys, name).agg(*columns)
+    return resolve(rows.groupBy(*keys).agg(*columns), names, keys[0], keys[0], {name: name})
+
+
+def agg_restaurant_day(sales: DataFrame, dm_restaurants: DataFrame | None = None) -> DataFrame:
     """Per restaurant and day over closed orders: distinct orders and exact sums.
 
     Amounts are summed per order first and then per day, which gives the exact
     distinct count without expanding every row for a distinct aggregate.
+    Names come from ``dm_restaurants``, or from the sales if they carry them.
     """
-    closed = star.where(is_closed(F.col("order_status")))
-    per_order = (closed.groupBy("restaurant_id", "settlement_date", "restaurant_name",
-                                "order_key")
+    closed = sales.where(is_closed(F.col("order_status")))
+    named = ["restaurant_name"] if dm_restaurants is None else []
+    per_order = (closed.groupBy(*SETTLEMENT_KEYS, *named, "order_key")
                  .agg(F.sum("total_sum").alias("t"), F.sum("bonus_payment").alias("bp"),
                       F.sum("bonus_grant").alias("bg")))
-    per_day = (per_order.groupBy("restaurant_id", "settlement_date", "restaurant_name")
-               .agg(F.count(F.lit(1)).alias("orders_count"),
-                    F.sum("t").cast("decimal(24,2)").alias("total_sum"),
-                    F.sum("bp").cast("decimal(24,2)").alias("bonus_payment_sum"),
-                    F.sum("bg").cast("decimal(24,2)").alias("bonus_grant_sum")))
+    per_day = _summed(per_order, SETTLEMENT_KEYS, "restaurant_name", dm_restaurants, {
+        "orders_count": F.count(F.lit(1)),
+        "total_sum": F.sum("t").cast("decimal(24,2)"),
+        "bonus_payment_sum": F.sum("bp").cast("decimal(24,2)"),
+        "bonus_grant_sum": F.sum("bg").cast("decimal(24,2)")})
     return per_day.select("restaurant_id", "settlement_date", "restaurant_name",
                           "orders_count", "total_sum", "bonus_payment_sum", "bonus_grant_sum")
 
 
-def agg_courier_month(star: DataFrame) -> DataFrame:
+def agg_courier_month(deliveries: DataFrame, dm_couriers: DataFrame | None = None) -> DataFrame:
     """Per courier and order month: deliveries, order sum, rating sum and tips, exact."""
-    return (star.groupBy("courier_id", "settlement_year", "settlement_month", "courier_name")
-            .agg(F.count(F.lit(1)).alias("orders_count"),
-                 F.sum("sum").cast("decimal(24,2)").alias("orders_total_sum"),
-                 F.sum("rate").cast("bigint").alias("rate_sum"),
-                 F.sum("tip_sum").cast("decimal(24,2)").alias("tips_sum")))
+    return _summed(deliveries, LEDGER_KEYS, "courier_name", dm_couriers, {
+        "orders_count": F.count(F.lit(1)),
+        "orders_total_sum": F.sum("sum").cast("decimal(24,2)"),
+        "rate_sum": F.sum("rate").cast("bigint"),
+        "tips_sum": F.sum("tip_sum").cast("decimal(24,2)")}).select(
+        *LEDGER_KEYS, "courier_name", "orders_count", "orders_total_sum", "rate_sum", "tips_sum")
 
 
 # --- marts -------------------------------------------------------------------------------
-def settlement_report(star: DataFrame) -> DataFrame:
+def settlement_report(sales: DataFrame, dm_restaurants: DataFrame | None = None) -> DataFrame:
     """Daily amount owed to each restaurant for its closed orders."""
-    a = agg_restaurant_day(star)
+    a = agg_restaurant_day(sales, dm_restaurants)
     return a.select(
         "restaurant_id", "restaurant_name", "settlement_date",
         F.col("orders_count").cast("bigint").alias("orders_count"),
@@ -129,16 +170,18 @@ def _ledger(agg: DataFrame, order_sum) -> DataFrame:
         round_money(order_sum + courier_tip_share(tips)).alias("courier_reward_sum"))
 
 
-def courier_ledger(star: DataFrame, tiers=TIERS_SQL) -> DataFrame:
+def courier_ledger(deliveries: DataFrame, dm_couriers: DataFrame | None = None,
+                   tiers=TIERS_SQL) -> DataFrame:
     """Monthly amount owed to each courier: the floor applies to the month's total."""
-    agg = agg_courier_month(star)
+    agg = agg_courier_month(deliveries, dm_couriers)
     idx = tier_index(F.col("rate_sum"), F.col("orders_count"), tiers)
     pct, floor = tier_value(idx, tiers, "pct"), tier_value(idx, tiers, "floor")
     order_sum = F.greatest(F.col("orders_total_sum") * pct, F.col("orders_count") * floor)
     return _ledger(agg, order_sum)
 
 
-def courier_ledger_documented(star: DataFrame, tiers=TIERS_DOCUMENTED) -> DataFrame:
+def courier_ledger_documented(deliveries: DataFrame, dm_couriers: DataFrame | None = None,
+                              tiers=TIERS_DOCUMENTED) -> DataFrame:
     """Monthly amount owed to each courier with a floor per order.
 
     The tier depends on the month's mean rating, which is only known after the
@@ -146,14 +189,11 @@ def courier_ledger_documented(star: DataFrame, tiers=TIERS_DOCUMENTED) -> DataFr
     delivery's pay is summed under every tier at once and the month then picks
     its tier's sum.  One aggregation, no second pass.
     """
-    keys = ["courier_id", "settlement_year", "settlement_month", "courier_name"]
-    per_tier = [F.sum(F.greatest(F.col("sum") * dec(t.pct), dec(t.floor))).alias(f"_pay{i}")
-                for i, t in enumerate(tiers)]
-    agg = (star.groupBy(*keys)
-           .agg(F.count(F.lit(1)).alias("orders_count"),
-                F.sum("sum").alias("orders_total_sum"),
-                F.sum("rate").cast("bigint").alias("rate_sum"),
-                F.sum("tip_sum").alias("tips_sum"), *per_tier))
+    per_tier = {f"_pay{i}": F.sum(F.greatest(F.col("sum") * dec(t.pct), dec(t.floor)))
+                for i, t in enumerate(tiers)}
+    agg = _summed(deliveries, LEDGER_KEYS, "courier_name", dm_couriers, {
+        "orders_count": F.count(F.lit(1)), "orders_total_sum": F.sum("sum"),
+        "rate_sum": F.sum("rate").cast("bigint"), "tips_sum": F.sum("tip_sum"), **per_tier})
     idx = tier_index(F.col("rate_sum"), F.col("orders_count"), tiers)
     order_sum = None
     for i in range(len(tiers)):

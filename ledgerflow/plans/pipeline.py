@@ -674,19 +674,15 @@ class WarehouseLoads:
         return changed
 
     # -- marts ------------------------------------------------------------------------------
-    def sales_star(self) -> DataFrame:
-        return marts.join_sales_star(self.read("fct_product_sales"), self.read("dm_orders"),
-                                     self.read("dm_restaurants"))
-
-    def delivery_star(self) -> DataFrame:
-        return marts.join_delivery_star(self.read("fct_deliveries"), self.read("dm_orders"),
-                                        self.read("dm_couriers"))
-
     def load_settlement_report(self) -> DataFrame:
-        return self.wh.replace("dm_settlement_report", marts.settlement_report(self.sales_star()))
+        sales = marts.order_sales(self.read("fct_product_sales"), self.read("dm_orders"))
+        return self.wh.replace("dm_settlement_report",
+                               marts.settlement_report(sales, self.read("dm_restaurants")))
 
     def load_courier_ledger(self) -> DataFrame:
-        return self.wh.replace("dm_courier_ledger", marts.courier_ledger(self.delivery_star()))
+        deliveries = marts.order_deliveries(self.read("fct_deliveries"), self.read("dm_orders"))
+        return self.wh.replace("dm_courier_ledger",
+                               marts.courier_ledger(deliveries, self.read("dm_couriers")))
 
     # -- whole runs -----------------------------------------------------------------------------
     def full_load(self, parallel: bool = True) -> None:

@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,12 +79,16 @@ def refresh(wh: Warehouse, table: str, new: DataFrame, rules, mode: str = "fail"
     return stored
 
 
-def refresh_touched(wh: Warehouse, table: str, recomputed: DataFrame, touched: DataFrame,
-                    keys: list[str]) -> DataFrame:
-    """Replace only the stored rows of ``touched`` keys by their recomputed values."""
+def refresh_touched(wh: Warehouse, table: str, facts: DataFrame, added: DataFrame,
+                    keys: list[str], mart: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace the stored rows of the groups that ``added`` facts touch.
+
+    ``mart`` sums those groups anew, from all ``facts`` of theirs and no others.
+    """
     stored = wh.read(table)
+    touched = added.select(*keys).distinct()
     kept = stored.join(touched, keys, "left_anti")
-    fresh = recomputed.join(touched, keys, "left_semi")
+    fresh = mart(facts.join(touched, keys, "left_semi"))
     return wh.replace(table, kept.unionByName(fresh.select(*stored.columns)))
 
 
@@ -145,41 +151,43 @@ def settlement_refresh_touched(spark: SparkSession, source_dir: str) -> DataFram
     facts = layers.fct_product_sales
     orders, restaurants = layers.dm_orders_loaded, layers.dm_restaurants
     wh = _wh(spark, "settlement_touched")
-    first = marts.settlement_report(marts.join_sales_star(
-        facts.where(_before("event_ts")), orders, restaurants))
-    wh.replace("dm_settlement_report", first)
-    added = marts.join_sales_star(facts.where(~_before("event_ts")), orders, restaurants)
-    touched = added.select(*marts.SETTLEMENT_KEYS).distinct()
-    full = marts.settlement_report(marts.join_sales_star(facts, orders, restaurants))
-    return refresh_touched(wh, "dm_settlement_report", full, touched,
-                           marts.SETTLEMENT_KEYS).select(*marts.SETTLEMENT_COLUMNS)
+
+    def report(sales: DataFrame) -> DataFrame:
+        return marts.settlement_report(sales, restaurants)
+
+    early = marts.order_sales(facts.where(_before("event_ts")), orders)
+    wh.replace("dm_settlement_report", report(early))
+    added = marts.order_sales(facts.where(~_before("event_ts")), orders)
+    return refresh_touched(wh, "dm_settlement_report", marts.order_sales(facts, orders), added,
+                           marts.SETTLEMENT_KEYS, report).select(*marts.SETTLEMENT_COLUMNS)
 
 
 def _ledger_states(spark, source_dir, name):
+    """A ledger of early deliveries, then all deliveries, the later ones, and how to sum them."""
     layers = Layers(spark, source_dir)
-    facts = layers.fct_deliveries
-    orders, couriers = layers.dm_orders_loaded, layers.dm_couriers
+    facts, orders, couriers = layers.fct_deliveries, layers.dm_orders_loaded, layers.dm_couriers
+
+    def ledger(deliveries: DataFrame) -> DataFrame:
+        return marts.courier_ledger(deliveries, couriers)
+
     wh = _wh(spark, name)
-    first = marts.courier_ledger(marts.join_delivery_star(
-        facts.where(_before("delivery_ts")), orders, couriers))
-    wh.replace("dm_courier_ledger", first)
-    added = marts.join_delivery_star(facts.where(~_before("delivery_ts")), orders, couriers)
-    full = marts.courier_ledger(marts.join_delivery_star(facts, orders, couriers))
-    return wh, added, full
+    early = marts.order_deliveries(facts.where(_before("delivery_ts")), orders)
+    wh.replace("dm_courier_ledger", ledger(early))
+    added = marts.order_deliveries(facts.where(~_before("delivery_ts")), orders)
+    return wh, marts.order_deliveries(facts, orders), added, ledger
 
 
 def ledger_refresh_touched(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ledger from early deliveries, then only courier-months touched by later ones recomputed."""
-    wh, added, full = _ledger_states(spark, source_dir, "ledger_touched")
-    touched = added.select(*marts.LEDGER_KEYS).distinct()
-    return refresh_touched(wh, "dm_courier_ledger", full, touched,
-                           marts.LEDGER_KEYS).select(*marts.LEDGER_COLUMNS)
+    wh, facts, added, ledger = _ledger_states(spark, source_dir, "ledger_touched")
+    return refresh_touched(wh, "dm_courier_ledger", facts, added, marts.LEDGER_KEYS,
+                           ledger).select(*marts.LEDGER_COLUMNS)
 
 
 def ledger_refresh_legacy(spark: SparkSession, source_dir: str) -> DataFrame:
     """The historical ledger merge: stored months keep courier name and processing fee."""
-    wh, _, full = _ledger_states(spark, source_dir, "ledger_legacy")
-    return legacy_merge(wh, "dm_courier_ledger", full, marts.LEDGER_KEYS,
+    wh, facts, _, ledger = _ledger_states(spark, source_dir, "ledger_legacy")
+    return legacy_merge(wh, "dm_courier_ledger", ledger(facts), marts.LEDGER_KEYS,
                         ["courier_name", "order_processing_fee"]).select(*marts.LEDGER_COLUMNS)
 
 

@@ -41,7 +41,8 @@ def courier_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def courier_ledger_documented(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly courier pay with a floor per delivery and the top tier from 4.9."""
-    return marts.courier_ledger_documented(Layers(spark, source_dir).delivery_star)
+    layers = Layers(spark, source_dir)
+    return marts.courier_ledger_documented(layers.order_deliveries, layers.dm_couriers)
 
 
 def join_sales_star(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,16 +54,18 @@ def join_delivery_star(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def agg_restaurant_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.agg_restaurant_day(Layers(spark, source_dir).sales_star)
+    layers = Layers(spark, source_dir)
+    return marts.agg_restaurant_day(layers.order_sales, layers.dm_restaurants)
 
 
 def agg_courier_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.agg_courier_month(Layers(spark, source_dir).delivery_star)
+    layers = Layers(spark, source_dir)
+    return marts.agg_courier_month(layers.order_deliveries, layers.dm_couriers)
 
 
 def tiered_payout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pay percentage and floor of each courier-month under both tier lists."""
-    return marts.tiered_payout(marts.agg_courier_month(Layers(spark, source_dir).delivery_star))
+    return marts.tiered_payout(agg_courier_month(spark, source_dir))
 
 
 def fee_split(spark: SparkSession, source_dir: str) -> DataFrame:
