@@ -178,18 +178,23 @@ def held_out() -> Column:
 
 def learn(docs: DataFrame, labels: DataFrame, most_toxic: int = 600,
           most_clean: int = 900) -> dict | None:
-    """Fit on at most so many labelled texts, picked by a hash of the text.
+    """Fit on at most so many different labelled texts, picked by a hash of the text.
 
     Labels of held-out documents and null labels teach nothing.
     """
-    known = (whole_texts(docs).where(~held_out())
-             .join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
-             .select("text", F.col("toxic").cast("int").alias("toxic")))
+    known = (whole_texts(docs).where(~held_out()).withColumn("hash", F.xxhash64("text"))
+             .join(labels.where("toxic is not null")
+                   .select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id"))
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    sample = [row for label, most in ((1, most_toxic), (0, most_clean))
-              for row in known.where(F.col("toxic") == label)
-              .orderBy(F.xxhash64("text"), "text").limit(most).collect()]
-    return fit(sorted({(r["text"], r["toxic"]) for r in sample}), counts)
+    rows = []
+    for label, most in ((1, most_toxic), (0, most_clean)):
+        own = known.where(F.col("toxic") == label)
+        # Copies share a hash, so hashes alone tell how far so many different texts reach.
+        hashes = own.select("hash").distinct().orderBy("hash").limit(most).collect()
+        if hashes:
+            near = own.where(F.col("hash") <= hashes[-1]["hash"]).select("hash", "text").distinct()
+            rows += [(r["text"], label) for r in near.orderBy("hash", "text").limit(most).collect()]
+    return fit(sorted(rows), counts)
 
 
 def score_texts(texts: list[str], model: dict | None) -> tuple[np.ndarray, list[int], list[str]]:

@@ -158,6 +158,17 @@ def test_toxic_texts_are_told_apart(spark):
     assert none.count() == 0
 
 
+def test_copies_take_no_room_among_the_texts_learnt_from(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda rows, known: (rows, known))
+    rows = [(40 * copy + i, prose(i, 20), i % 2) for copy in range(30) for i in range(40)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([r[::2] for r in rows], "doc_id long, toxic int")
+    learnt, known = toxicity.learn(docs, labels, most_toxic=15, most_clean=50)
+    assert len(learnt) == len(set(learnt)) == 15 + 20
+    assert set(learnt) <= {r[1:] for r in rows} and sum(toxic for _, toxic in learnt) == 15
+    assert known[0] + known[1] == docs.where(~toxicity.held_out()).count()
+
+
 def test_empty_tables(spark, tokenizers_dir):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert syncmers.fingerprints(none).count() == 0
