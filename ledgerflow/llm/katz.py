@@ -1,8 +1,7 @@
 """A Katz back-off model over words, and the probability it gives to every text.
 
-A word's probability after another rests on the pair's Good-Turing discounted count; pairs seen
-less than twice back off to the word alone, weighted so that all continuations of a word add up to
-exactly one.  A text's log probability is a sum of table entries, one for each token and one more
+A word's probability after another rests on the pair's Good-Turing discounted count; pairs never
+seen back off to the word alone, weighted so that all continuations of a word add up to exactly one.  A text's log probability is a sum of table entries, one for each token and one more
 for each token whose pair is in the model, so texts meet the tables by hash partition and neither
 is ever sent whole to a task.
 """
@@ -106,13 +105,14 @@ def fit(train: DataFrame, folder: str) -> dict:
     total, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     words = words.withColumn("p", discounts(words) * F.col("c") / max(total, 1))
     unseen = 1 - (words.agg(F.sum("p")).first()[0] or 0.0)
-    pairs = stored(token_counts(train, True).where("c > 1"), "pair-counts")
+    pairs = stored(token_counts(train, True), "pair-counts")
     pairs = (pairs.withColumn("discount", discounts(pairs))
              .join(words.select("word", "p"), "word")
              .join(words.select(F.col("word").alias("before"), F.col("c").alias("n")), "before")
              .withColumn("q", F.col("discount") * F.col("c") / (F.col("n") + 1)))
+    # Where every word has followed, only unknown words are left to back off to.
     weights = pairs.groupBy("before").agg(
-        ((1 - F.sum("q")) / (1 - F.sum("p"))).alias("alpha"))
+        ((1 - F.sum("q")) / F.greatest(1 - F.sum("p"), F.lit(1e-12))).alias("alpha"))
     alpha = F.coalesce("alpha", F.lit(1.0))
     stored(words.join(weights.withColumnRenamed("before", "word"), "word", "left")
            .select(F.col("word").alias("key"), "c", F.log10(F.col("p") * alpha).alias("gain")),

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import os
 import random
 import re
@@ -137,6 +138,17 @@ def test_continuations_of_a_word_add_up_to_one(spark, root):
         assert total == pytest.approx(1)
 
 
+def test_pairs_seen_once_are_in_the_model(spark, root):
+    # Each word of the last text follows its neighbour once; "a", "b" and ends all follow "a".
+    texts = ["a b b a a"] * 10 + ["north east south west"]
+    model = katz.fit(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), root)
+    seen = {p for t in texts for p in zip(["", *t.split()], [*t.split(), ""], strict=True)}
+    pairs = spark.read.parquet(f"{root}/pairs").collect()
+    words = spark.read.parquet(f"{root}/words").collect()
+    assert len(pairs) == len(seen) and model["words"] == len(words) == 7
+    assert all(math.isfinite(r["gain"]) for r in pairs + words)
+
+
 def test_toxic_texts_are_told_apart(spark):
     # Insults made up for the test.
     rng = random.Random(5)
