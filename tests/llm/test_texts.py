@@ -81,6 +81,17 @@ def test_fingerprints(docs):
     assert got[10]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
 
 
+def test_a_paragraph_put_in_or_moved_keeps_the_anchors_around_it():
+    words = [str(random.Random(seed).getrandbits(40)) for seed in range(1700)]
+    text, more = " ".join(words[:1600]), " ".join(words[1600:])
+    middle = len(text) // 2
+    longer = f"{text[:middle]} {more} {text[middle:]}"
+    assert min(syncmers.likeness(*map(syncmers.sketch, pair))
+               for pair in ((text, longer), (longer, text))) > 0.85
+    swapped = text[middle:] + text[:middle]
+    assert 0.3 < syncmers.likeness(syncmers.sketch(text), syncmers.sketch(swapped)) < 0.8
+
+
 def test_near_duplicates_equal_brute_force(spark):
     texts = [None, "", "one two", "one two"]
     for seed in range(12):
