@@ -92,6 +92,16 @@ def test_a_paragraph_put_in_or_moved_keeps_the_anchors_around_it():
     assert 0.3 < syncmers.likeness(syncmers.sketch(text), syncmers.sketch(swapped)) < 0.8
 
 
+def test_long_texts_keep_anchors_of_a_shared_passage():
+    rng = random.Random(3)
+    one, other, passage = (" ".join(str(rng.getrandbits(40)) for _ in range(n))
+                           for n in (40_000, 40_000, 400))
+    a, b = (syncmers.sketch(f"{text} {passage} {text[::-1]}") for text in (one, other))
+    assert len(set(a[0].tolist()) & set(b[0].tolist())) >= 8
+    changed = one.replace(" 7", " 8 7", 100)
+    assert 0.9 < syncmers.likeness(syncmers.sketch(one), syncmers.sketch(changed)) < 1
+
+
 def test_near_duplicates_equal_brute_force(spark):
     texts = [None, "", "one two", "one two"]
     for seed in range(12):
