@@ -32,8 +32,7 @@ def _placed(rows: DataFrame, digest) -> DataFrame:
     """Each row's text, digest and place; the smallest place has the smallest id, null ids last."""
     return (rows.select("doc_id", "_metadata.file_path", "_metadata.row_index",
                         normalised(F.col("text")).alias("text"))
-            .select("doc_id", "text", digest(F.col("text")).alias("digest"),
-                    F.sha2("text", 256).alias("text_sha256"),
+            .select("text", F.coalesce(digest(F.col("text")), F.lit("")).alias("digest"),
                     F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "file_path", "row_index")
                     .alias("place")))
 
@@ -48,6 +47,8 @@ def remember(spark: SparkSession, path: str, memory: str, digest=sha256,
     table = spark.read.parquet(path)
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Many small stores should not each claim room for their logs in advance.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", 8 + table.count() // rows_per_partition)
     # A stream starts at a folder or a pattern; this pattern matches the path alone.
     stream = (session.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
@@ -70,7 +71,9 @@ def exact_copies(spark: SparkSession, path: str, root: str, digest=sha256) -> Da
     folder for the stream's memory and the decisions.  Called again with the same ``path`` and
     ``root/memory`` after files were added, only those are read by the stream.
     """
-    groups = remember(spark, path, f"{root}/memory", digest)
+    run = f"{root}/run-{uuid.uuid4().hex}"
+    remember(spark, path, f"{root}/memory", digest).write.parquet(f"{run}/groups")
+    groups = spark.read.parquet(f"{run}/groups")
     total = groups.agg(F.sum("n")).first()[0] or 0
     most = max(100, total // MOST_LARGE_GROUPS)
     parts = F.ceil(F.col("n") / most).cast("int")
@@ -80,20 +83,21 @@ def exact_copies(spark: SparkSession, path: str, root: str, digest=sha256) -> Da
             .join(F.broadcast(large), "digest", "left")
             .withColumn("part", F.pmod(F.xxhash64("place"), F.coalesce("parts", F.lit(1))).cast("int"))
             .join(split, ["digest", "part"]))
+    # Both sides of the comparison take the same columns from ``rows``, and no place is smaller than
+    # the one that stays, so Spark deals the texts once for both.
     copy = (F.col("n") > 1) & (F.col("place") != F.col("keep"))
-    contents = (rows.where((F.col("n") > 1) & (F.col("place") == F.col("keep")))
+    contents = (rows.where((F.col("n") > 1) & (F.col("place") <= F.col("keep")))
                 .select("digest", F.col("text").alias("content"),
                         F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")))
     other = F.when(copy & (F.col("text") != F.col("content")), F.col("text"))
     decisions = (rows.join(contents, ["digest", "part"], "left")
-                 .select("doc_id", "place", "digest", "keep", "n", other.alias("other"),
-                         "text_sha256"))
-    folder = f"{root}/decisions-{uuid.uuid4().hex}"
-    decisions.write.parquet(folder)
-    decisions = spark.read.schema(decisions.schema).parquet(folder)
+                 .select("place", "digest", "keep", "n", other.alias("other"),
+                         F.sha2("text", 256).alias("text_sha256")))
+    decisions.write.parquet(f"{run}/decisions")
+    decisions = spark.read.schema(decisions.schema).parquet(f"{run}/decisions")
     if not decisions.where("other is not null").isEmpty():
         decisions = _regrouped(decisions)
-    return decisions.select("doc_id", F.col("keep.doc_id").alias("keep_id"),
+    return decisions.select("place.doc_id", F.col("keep.doc_id").alias("keep_id"),
                             F.col("n").alias("group_size"), (F.col("place") == F.col("keep"))
                             .alias("kept"), "text_sha256")
 
