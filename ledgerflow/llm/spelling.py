@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.text import read_texts
+from ledgerflow.llm.text import read_texts, whole_texts
 
 _RUN = re.compile("[a-zÀ-ÿ]+")
 _GAP = re.compile("[^a-zÀ-ÿ]")
@@ -215,7 +215,7 @@ def vocabulary(docs: DataFrame, least: int = 3, slip_every: int = 97) -> DataFra
             yield pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.string()),
                                               pa.array(total.values(), pa.int64())], ["word", "n"])
 
-    return (docs.select("doc_id", "text").mapInArrow(count, "word string, n long")
+    return (whole_texts(docs).mapInArrow(count, "word string, n long")
             .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
 
 
