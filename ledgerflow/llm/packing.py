@@ -13,6 +13,7 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import pairwise
 from math import ceil
 from pathlib import Path
 from struct import pack
@@ -21,12 +22,13 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerflow.llm.text import UnitMemory, bare_units, encoded, read_texts, whole_texts
+from ledgerflow.llm.text import SPACE, UnitMemory, byte_batches, read_texts, whole_texts
 from ledgerflow.session import new_run_root
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -46,6 +48,37 @@ def _ids(tokenizer_json: str) -> UnitMemory:
     return UnitMemory(encode)
 
 
+# A mark after a letter always starts a new token; white space is what the tokenizer drops.
+_MARK = r'([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?*&%$#@=+/()"-])'
+_BLANKS = f"[{SPACE.encode().decode('unicode_escape')}]+"
+
+
+def text_ids(pieces: pa.Array, memory: UnitMemory) -> list[bytes]:
+    """The ids of each piece of text, as 32-bit integers.
+
+    Arrow cuts the pieces into units and finds the different ones, so only these are looked up.
+    """
+    # Special tokens, known by their first two marks, stay as they are written.
+    cut = pc.replace_substring_regex(pc.ascii_lower(pieces), _MARK, r"\1 \2")
+    cut = pc.if_else(pc.match_substring(pieces, "<|"), pieces, cut)
+    # Arrow also takes four control characters for white space, unlike the tokenizer.
+    controls = pc.any(pc.match_substring_regex(pieces, "[\x1c-\x1f]")).as_py()
+    parts = pc.split_pattern_regex(cut, _BLANKS) if controls else pc.utf8_split_whitespace(cut)
+    units = parts.flatten().dictionary_encode()
+    names = units.dictionary.to_pylist()
+    memory.learn(names)
+    values = [memory[name] for name in names]
+    memory.forget_long(names)
+    size = np.fromiter(map(len, values), np.int64, len(values)) // 4
+    start = np.cumsum(size) - size
+    of = units.indices.to_numpy()
+    ends = np.cumsum(size[of])
+    at = np.repeat(start[of] - ends + size[of], size[of]) + np.arange(ends[-1] if len(ends) else 0)
+    ids = np.frombuffer(b"".join(values), np.uint32)[at]
+    cuts = np.concatenate([[0], ends])[parts.offsets.to_numpy()]
+    return [ids[a:b].tobytes() for a, b in pairwise(cuts.tolist())]
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0) -> DataFrame:
     """Every document's ids and one ``end_id``, cut into pieces of at most ``capacity`` tokens."""
     shipped = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
@@ -55,19 +88,17 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         memory = _ids(shipped.value)
         for batch in batches:
-            texts = batch.column("text").to_pylist()
             rows: list[tuple] = []
-            for first in range(0, len(texts), 500):
-                part = texts[first:first + 500]
-                ids: list[list[bytes]] = [[] for _ in part]
-                for i, values in encoded(part, bare_units, memory):
-                    ids[i].extend(values)
-                for doc_id, x in zip(batch.column("doc_id").slice(first, 500).to_pylist(), ids,
-                                     strict=True):
-                    whole = b"".join([*x, end])
-                    for k, at in enumerate(range(0, len(whole), 4 * capacity)):
-                        piece = whole[at:at + 4 * capacity]
-                        rows.append((doc_id, k, at // 4, len(piece) // 4, crc32(piece)))
+            ids: list[list[bytes]] = [[] for _ in range(batch.num_rows)]
+            for held in byte_batches(batch.column("text").to_pylist(), 8_000_000):
+                found = text_ids(pa.array([piece for _, piece in held], pa.string()), memory)
+                for (i, _), part in zip(held, found, strict=True):
+                    ids[i].append(part)
+            for doc_id, parts in zip(batch.column("doc_id").to_pylist(), ids, strict=True):
+                whole = b"".join([*parts, end])
+                for k, at in enumerate(range(0, len(whole), 4 * capacity)):
+                    piece = whole[at:at + 4 * capacity]
+                    rows.append((doc_id, k, at // 4, len(piece) // 4, crc32(piece)))
             columns = list(zip(*rows, strict=True)) or [()] * 5
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(

@@ -62,7 +62,12 @@ def safe_pieces(text: str, max_chars: int) -> Iterator[str]:
 
 
 class UnitMemory(dict):
-    """Unit -> encoded value; misses are encoded together, at most ``max_units`` are kept."""
+    """Unit -> encoded value; misses are encoded together, at most ``max_units`` are kept.
+
+    A worker serves one operator after another, so only the memory used last keeps its units.
+    """
+
+    used: UnitMemory | None = None
 
     def __init__(self, encode: Callable[[list[str]], Iterable], max_units: int = 1_000_000,
                  max_chars: int = 64):
@@ -71,6 +76,10 @@ class UnitMemory(dict):
 
     def learn(self, units: Iterable[str]) -> None:
         """Make every unit of the batch available."""
+        if UnitMemory.used is not self:
+            if UnitMemory.used is not None:
+                UnitMemory.used.clear()
+            UnitMemory.used = self
         wanted = set(units)
         new = [u for u in wanted if u not in self]
         if len(self) + len(new) > self.max_units:

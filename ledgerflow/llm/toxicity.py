@@ -260,8 +260,10 @@ def clean_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRES
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            scores, _, _ = score_texts(texts, shipped.value)
-            yield batch.filter(pa.array(scores < threshold))
+            for first in range(0, batch.num_rows, 1000):
+                part = batch.slice(first, 1000)
+                texts = [text or "" for text in part.column("text").to_pylist()]
+                scores, _, _ = score_texts(texts, shipped.value)
+                yield part.filter(pa.array(scores < threshold))
 
     return docs.mapInArrow(keep, docs.schema)
