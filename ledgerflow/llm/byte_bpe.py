@@ -143,7 +143,7 @@ class ByteBPE:
 @lru_cache(maxsize=2)
 def _codec(vocabulary: str) -> tuple[ByteBPE, UnitMemory]:
     codec = ByteBPE.from_text(vocabulary)
-    return codec, UnitMemory(codec.encode_units)
+    return codec, UnitMemory(codec.encode_units, max_units=1_000_000)
 
 
 def encode_documents(docs: DataFrame, ranks_file: str, keep_ids: bool = False) -> DataFrame:

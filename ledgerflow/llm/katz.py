@@ -44,6 +44,7 @@ def token_hashes(texts: list[str], memory: UnitMemory) -> tuple[np.ndarray, np.n
     memory.learn(w for words in found for w in words)
     line = np.array([h for words in found for h in (*map(memory.__getitem__, words), END)],
                     np.uint64)
+    memory.forget(())
     return line, np.array([len(words) + 1 for words in found], np.int64)
 
 

@@ -68,7 +68,7 @@ def text_ids(pieces: pa.Array, memory: UnitMemory) -> list[bytes]:
     names = units.dictionary.to_pylist()
     memory.learn(names)
     values = [memory[name] for name in names]
-    memory.forget_long(names)
+    memory.forget(names)
     size = np.fromiter(map(len, values), np.int64, len(values)) // 4
     start = np.cumsum(size) - size
     of = units.indices.to_numpy()

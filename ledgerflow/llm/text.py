@@ -62,14 +62,16 @@ def safe_pieces(text: str, max_chars: int) -> Iterator[str]:
 
 
 class UnitMemory(dict):
-    """Unit -> encoded value; misses are encoded together, at most ``max_units`` are kept.
+    """Unit -> encoded value; misses are encoded together, about ``max_units`` are kept.
 
-    A worker serves one operator after another, so only the memory used last keeps its units.
+    Units met early are kept, as they tend to be the common ones.  A batch that finds few of its
+    units here, as when the language changes, starts the memory anew.  A worker serves one operator
+    after another, so only the memory used last keeps its units.
     """
 
     used: UnitMemory | None = None
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], max_units: int = 1_000_000,
+    def __init__(self, encode: Callable[[list[str]], Iterable], max_units: int = 250_000,
                  max_chars: int = 64):
         super().__init__()
         self.encode, self.max_units, self.max_chars = encode, max_units, max_chars
@@ -82,16 +84,18 @@ class UnitMemory(dict):
             UnitMemory.used = self
         wanted = set(units)
         new = [u for u in wanted if u not in self]
-        if len(self) + len(new) > self.max_units:
+        if len(self) >= self.max_units and len(new) > 0.8 * len(wanted):
             self.clear()
             new = list(wanted)
         self.update(zip(new, self.encode(new), strict=True))
 
-    def forget_long(self, units: Iterable[str]) -> None:
-        """Long units hardly ever return: drop them after their batch."""
+    def forget(self, units: Iterable[str]) -> None:
+        """After their batch, drop long units, which hardly ever return, and all above the bound."""
         for unit in units:
             if len(unit) > self.max_chars:
                 self.pop(unit, None)
+        while len(self) > self.max_units:
+            self.popitem()                # the unit learnt last
 
 
 def byte_batches(texts: Iterable[str], max_chars: int) -> Iterator[list[tuple[int, str]]]:
@@ -116,4 +120,4 @@ def encoded(texts: list[str], split: Callable[[str], list[str]], memory: UnitMem
         memory.learn(unit for _, units in pieces for unit in units)
         for i, units in pieces:
             yield i, map(memory.__getitem__, units)
-        memory.forget_long({u for _, units in pieces for u in units if len(u) > memory.max_chars})
+        memory.forget({u for _, units in pieces for u in units if len(u) > memory.max_chars})

@@ -8,7 +8,8 @@ the function.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -22,10 +23,18 @@ COUNTS = "doc_id long, n_bytes long, n_tokens long, over_limit boolean"
 
 
 @lru_cache(maxsize=2)
-def _lengths(tokenizer_json: str) -> UnitMemory:
+def _lengths(tokenizer_json: str) -> tuple[UnitMemory, Callable[[str], list[str]]]:
+    """The memory of unit lengths, and how texts are cut: first at special tokens."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    around = re.compile(f"({'|'.join(map(re.escape, special))})")
+
+    def units(text: str) -> list[str]:
+        parts = around.split(text) if any(token in text for token in special) else [text]
+        return [unit for part in parts for unit in spaced_units(part)]
+
     return UnitMemory(lambda units: map(len, tokenizer.encode_batch_fast(
-        units, add_special_tokens=False)))
+        units, add_special_tokens=False)), max_units=1_000_000), units
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> DataFrame:
@@ -40,11 +49,11 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> Data
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        memory = _lengths(shipped.value)
+        memory, units = _lengths(shipped.value)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             totals = [0] * len(texts)
-            for i, lengths in encoded(texts, spaced_units, memory):
+            for i, lengths in encoded(texts, units, memory):
                 totals[i] += sum(lengths)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").cast(pa.int64()),

@@ -26,6 +26,7 @@ def prose(seed: int, n: int) -> str:
 
 # Made up for the tests: nulls, blanks, odd spaces, marks, a special token, a very long text.
 TEXTS = [None, "", " ", "It's  fine.\n\nreally\t", "don't***stop", "a<|endoftext|>b <|endoftext|>",
+         "a\n\n<|endoftext|> \n b  <|endoftex|>",
          "naïve Ünïcode 漢字 🙂 x", "x" * 5000, prose(1, 30_000), prose(2, 300), prose(2, 300)]
 
 
@@ -81,6 +82,14 @@ def test_fingerprints(docs):
     assert got[10]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
 
 
+def test_short_texts_differ_though_they_may_hold_no_anchor():
+    texts = [f"{a} {b} {c}" for a in WORDS for b in WORDS for c in ("", "x", "small", "large")]
+    prints = {syncmers.fingerprint(syncmers.sketch(text)) for text in texts}
+    assert len(prints) == len(texts) and "" not in prints
+    small, large = map(syncmers.sketch, ("green blue small", "green blue large"))
+    assert syncmers.likeness(small, large) == 0 and syncmers.likeness(small, small) == 1
+
+
 def test_a_paragraph_put_in_or_moved_keeps_the_anchors_around_it():
     words = [str(random.Random(seed).getrandbits(40)) for seed in range(1700)]
     text, more = " ".join(words[:1600]), " ".join(words[1600:])
