@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
@@ -220,7 +220,8 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     stays, rows = (f"{'_'.join(docs.columns)}_{name}" for name in ("stays", "rows"))  # clash with none
     named = classes.groupBy("doc_id").agg(
         F.min(F.col("class_id") == F.col("doc_id")).alias(stays), F.count("*").alias(rows))
-    marked = docs.join(named.where(~F.col(stays) | (F.col(rows) > 1)), "doc_id", "left")
-    once = marked.where(F.col(stays).isNull()).select(*docs.columns)
-    repeated = marked.where(F.col(stays)).select(*docs.columns).dropDuplicates(["doc_id"])
-    return once.union(repeated)
+    # Rows are dealt by ``doc_id`` once, for the join and for telling repeated rows apart.
+    row = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.lit(0)))
+    marked = (docs.join(named.where(~F.col(stays) | (F.col(rows) > 1)), "doc_id", "left")
+              .where(F.col(stays).isNull() | F.col(stays)).withColumn(rows, row))
+    return marked.where(F.col(stays).isNull() | (F.col(rows) == 1)).select(*docs.columns)

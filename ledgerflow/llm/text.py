@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,6 +97,7 @@ class UnitMemory(dict):
                 self.pop(unit, None)
         while len(self) > self.max_units:
             self.popitem()                # the unit learnt last
+        pa.default_memory_pool().release_unused()
 
 
 def byte_batches(texts: Iterable[str], max_chars: int) -> Iterator[list[tuple[int, str]]]:

@@ -26,8 +26,9 @@ def prose(seed: int, n: int) -> str:
 
 # Made up for the tests: nulls, blanks, odd spaces, marks, a special token, a very long text.
 TEXTS = [None, "", " ", "It's  fine.\n\nreally\t", "don't***stop", "a<|endoftext|>b <|endoftext|>",
-         "a\n\n<|endoftext|> \n b  <|endoftex|>",
-         "naïve Ünïcode 漢字 🙂 x", "x" * 5000, prose(1, 30_000), prose(2, 300), prose(2, 300)]
+
+         "naïve Ünïcode 漢字 🙂 x", "x" * 5000, prose(1, 30_000), prose(2, 300), prose(2, 300),
+         "a\n\n<|endoftext|> \n b  <|endoftex|>"]
 
 
 @pytest.fixture(scope="module")
