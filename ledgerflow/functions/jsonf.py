@@ -62,7 +62,10 @@ def array_field(value: Column, path: str) -> Column:
 
 def decimal_field(value: Column, path: str) -> Column:
     """A number or numeric string as an exact decimal (38,18); null otherwise."""
-    return F.try_variant_get(value, path, "decimal(38,18)")
+    # JSON true and false would be cast to 1 and 0.
+    truth = F.schema_of_variant(F.try_variant_get(value, path, "variant")) == "BOOLEAN"
+    return F.when(~F.coalesce(truth, F.lit(False)),
+                  F.try_variant_get(value, path, "decimal(38,18)"))
 
 
 def money(value: Column, path: str) -> Column:

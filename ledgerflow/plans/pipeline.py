@@ -2,8 +2,8 @@
 
 ``WarehouseLoads`` runs each load of ``staging``, ``dimensional`` and ``marts``
 against a ``Warehouse``: it reads past the task's cursor, transforms, merges
-into the stored table and commits rows and cursor together.  Every write
-carries the state version as ``load_batch``; the dimensional loads read staging
+into the stored table and commits rows and cursor together.  Every write to a
+staging table numbers its rows as one ``load_batch``; the dimensional loads read staging
 rows by that batch number, so a later version of an order (a status change, a
 rename) re-enters the dimensional layer with its surrogate id kept.
 
@@ -132,8 +132,9 @@ class RunResult:
     rows_in: int = 0
     changed: bool = False
 
-# The fetch series already merged into a table.
-_SERIES = T.StructType([T.StructField("fetch_id", T.StringType())])
+# How far each fetch series was merged into a table.
+_SERIES = T.StructType([T.StructField("fetch_id", T.StringType()),
+                        T.StructField("last_offset", T.IntegerType())])
 
 
 class WarehouseLoads:
@@ -199,15 +200,16 @@ class WarehouseLoads:
         finally:
             self._release()
 
-    def _next_batch(self) -> int:
-        return self.wh.version + 1
+    def _next_batch(self, table: str) -> int:
+        """Batches of a staging table are numbered by its own writes, whoever else commits."""
+        return self.wh.cursor(f"batch:{table}", 0) + 1
 
-    def _stamp(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("load_batch", F.lit(self._next_batch()).cast("bigint"))
+    def _stamp(self, df: DataFrame, table: str) -> DataFrame:
+        return df.withColumn("load_batch", F.lit(self._next_batch(table)).cast("bigint"))
 
     def _batch_cursor(self, table: str) -> dict:
         """State entry recording the batch number of this write to a staging table."""
-        return {f"batch:{table}": self._next_batch()}
+        return {f"batch:{table}": self._next_batch(table)}
 
     # -- staging: loyalty database (id cursor) ---------------------------------------
     def _id_batch(self, source: DataFrame, cursor: int, limit: int | None) -> DataFrame:
@@ -243,13 +245,13 @@ class WarehouseLoads:
         """Upsert staged loyalty rows by id (the last row wins) and commit with ``cursors``."""
         if table in self.PARTITIONED:
             block = F.format_string("%012d", F.floor(F.col("id") / self.EVENT_BLOCK).cast("bigint"))
-            batch = self._keep(self._stamp(staged).withColumn("id_block", block))
+            batch = self._keep(self._stamp(staged, table).withColumn("id_block", block))
             merged, touched = self._merge_parts(
                 table, batch, ["id"], lambda current: upsert_latest(current, batch, "id", ["id"]))
             self._write_parts(table, merged, touched, {f"rejects_{table}": rejects},
                               appends=[f"rejects_{table}"], cursors=cursors)
             return
-        merged = upsert_latest(self.read(table), self._stamp(staged), "id", ["id"])
+        merged = upsert_latest(self.read(table), self._stamp(staged, table), "id", ["id"])
         self._write_kept({table: merged, f"rejects_{table}": rejects},
                          appends=[f"rejects_{table}"], cursors=cursors)
 
@@ -286,7 +288,7 @@ class WarehouseLoads:
                                cursors: dict) -> None:
         """Merge staged envelopes (a stored row is replaced only by a newer one) and commit."""
         if table in self.PARTITIONED:
-            batch = self._keep(self._stamp(staged).withColumn("order_month", order_month(
+            batch = self._keep(self._stamp(staged, table).withColumn("order_month", order_month(
                 parse_time(text_field(F.parse_json("object_value"), "$.date")))))
             merged, touched = self._merge_parts(
                 table, batch, ["object_id"],
@@ -294,7 +296,7 @@ class WarehouseLoads:
             self._write_parts(table, merged, touched, {f"rejects_{table}": rejects},
                               appends=[f"rejects_{table}"], cursors=cursors)
             return
-        merged = merge_newer(self.read(table), self._stamp(staged), "object_id", ["update_ts"])
+        merged = merge_newer(self.read(table), self._stamp(staged, table), "object_id", ["update_ts"])
         self._write_kept({table: merged, f"rejects_{table}": rejects},
                          appends=[f"rejects_{table}"], cursors=cursors)
 
@@ -307,10 +309,16 @@ class WarehouseLoads:
         earliest run date whose series held the key.
         """
         cursor_key = f"api:{table}"
-        # Series not merged yet, whenever they were fetched (no page body is parsed for this).
-        merged_series = self.wh.read(f"series_{table}", _SERIES)
-        pages = pages.join(merged_series, "fetch_id", "left_anti")
-        series = self._keep(pages.groupBy("fetch_id").agg(F.min("load_ts").alias("series_ts")))
+        # Series not merged yet, whenever they were fetched, and those that have more pages than when
+        # they were merged; these are read again whole.  No page body is parsed for this.
+        merged_series = (self.wh.read(f"series_{table}", _SERIES).groupBy("fetch_id")
+                         .agg(F.max("last_offset").alias("merged_to")))
+        series = self._keep(
+            pages.groupBy("fetch_id").agg(F.min("load_ts").alias("series_ts"),
+                                          F.max("page_offset").alias("last_offset"))
+            .join(merged_series, "fetch_id", "left")
+            .where("merged_to is null or last_offset > merged_to"))
+        pages = pages.join(series.select("fetch_id"), "fetch_id", "left_semi")
         high = series.agg(F.max("series_ts")).first()[0]
         if high is None:
             return RunResult(table)
@@ -322,20 +330,22 @@ class WarehouseLoads:
             order_month(parse_time(text_field(F.col("record"), "$.delivery_ts")))
             .alias("delivery_month"))
         rejects = (recs.where(F.col("object_id").isNull())
+                   .join(series.select("fetch_id", "merged_to"), "fetch_id")
+                   .where("merged_to is null or page_offset > merged_to")
                    .select(F.lit(table).alias("target"), F.lit("key").alias("reason"),
                            F.concat_ws(":", "fetch_id", "page_offset", "pos").alias("row_key"),
                            F.lit(None).cast("bigint").alias("event_id"),
                            F.lit(None).cast("int").alias("item_pos")))
         cursors = {cursor_key: high, **self._batch_cursor(table)}
-        others = {f"rejects_{table}": rejects, f"series_{table}": series.select("fetch_id")}
+        others = {f"rejects_{table}": rejects, f"series_{table}": series.select("fetch_id", "last_offset")}
         if table in self.PARTITIONED:
-            batch = self._keep(self._stamp(keyed).select(*STORED[table].fieldNames()))
+            batch = self._keep(self._stamp(keyed, table).select(*STORED[table].fieldNames()))
             merged, touched = self._merge_parts(
                 table, batch, ["object_id"], lambda current: newest_record(current, batch))
             self._write_parts(table, merged, touched, others, appends=others, cursors=cursors)
             return RunResult(table, 0, True)
         target = self.read(table)
-        merged = newest_record(target, self._stamp(keyed).select(*target.columns))
+        merged = newest_record(target, self._stamp(keyed, table).select(*target.columns))
         self._write_kept({table: merged, **others}, appends=others, cursors=cursors)
         return RunResult(table, 0, True)
 

@@ -1,14 +1,15 @@
 """Persisted warehouse state on plain Parquet folders.
 
 A warehouse lives under one root folder.  Every write goes to a new folder that
-no reader sees yet; a *commit* then records, in one small state table, which
+no reader sees yet; a *commit* then records, in the log of commits, which
 folders make up each table and where each workflow's cursor stands.  Rows and
 cursor therefore take effect together: a task stopped after writing and before
 committing leaves an unreferenced folder, and the rerun starts from the old
 cursor.  Readers only ever see committed folders.
 
-The state table holds one row per table and per workflow (dozens of rows, not
-data), so it is read into the driver whole.
+Several processes may write to one warehouse.  A commit never replaces what
+another process committed to the same table or cursor since this one last read
+them; it raises ``ConcurrentCommit`` instead, and the task is run again.
 """
 
 from __future__ import annotations
@@ -18,24 +19,13 @@ import threading
 import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.commits import ADD, SET, Change, CommitLog, apply_changes
 from ledgerflow.schemas import TABLES
 
-_STATE_SCHEMA = T.StructType([
-    T.StructField("key", T.StringType(), False),
-    T.StructField("value", T.StringType(), True),
-])
-
-
-def _sql_text(value: str) -> str:
-    """A Spark SQL string literal holding ``value`` exactly."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 # Partition value standing for a null partition column.
 NO_PART = "none"
 
@@ -51,21 +41,14 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._lock = threading.RLock()
-        self._version, self._state = self._load_state()
+        self._log = CommitLog(spark, f"{self.root}/_log")
+        self.refresh()
 
     # -- state -------------------------------------------------------------
-    def _load_state(self) -> tuple[int, dict[str, str]]:
-        try:
-            states = self.spark.read.schema(
-                T.StructType(_STATE_SCHEMA.fields + [T.StructField("version", T.LongType())])
-            ).parquet(f"{self.root}/_state")
-        except AnalysisException:
-            return 0, {}
-        latest = states.agg(F.max("version")).first()[0]
-        if latest is None:
-            return 0, {}
-        rows = states.where(F.col("version") == latest).select("key", "value").collect()
-        return int(latest), {r["key"]: r["value"] for r in rows}
+    def refresh(self) -> None:
+        """See what other processes committed so far."""
+        with self._lock:
+            self._version, self._state = self._log.load()
 
     @property
     def version(self) -> int:
@@ -82,68 +65,40 @@ class Warehouse:
         table, leaving its other partitions as they are.  Tasks running in
         parallel threads commit one at a time.
         """
-        replaced = {f"table:{name}" for name in (*(tables or {}), *(partitions or {}))}
+        changes: list[Change] = [
+            *((f"table:{name}", SET, folders) for name, folders in (tables or {}).items()),
+            *((f"table:{name}", ADD, folders) for name, folders in (appended or {}).items()),
+            *((f"table:{name}", ADD, parts) for name, parts in (partitions or {}).items()),
+            *((f"cursor:{key}", SET, value) for key, value in (cursors or {}).items())]
+        changes = json.loads(json.dumps(changes, default=str))   # as other processes will read them
+        computed = {key for key, how, value in changes if how == SET or isinstance(value, dict)}
         with self._lock:
-            while not self._commit_once(tables, cursors, appended, partitions):
-                # Another process took this version: start from its state, unless it changed
-                # a table that this commit computed from the old content.
+            while not self._log.publish(self._version + 1, self._state, changes):
+                # Another process took this version: go on from its state, unless it changed a
+                # table or a cursor whose old value this commit was computed from.
                 before = self._state
-                self._version, self._state = self._load_state()
-                changed = {k for k in replaced if before.get(k) != self._state.get(k)}
+                self._version, self._state = self._log.load()
+                changed = {k for k in computed if before.get(k) != self._state.get(k)}
                 if changed:
                     raise ConcurrentCommit(f"changed by another process: {sorted(changed)}")
-
-    def _commit_once(self, tables, cursors, appended, partitions) -> bool:
-        """Write the next version; False if another process wrote it first."""
-        with self._lock:
-            state = dict(self._state)
-            for name, folders in (tables or {}).items():
-                state[f"table:{name}"] = json.dumps(folders)
-            for name, folders in (appended or {}).items():
-                state[f"table:{name}"] = json.dumps(self.folders(name) + folders)
-            for name, parts in (partitions or {}).items():
-                merged = {**self.parts(name), **parts}
-                state[f"table:{name}"] = json.dumps({"parts": merged})
-            for key, value in (cursors or {}).items():
-                state[f"cursor:{key}"] = json.dumps(value, default=str)
-            version = self._version + 1
-            # The state is a few dozen short strings: write it from a literal VALUES list
-            # (no Python rows shipped to the JVM), as a single file.
-            values = ", ".join(f"({_sql_text(k)}, {_sql_text(v)})"
-                               for k, v in sorted(state.items()))
-            rows = self.spark.sql(f"SELECT * FROM VALUES {values} AS state(key, value)")
-            try:
-                rows.coalesce(1).write.mode("errorifexists").parquet(
-                    f"{self.root}/_state/version={version}")
-            except AnalysisException as error:
-                if error.getCondition() != "PATH_ALREADY_EXISTS":
-                    raise
-                return False
-            self._version, self._state = version, state
-            return True
+            self._version, self._state = self._version + 1, apply_changes(self._state, changes)
 
     def cursor(self, workflow_key: str, default=None):
-        raw = self._state.get(f"cursor:{workflow_key}")
-        return default if raw is None else json.loads(raw)
+        return self._state.get(f"cursor:{workflow_key}", default)
 
     def cursors(self) -> dict[str, object]:
-        return {k[len("cursor:"):]: json.loads(v)
-                for k, v in self._state.items() if k.startswith("cursor:")}
+        return {k[len("cursor:"):]: v for k, v in self._state.items() if k.startswith("cursor:")}
 
     def folders(self, name: str) -> list[str]:
-        raw = self._state.get(f"table:{name}")
-        if raw is None:
-            return []
-        value = json.loads(raw)
+        value = self._state.get(f"table:{name}", [])
         if isinstance(value, dict):
-            return [f for _, fs in sorted(value["parts"].items()) for f in fs]
+            return [f for _, fs in sorted(value.items()) for f in fs]
         return value
 
     def parts(self, name: str) -> dict[str, list[str]]:
         """Folders per partition value of a partitioned table (empty if none)."""
-        raw = self._state.get(f"table:{name}")
-        value = json.loads(raw) if raw else None
-        return value["parts"] if isinstance(value, dict) else {}
+        value = self._state.get(f"table:{name}")
+        return value if isinstance(value, dict) else {}
 
     def read_parts(self, name: str, values, schema: T.StructType | None = None) -> DataFrame:
         """The committed rows of some partitions of a partitioned table."""

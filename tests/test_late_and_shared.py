@@ -1,5 +1,8 @@
 """Data that arrives late, in folders or from several processes is neither lost nor cut."""
 
+import json
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
@@ -43,6 +46,48 @@ def test_late_and_tied_series_are_staged(spark, root):
     assert sorted(r["object_id"] for r in staged) == ["a", "b", "c"]
 
 
+def test_a_series_read_in_two_parts_is_staged_whole(spark, root):
+    def page(offset, *couriers):
+        # Made up for the test; the last record has no key and is set aside.
+        body = json.dumps([{"_id": c, "name": "N"} for c in couriers])
+        return ("s", date(2022, 2, 1), datetime(2022, 2, 1, 9, offset), offset, body)
+
+    pages = [page(0, "a", ""), page(50, "b"), page(51), page(52, "never read")]
+    loads = WarehouseLoads(spark, Warehouse(spark, root), "unused")
+    for known in (1, 2, 3, 3):
+        table = spark.createDataFrame(pages[:known], SOURCES["courier_pages"])
+        assert loads.stage_api("stg_couriers", table).changed or known == 3
+    assert sorted(r["object_id"] for r in loads.read("stg_couriers").collect()) == ["a", "b"]
+    assert loads.rejects("stg_couriers").count() == 1
+    assert not loads.stage_api("stg_couriers", table).changed
+
+
+def test_one_of_many_claims_at_the_same_moment_wins(spark, root):
+    """Writers that all want the next version: each version goes to one, and no commit is lost."""
+    writers = [Warehouse(spark, root) for _ in range(8)]
+    start = threading.Barrier(len(writers))
+
+    def commit(i):
+        start.wait()
+        for turn in range(12):
+            writers[i].commit(appended={"shared": [f"{i}-{turn}"]}, cursors={f"w{i}": turn})
+
+    with ThreadPoolExecutor(len(writers)) as pool:
+        list(pool.map(commit, range(len(writers))))
+    seen = Warehouse(spark, root)
+    assert seen.version == 96
+    assert sorted(seen.folders("shared")) == sorted(f"{i}-{t}" for i in range(8) for t in range(12))
+    assert seen.cursors() == {f"w{i}": 11 for i in range(8)}
+
+
+def test_a_task_run_twice_at_once_is_committed_once(spark, root):
+    one, two = Warehouse(spark, root), Warehouse(spark, root)
+    one.append("facts", spark.range(3), {"task": 3})
+    with pytest.raises(ConcurrentCommit):
+        two.append("facts", spark.range(3), {"task": 3})
+    assert Warehouse(spark, root).read("facts").count() == 3
+
+
 def test_two_processes_keep_each_others_commits(spark, root):
     one, two = Warehouse(spark, root), Warehouse(spark, root)
     one.replace("first", spark.range(3), {"a": 1})
