@@ -71,11 +71,13 @@ STORED: dict[str, T.StructType] = {
     "stg_orders": _with_batch(STAGING["stg_orders"], T.StructField("order_month", T.StringType())),
     "stg_events": _with_batch(STAGING["stg_events"], T.StructField("id_block", T.StringType())),
     "stg_couriers": _with_batch(STAGING["stg_couriers"], T.StructField("series_ts", TS),
+                                T.StructField("fetch_id", T.StringType()),
                                 T.StructField("page_offset", T.IntegerType()),
                                 T.StructField("pos", T.IntegerType()),
                                 T.StructField("first_run_date", T.DateType()),
                                 T.StructField("delivery_month", T.StringType())),
     "stg_deliveries": _with_batch(STAGING["stg_deliveries"], T.StructField("series_ts", TS),
+                                  T.StructField("fetch_id", T.StringType()),
                                   T.StructField("page_offset", T.IntegerType()),
                                   T.StructField("pos", T.IntegerType()),
                                   T.StructField("first_run_date", T.DateType()),
@@ -104,6 +106,10 @@ STORED: dict[str, T.StructType] = {
 }
 
 
+# Which of two API records is the later one: series by their start, then their id.
+SERIES_ORDER = ["series_ts", "fetch_id", "page_offset", "pos"]
+
+
 def newest_record(target: DataFrame, batch: DataFrame) -> DataFrame:
     """API records merged by key: the newest series wins; the earliest run date is kept."""
     batch = batch.select(*target.columns)
@@ -113,7 +119,7 @@ def newest_record(target: DataFrame, batch: DataFrame) -> DataFrame:
     both = touched.unionByName(batch)
     firsts = both.groupBy("object_id").agg(F.min("first_run_date").alias("first_run_date"))
     winners = latest_per_key(both.drop("first_run_date"), "object_id",
-                             ["series_ts", "page_offset", "pos"])
+                             SERIES_ORDER)
     return untouched.unionByName(winners.join(firsts, "object_id").select(*target.columns))
 
 
@@ -325,7 +331,7 @@ class WarehouseLoads:
         high = max(str(high), self.wh.cursor(cursor_key, ""))
         recs = self._keep(stg.api_records(pages))
         keyed = recs.where(F.col("object_id").isNotNull()).select(
-            "object_id", "object_value", F.col("load_ts").alias("update_ts"), "series_ts",
+            "object_id", "object_value", F.col("load_ts").alias("update_ts"), "series_ts", "fetch_id",
             "page_offset", "pos", F.col("run_date").alias("first_run_date"),
             order_month(parse_time(text_field(F.col("record"), "$.delivery_ts")))
             .alias("delivery_month"))
@@ -444,7 +450,7 @@ class WarehouseLoads:
             self._release()
 
     def _parents(self, parents) -> list:
-        return [self.wh.folders(p) for p in parents]
+        return [self.wh.revision(p) for p in parents]
 
     def _nothing_to_retry(self, task: str, cur, parents, open_rejects: DataFrame) -> bool:
         """No new rows, and either no open rejects or no parent changed since the last try."""
@@ -684,15 +690,29 @@ class WarehouseLoads:
         return changed
 
     # -- marts ------------------------------------------------------------------------------
+    MART_PARENTS = {"dm_settlement_report": ("fct_product_sales", "dm_orders", "dm_restaurants"),
+                    "dm_courier_ledger": ("fct_deliveries", "dm_orders", "dm_couriers")}
+
     def load_settlement_report(self) -> DataFrame:
         sales = marts.order_sales(self.read("fct_product_sales"), self.read("dm_orders"))
-        return self.wh.replace("dm_settlement_report",
-                               marts.settlement_report(sales, self.read("dm_restaurants")))
+        return self._replace_mart("dm_settlement_report",
+                                  marts.settlement_report(sales, self.read("dm_restaurants")))
 
     def load_courier_ledger(self) -> DataFrame:
         deliveries = marts.order_deliveries(self.read("fct_deliveries"), self.read("dm_orders"))
-        return self.wh.replace("dm_courier_ledger",
-                               marts.courier_ledger(deliveries, self.read("dm_couriers")))
+        return self._replace_mart("dm_courier_ledger",
+                                  marts.courier_ledger(deliveries, self.read("dm_couriers")))
+
+    def _replace_mart(self, mart: str, rows: DataFrame) -> DataFrame:
+        return self.wh.replace(mart, rows, {f"mart:{mart}": self._parents(self.MART_PARENTS[mart])})
+
+    def refresh_mart(self, mart: str) -> bool:
+        """Compute a mart anew if a table it reads was written since; True if so."""
+        if self.wh.cursor(f"mart:{mart}") == self._parents(self.MART_PARENTS[mart]):
+            return False
+        {"dm_settlement_report": self.load_settlement_report,
+         "dm_courier_ledger": self.load_courier_ledger}[mart]()
+        return True
 
     # -- whole runs -----------------------------------------------------------------------------
     def full_load(self, parallel: bool = True) -> None:

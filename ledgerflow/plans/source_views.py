@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.calendar import parse_time
@@ -130,8 +130,9 @@ def late_data_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     keyed = recs.where(F.col("object_id").isNotNull())
     firsts = keyed.groupBy("object_id").agg(F.min("run_date").alias("first_run_date"))
     latest = latest_per_key(
-        keyed.select("object_id", "series_ts", "page_offset", "pos", "object_value",
-                     F.col("load_ts")), "object_id", ["series_ts", "page_offset", "pos"])
+        keyed.select("object_id", "series_ts", "fetch_id", "page_offset", "pos", "object_value",
+                     F.col("load_ts")), "object_id",
+        ["series_ts", "fetch_id", "page_offset", "pos"])
     v = F.parse_json("object_value")
     return latest.join(firsts, "object_id").select(
         "object_id", text_field(v, "$.delivery_id").alias("delivery_id"),
@@ -151,3 +152,27 @@ def scan_ts_cursor(spark: SparkSession, source_dir: str) -> DataFrame:
     return ts_cursor_batches(docs.select("object_id", "update_ts"), "update_ts",
                              DOCUMENT_BATCH, _buckets(spark)).select(
         "object_id", "update_ts", "batch_no")
+
+
+def scan_ts_cursor_ties(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The batches in which bulk-imported order documents are read, thousands sharing a store time.
+
+    ``rows_past_limit`` counts what a plain limit would have cut off a batch and then skipped.
+    """
+    from ledgerflow.sources.cursors import ts_cursor_batches
+
+    start = F.lit(stg.DOCUMENT_START).cast("timestamp_ntz")
+    docs = SourceFolder(spark, source_dir).order_import_docs.where(F.col("update_ts") > start)
+    read = ts_cursor_batches(docs.select("object_id", "update_ts"), "update_ts", DOCUMENT_BATCH,
+                             _buckets(spark))
+    # Versions of an order are counted once: rows are summed per batch and order first.
+    orders = read.groupBy("batch_no", "object_id").agg(F.count("*").alias("n"),
+                                                       F.max("update_ts").alias("last"))
+    batches = orders.groupBy("batch_no").agg(
+        F.max("last").alias("cursor_to"), F.sum("n").alias("rows_read"),
+        F.count("*").alias("orders_read"))
+    before = F.lag("cursor_to").over(Window.orderBy("batch_no"))   # one row per batch
+    return batches.select(
+        "batch_no", F.coalesce(before, start).alias("cursor_from"), "cursor_to", "rows_read",
+        "orders_read", F.greatest(F.col("rows_read") - DOCUMENT_BATCH, F.lit(0).cast("bigint"))
+        .alias("rows_past_limit"))

@@ -110,9 +110,10 @@ def stage_api_records(pages: DataFrame, target: str) -> tuple[DataFrame, DataFra
     """
     recs = api_records(pages)
     keyed = recs.where(F.col("object_id").isNotNull()).select(
-        "object_id", "series_ts", "page_offset", "pos", "object_value",
+        "object_id", "series_ts", "fetch_id", "page_offset", "pos", "object_value",
         F.col("load_ts").alias("update_ts"))
-    staged = latest_per_key(keyed, "object_id", ["series_ts", "page_offset", "pos"])
+    staged = latest_per_key(keyed, "object_id",
+                            ["series_ts", "fetch_id", "page_offset", "pos"])
     rejects = rejects_of(recs.where(F.col("object_id").isNull()), target, "key",
                          F.concat_ws(":", "fetch_id", "page_offset", "pos"))
     return staged.select("object_id", "object_value", "update_ts"), rejects

@@ -32,6 +32,8 @@ SOURCES: dict[str, T.StructType] = {
                          ("doc", T.StringType())),
     "order_docs": _struct(("object_id", T.StringType()), ("update_ts", TS),
                           ("doc", T.StringType())),
+    "order_import_docs": _struct(("object_id", T.StringType()), ("update_ts", TS),
+                                 ("doc", T.StringType())),
     "courier_pages": _struct(("fetch_id", T.StringType()), ("run_date", T.DateType()),
                              ("load_ts", TS), ("page_offset", T.IntegerType()),
                              ("body", T.StringType())),

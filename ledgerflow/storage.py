@@ -18,6 +18,7 @@ import json
 import threading
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ from ledgerflow.schemas import TABLES
 NO_PART = "none"
 
 
+def plain_path(path: str) -> str:
+    """A path without its scheme and host, as listings and folders may name them differently."""
+    return unquote(urlparse(path).path)
+
+
 class ConcurrentCommit(RuntimeError):
     """Another process replaced a table while this one computed its new content."""
 
@@ -41,6 +47,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._lock = threading.RLock()
+        self._written: list[str] = []
         self._log = CommitLog(spark, f"{self.root}/_log")
         self.refresh()
 
@@ -57,21 +64,27 @@ class Warehouse:
     def commit(self, tables: dict[str, list[str]] | None = None,
                cursors: dict[str, object] | None = None,
                appended: dict[str, list[str]] | None = None,
-               partitions: dict[str, dict[str, list[str]]] | None = None) -> None:
+               partitions: dict[str, dict[str, list[str]]] | None = None,
+               same_rows: bool = False) -> None:
         """Record new table folders and cursors as one unit.
 
         ``tables`` replaces a table's folders; ``appended`` adds folders to them;
         ``partitions`` replaces the folders of some partitions of a partitioned
         table, leaving its other partitions as they are.  Tasks running in
-        parallel threads commit one at a time.
+        parallel threads commit one at a time.  ``same_rows`` says that the new folders
+        hold the rows of the old ones, so what was computed from them stays good.
         """
+        written = {*(tables or {}), *(appended or {}), *(partitions or {})}
+        revisions = {} if same_rows else {name: uuid.uuid4().hex for name in written}
         changes: list[Change] = [
             *((f"table:{name}", SET, folders) for name, folders in (tables or {}).items()),
             *((f"table:{name}", ADD, folders) for name, folders in (appended or {}).items()),
             *((f"table:{name}", ADD, parts) for name, parts in (partitions or {}).items()),
             *((f"cursor:{key}", SET, value) for key, value in (cursors or {}).items())]
+        changes += [(f"revision:{name}", SET, value) for name, value in revisions.items()]
         changes = json.loads(json.dumps(changes, default=str))   # as other processes will read them
-        computed = {key for key, how, value in changes if how == SET or isinstance(value, dict)}
+        computed = {key for key, how, value in changes if not key.startswith("revision:")
+                    and (how == SET or isinstance(value, dict))}
         with self._lock:
             while not self._log.publish(self._version + 1, self._state, changes):
                 # Another process took this version: go on from its state, unless it changed a
@@ -95,6 +108,10 @@ class Warehouse:
             return [f for _, fs in sorted(value.items()) for f in fs]
         return value
 
+    def revision(self, name: str) -> str | None:
+        """Changes whenever the rows of a table may have changed; None before its first write."""
+        return self._state.get(f"revision:{name}")
+
     def parts(self, name: str) -> dict[str, list[str]]:
         """Folders per partition value of a partitioned table (empty if none)."""
         value = self._state.get(f"table:{name}")
@@ -109,13 +126,39 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(*folders)
 
+    def _new_folder(self, name: str) -> str:
+        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        self._written.append(path)
+        return path
+
+    def remove_unused(self) -> None:
+        """Remove the folders that this object wrote and no current table uses.
+
+        Call it while no task of this object runs.  Folders of other processes are left alone, as
+        a task may be about to commit them.
+        """
+        used = set()
+        for name in self.table_names():
+            for path in map(plain_path, self.folders(name)):
+                while path not in used and path != "/":      # a folder is used if anything in it is
+                    used.add(path)
+                    path = path.rpartition("/")[0] or "/"
+        for path in self._written:
+            if plain_path(path) not in used:
+                self._log.delete(path)
+            else:
+                for part in self._log.subfolders(path):
+                    if plain_path(part) not in used:
+                        self._log.delete(part)
+        self._written = [path for path in self._written if plain_path(path) in used]
+
     def write_partitions(self, name: str, df: DataFrame, part_col: str) -> dict[str, list[str]]:
         """Write rows as one folder per value of ``part_col`` (not yet committed).
 
         Returns the folder of every partition value written.  The values are
         read back from the written rows, one row per partition.
         """
-        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        path = self._new_folder(name)
         tagged = df.withColumn("_part", F.coalesce(F.col(part_col).cast("string"), F.lit(NO_PART)))
         tagged.write.mode("errorifexists").partitionBy("_part").parquet(path)
         # Read back with the written schema, so partition values keep their text form.
@@ -139,7 +182,7 @@ class Warehouse:
 
     def write_folder(self, name: str, df: DataFrame) -> str:
         """Write rows to a fresh folder of ``name``; nothing reads it before a commit."""
-        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        path = self._new_folder(name)
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -168,16 +211,5 @@ class Warehouse:
                 tables[name] = [path]
         self.commit(tables, cursors, appended)
 
-    def compact(self, name: str, files: int | None = None) -> DataFrame:
-        """Rewrite an appended table's folders as one folder and commit the swap.
-
-        Readers of the old folders are unaffected (the folders stay); new readers
-        see one folder.  ``files`` sets the number of output files.
-        """
-        table = self.read(name)
-        if files:
-            table = table.repartition(files)
-        return self.replace(name, table)
-
     def table_names(self) -> list[str]:
         return sorted(k[len("table:"):] for k in self._state if k.startswith("table:"))

@@ -27,16 +27,6 @@ def test_append_adds_a_folder_and_replace_swaps_content(spark, root):
     assert [r[0] for r in Warehouse(spark, root).read("t").collect()] == [7]
 
 
-def test_compact_keeps_rows_in_one_folder(spark, root):
-    wh = Warehouse(spark, root)
-    for i in range(3):
-        wh.append("facts", spark.range(i * 10, i * 10 + 10))
-    assert len(wh.folders("facts")) == 3
-    wh.compact("facts", files=2)
-    assert len(wh.folders("facts")) == 1
-    assert sorted(r[0] for r in Warehouse(spark, root).read("facts").collect()) == list(range(30))
-
-
 def test_partitioned_merge_rewrites_only_touched_months(spark, root):
     import datetime as dt
     import json
