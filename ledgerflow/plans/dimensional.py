@@ -141,7 +141,9 @@ def order_rows(stg_orders: DataFrame, dm_restaurants: DataFrame, dm_users: DataF
         F.col("_ts").alias("order_ts"), F.lit(None).cast("string").alias("courier_id"),
         order_month(F.col("date_ts")).alias("order_month"))
     rejects = rejects_of(o.where(F.col("_reason").isNotNull()), "dm_orders",
-                         F.col("_reason"), F.col("object_id"))
+                         F.col("_reason"), F.col("object_id"),
+                         missing=F.when(~F.col("_r"), F.col("restaurant_id"))
+                         .when(~F.col("_u"), F.col("user_id")).otherwise(F.col("_ts").cast("string")))
     return accepted, rejects
 
 
@@ -190,7 +192,8 @@ def sales_rows(items: DataFrame, dm_orders: DataFrame, dm_products: DataFrame,
                          F.col("_reason"),
                          F.concat_ws(":", F.col("event_id").cast("string"),
                                      F.col("item_pos").cast("string")),
-                         event_id=F.col("event_id"), item_pos=F.col("item_pos"))
+                         event_id=F.col("event_id"), item_pos=F.col("item_pos"),
+                         missing=F.when(~F.col("_o"), F.col("order_key")).otherwise(F.col("product_id")))
     return accepted, rejects
 
 
@@ -244,5 +247,7 @@ def delivery_rows(stg_deliveries: DataFrame, dm_orders: DataFrame, dm_couriers:
             "delivery_ts", "rate", "sum", "tip_sum", *of_order),
         "delivery_id", ["update_ts", "object_id"])
     rejects = rejects_of(d.where(F.col("_reason").isNotNull()), "fct_deliveries",
-                         F.col("_reason"), F.col("object_id"))
+                         F.col("_reason"), F.col("object_id"),
+                         missing=F.when(~F.col("_o"), F.col("order_key"))
+                         .when(~F.col("_c"), F.col("courier_id")))
     return accepted.drop("update_ts", "object_id"), rejects

@@ -16,6 +16,7 @@ from __future__ import annotations
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -341,7 +342,8 @@ class WarehouseLoads:
                    .select(F.lit(table).alias("target"), F.lit("key").alias("reason"),
                            F.concat_ws(":", "fetch_id", "page_offset", "pos").alias("row_key"),
                            F.lit(None).cast("bigint").alias("event_id"),
-                           F.lit(None).cast("int").alias("item_pos")))
+                           F.lit(None).cast("int").alias("item_pos"),
+                           F.lit(None).cast("string").alias("missing")))
         cursors = {cursor_key: high, **self._batch_cursor(table)}
         others = {f"rejects_{table}": rejects, f"series_{table}": series.select("fetch_id", "last_offset")}
         if table in self.PARTITIONED:
@@ -404,12 +406,33 @@ class WarehouseLoads:
         new_cursor = None if last is None else [int(last[0]), last[1]]
         return rows, new_cursor
 
-    def _with_retries(self, target: str, table: str, rows: DataFrame, key: str,
-                      reject_key) -> DataFrame:
-        """Add staging rows whose earlier attempt was rejected for a missing parent."""
-        open_rejects = self.rejects(target).select(reject_key.alias(key)).distinct()
-        retry = self.read(table).join(open_rejects, key, "left_semi")
-        return rows.unionByName(retry).dropDuplicates([key])
+    def _ready(self, task: str, parents: dict[str, tuple[str, str]]) -> DataFrame | None:
+        """Open rejects whose missing parent has arrived; None if there are none.
+
+        ``parents`` names, for each reason, the parent table and its key.  Only keys are compared:
+        rows that still wait are not read from staging.
+        """
+        tables = [table for table, _ in parents.values()]
+        if self.wh.cursor(f"dds:{task}:parents") == self._parents(tables):
+            return None
+        waiting = self.rejects(task).where("missing is not null")
+        found = [waiting.where(F.col("reason") == reason).join(
+            self.read(table).select(F.col(key).cast("string").alias("missing")), "missing",
+            "left_semi") for reason, (table, key) in parents.items()]
+        ready = self._keep(reduce(DataFrame.unionByName, found))
+        return None if ready.isEmpty() else ready
+
+    def _with_ready(self, rows: DataFrame, table: str, key: str, ready: DataFrame | None,
+                    waiting_key: str) -> DataFrame:
+        """Add the staged rows that ``ready`` names, from the partitions that hold them."""
+        if ready is None:
+            return rows
+        keys = ready.select(F.col(waiting_key).alias(key)).distinct()
+        part = F.coalesce(F.col(self.PARTITIONED[table]), F.lit(NO_PART)).alias("p")
+        held = self.read(table).join(keys, key, "left_semi").select(part).distinct().collect()
+        again = self.wh.read_parts(table, [r["p"] for r in held], STORED[table])
+        return (rows.select(*again.columns).unionByName(again.join(keys, key, "left_semi"))
+                .dropDuplicates([key]))
 
     def _commit_dds(self, task: str, frames: dict, cursor, appends=(), parents=()) -> None:
         cursors = {f"dds:{task}": cursor} if cursor is not None else {}
@@ -525,9 +548,11 @@ class WarehouseLoads:
                          parents=("dm_restaurants",))
         return RunResult("dm_products", 0, True)
 
-    ORDER_PARENTS = ("dm_restaurants", "dm_users", "dm_timestamps")
-    SALES_PARENTS = ("dm_orders", "dm_products")
-    DELIVERY_PARENTS = ("dm_orders", "dm_couriers")
+    # For each reason a row can be rejected for: the parent table it waits for, and its key.
+    ORDER_PARENTS = {"restaurant": ("dm_restaurants", "restaurant_id"),
+                     "user": ("dm_users", "user_id"), "timestamp": ("dm_timestamps", "ts")}
+    SALES_PARENTS = {"order": ("dm_orders", "order_key"), "product": ("dm_products", "product_id")}
+    DELIVERY_PARENTS = {"order": ("dm_orders", "order_key"), "courier": ("dm_couriers", "courier_id")}
 
     def dm_orders(self, limit=None, time_field: str = "update_ts", gate=None,
                   rows: DataFrame | None = None) -> RunResult:
@@ -544,12 +569,12 @@ class WarehouseLoads:
         if gate is not None:
             from ledgerflow.operators.quality import gate as check_gate
             check_gate(gate())
-        open_rejects = self.rejects("dm_orders")
-        if self._nothing_to_retry("dm_orders", cur, self.ORDER_PARENTS, open_rejects):
+        ready = self._ready("dm_orders", self.ORDER_PARENTS)
+        if cur is None and ready is None:
+            self._release()
             return RunResult("dm_orders")
-        rows = self._with_retries("dm_orders", "stg_orders", rows, "object_id",
-                                  F.col("row_key"))
-        accepted, rejects = dim.order_rows(self._keep_parsed(rows), self.read("dm_restaurants"),
+        rows = self._keep_parsed(self._with_ready(rows, "stg_orders", "object_id", ready, "row_key"))
+        accepted, rejects = dim.order_rows(rows, self.read("dm_restaurants"),
                                            self.read("dm_users"), self.read("dm_timestamps"),
                                            time_field)
         start = max_id(self.read("dm_orders"))
@@ -561,10 +586,12 @@ class WarehouseLoads:
                                             start_after=start))
         cursor = cur or self.wh.cursor("dds:dm_orders")
         cursors = {"dds:dm_orders": cursor} if cursor is not None else {}
-        cursors["dds:dm_orders:parents"] = self._parents(self.ORDER_PARENTS)
+        cursors["dds:dm_orders:parents"] = self._parents(t for t, _ in self.ORDER_PARENTS.values())
         # Rejects name the order by its document id, which equals its staging key.
-        self._write_parts("dm_orders", merged, touched, {"rejects_dm_orders": rejects},
-                          cursors=cursors)
+        still = self.rejects("dm_orders").join(
+            rows.select(F.col("object_id").alias("row_key")), "row_key", "left_anti")
+        self._write_parts("dm_orders", merged, touched,
+                          {"rejects_dm_orders": still.unionByName(rejects)}, cursors=cursors)
         return RunResult("dm_orders", 0, True)
 
     def fct_product_sales(self, limit=None, rows: DataFrame | None = None) -> RunResult:
@@ -573,13 +600,11 @@ class WarehouseLoads:
             rows, cur = self._staged_since("stg_events", "fct_product_sales", limit, ["id"])
         else:
             cur = self.wh.cursor("dds:fct_product_sales") or [0, 0]
-        open_rejects = self.rejects("fct_product_sales")
-        if self._nothing_to_retry("fct_product_sales", cur, self.SALES_PARENTS, open_rejects):
+        ready = self._ready("fct_product_sales", self.SALES_PARENTS)
+        if cur is None and ready is None:
+            self._release()
             return RunResult("fct_product_sales")
-        retry_ids = open_rejects.where(F.col("reason").isin("order", "product")).select(
-            F.col("event_id").alias("id")).distinct()
-        retry = self.read("stg_events").join(retry_ids, "id", "left_semi")
-        rows = rows.select(*retry.columns).unionByName(retry).dropDuplicates(["id"])
+        rows = self._with_ready(rows, "stg_events", "id", ready, "event_id")
         items, malformed = dim.sales_items(self._keep_parsed(rows.drop("load_batch"),
                                                              "event_value"))
         accepted, rejects = dim.sales_rows(items, self.read("dm_orders"), self.read("dm_products"))
@@ -595,14 +620,15 @@ class WarehouseLoads:
         fresh = accepted.join(stored.select("event_id", "item_pos"),
                               ["event_id", "item_pos"], "left_anti")
         # Open rejects: the earlier ones not retried now, plus this run's.
-        kept = open_rejects.join(rows.select(F.col("id").alias("event_id")), "event_id",
-                                 "left_anti")
+        kept = self.rejects("fct_product_sales").join(
+            rows.select(F.col("id").alias("event_id")), "event_id", "left_anti")
         all_rejects = kept.unionByName(rejects).unionByName(malformed)
         self._commit_dds("fct_product_sales",
                          {"fct_product_sales": fresh.select(*target.columns),
                           "rejects_fct_product_sales": all_rejects},
                          cur or self.wh.cursor("dds:fct_product_sales"),
-                         appends=["fct_product_sales"], parents=self.SALES_PARENTS)
+                         appends=["fct_product_sales"],
+                         parents=[t for t, _ in self.SALES_PARENTS.values()])
         return RunResult("fct_product_sales", 0, True)
 
     def dm_couriers(self, limit=None) -> RunResult:
@@ -664,20 +690,23 @@ class WarehouseLoads:
 
     def fct_deliveries(self, limit=None) -> RunResult:
         rows, cur = self._staged_since("stg_deliveries", "fct_deliveries", limit, ["object_id"])
-        open_rejects = self.rejects("fct_deliveries")
-        if self._nothing_to_retry("fct_deliveries", cur, self.DELIVERY_PARENTS, open_rejects):
+        ready = self._ready("fct_deliveries", self.DELIVERY_PARENTS)
+        if cur is None and ready is None:
+            self._release()
             return RunResult("fct_deliveries")
-        rows = self._with_retries("fct_deliveries", "stg_deliveries", rows, "object_id",
-                                  F.col("row_key"))
-        accepted, rejects = dim.delivery_rows(self._keep_parsed(rows), self.read("dm_orders"),
-                                              self.read("dm_couriers"))
+        rows = self._keep_parsed(self._with_ready(rows, "stg_deliveries", "object_id", ready,
+                                                  "row_key"))
+        accepted, rejects = dim.delivery_rows(rows, self.read("dm_orders"), self.read("dm_couriers"))
+        still = self.rejects("fct_deliveries").join(
+            rows.select(F.col("object_id").alias("row_key")), "row_key", "left_anti")
         target = self.read("fct_deliveries")
         fresh = accepted.join(target.select("delivery_id"), "delivery_id", "left_anti")
         numbered = assign_surrogate_ids(fresh, "delivery_id", max_id(target), self.buckets)
         self._commit_dds("fct_deliveries", {"fct_deliveries": numbered.select(*target.columns),
-                                            "rejects_fct_deliveries": rejects},
+                                            "rejects_fct_deliveries": still.unionByName(rejects)},
                          cur or self.wh.cursor("dds:fct_deliveries"),
-                         appends=["fct_deliveries"], parents=self.DELIVERY_PARENTS)
+                         appends=["fct_deliveries"],
+                         parents=[t for t, _ in self.DELIVERY_PARENTS.values()])
         return RunResult("fct_deliveries", 0, True)
 
     def run_dds(self, limit: int | None = None, time_field: str = "update_ts") -> bool:

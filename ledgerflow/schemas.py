@@ -122,6 +122,6 @@ MART_KEYS = {
 # the row's key as text and the staged row's own ordering (kept for retries).
 REJECTS = _struct(("target", T.StringType()), ("reason", T.StringType()),
                   ("row_key", T.StringType()), ("event_id", T.LongType()),
-                  ("item_pos", T.IntegerType()))
+                  ("item_pos", T.IntegerType()), ("missing", T.StringType()))
 
 TABLES: dict[str, T.StructType] = {**STAGING, **DIMENSIONAL, **MARTS, "rejects": REJECTS}

@@ -125,3 +125,33 @@ def test_batches_hold_all_rows_of_a_store_time(spark, data_dir):
         cursor = edge
     assert [(r["cursor_from"], r["cursor_to"], r["rows_read"], r["rows_past_limit"])
             for r in got] == want
+
+
+def test_only_rows_whose_parent_arrived_are_read_again(spark, data_dir, root):
+    loads = WarehouseLoads(spark, Warehouse(spark, root), f"{data_dir}/sf0.001")
+    for kind in ("users", "orders"):
+        loads.stage_documents(kind)
+    restaurants = loads.src.restaurant_docs
+    order = json.loads(loads.read("stg_orders").orderBy("object_id").first()["object_value"])
+    needed = F.col("object_id") == order["restaurant"]["id"]
+    # Restaurants that some order waits for arrive after one that no order names.
+    other = spark.createDataFrame([("r0", datetime(2022, 1, 2), '{"_id": "r0", "name": "Made up"}')],
+                                  restaurants.schema)
+    loads.stage_documents("restaurants", source=other)
+    loads.run_dds()
+    waiting = loads.rejects("dm_orders")
+    assert waiting.where("missing is null and reason = 'restaurant'").count() < waiting.count()
+
+    loads.stage_documents("restaurants", source=other.withColumn(
+        "update_ts", F.lit(datetime(2022, 1, 3)).cast("timestamp_ntz")).withColumn(
+        "object_id", F.lit("r1")).withColumn("doc", F.lit('{"_id": "r1", "name": "Made up"}')))
+    loads.dm_restaurants()
+    read, tables = loads.wh.read_parts, []
+    loads.wh.read_parts = lambda name, *rest: tables.append(name) or read(name, *rest)
+    assert not loads.dm_orders().changed and not tables
+    loads.stage_documents("restaurants", source=restaurants.where(needed))
+    loads.dm_restaurants()
+    assert loads.dm_orders().changed and "stg_orders" in tables
+    loaded = {r["order_key"] for r in loads.read("dm_orders").collect()}
+    assert order["_id"] in loaded
+    assert {r["restaurant_id"] for r in loads.read("dm_orders").collect()} == {order["restaurant"]["id"]}
