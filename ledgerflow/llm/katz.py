@@ -132,7 +132,10 @@ def text_scores(docs: DataFrame, folder: str, model: dict, buckets: int) -> Data
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         memory = _hashes()
         part = TaskContext.get().partitionId() << 32
-        for i, frame in enumerate(batches):
+        # Places of texts are 16-bit numbers.
+        parts = (frame[first:first + (1 << 16)] for frame in batches
+                 for first in range(0, len(frame), 1 << 16))
+        for i, frame in enumerate(parts):
             line, sizes = token_hashes(frame["text"].tolist(), memory)
             place = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)
             ids = frame["doc_id"].fillna("").tolist()

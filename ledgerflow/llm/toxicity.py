@@ -81,16 +81,18 @@ def marginals(emission: np.ndarray, moves: np.ndarray) -> np.ndarray:
     return both / (1 + both)
 
 
-def fit_field(found: np.ndarray, labels: np.ndarray, steps: int = 80) -> tuple[np.ndarray, ...]:
+def fit_field(found: np.ndarray, labels: np.ndarray, steps: int = 80,
+              most_windows: int = 6000) -> tuple[np.ndarray, ...]:
     """Weights of the features and of the steps between states, by gradient ascent.
 
-    Learns from windows around toxic tokens and as many others.
+    Learns from windows around toxic tokens, ``most_windows`` of them at most, and from three
+    times as many others.
     """
     length = 15
     rng = np.random.default_rng(7)
     room = max(1, len(labels) - length)
     near = np.clip(np.flatnonzero(labels) - rng.integers(0, length, int(labels.sum())), 0, room - 1)
-    near = rng.permutation(near)[:6000]
+    near = rng.permutation(near)[:most_windows]
     starts = np.concatenate([near, rng.integers(0, room, 3 * len(near) + 100)])
     at = np.minimum(starts + np.arange(length)[:, None], len(labels) - 1)
     rows, truth = found[at], labels[at].astype(float)
