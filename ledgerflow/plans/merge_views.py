@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,9 +138,9 @@ def write_conformed(spark: SparkSession, root: str, table: str,
     wh = Warehouse(spark, root)
     if not wh.exists(table):  # create the table when absent
         wh.replace(table, spark.createDataFrame([], STAGING[table]))
-    shaped = None
+    written = []
     for label, rows in inputs.items():
-        part = conform(rows, table).withColumn("source", F.lit(label))
-        shaped = part if shaped is None else shaped.unionByName(part)
-    stored = wh.append(f"{table}_written", shaped)
-    return stored.select("source", *STAGING[table].fieldNames())
+        folder = wh.write_folder(table, conform(rows, table))
+        wh.commit(appended={table: [folder]})
+        written.append(spark.read.parquet(folder).select(F.lit(label).alias("source"), "*"))
+    return reduce(DataFrame.unionByName, written)

@@ -54,3 +54,13 @@ def test_partitioned_merge_rewrites_only_touched_months(spark, root):
     assert rows == {"o1": ("2023-03", "CLOSED"), "o2": ("2023-02", "OPEN")}
     assert loads.wh.parts("stg_orders")["2023-02"] == february
     assert loads.wh.parts("stg_orders")["2023-01"] == []
+
+
+def test_written_rows_take_the_shape_of_the_table_they_create(spark, root):
+    from ledgerflow.plans.merge_views import write_conformed
+
+    rows = spark.createDataFrame([(1, "gold", None)], "id int, name string, bonus_percent double")
+    got = write_conformed(spark, root, "stg_ranks", {"a": rows, "b": rows.drop("bonus_percent")})
+    assert {(r["source"], r["bonus_percent"], r["min_payment_threshold"]) for r in got.collect()} \
+        == {("a", None, 0), ("b", 0, 0)}
+    assert Warehouse(spark, root).read("stg_ranks").count() == 2
