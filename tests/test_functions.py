@@ -54,3 +54,10 @@ def test_calendar_parts_from_either_text_form(spark):
     assert str(got[1][0]) == "2022-03-01 12:00:05"
     assert got[0][4] == "12:00:05"
     assert got[2][0] is None
+
+
+def test_json_truth_values_are_no_numbers(spark):
+    df = spark.createDataFrame([('{"q": true, "m": false}',), ('{"q": 1, "m": null}',), ("{}",)],
+                               "s string").select(F.parse_json("s").alias("v"))
+    got = df.select(whole_number(F.col("v"), "$.q"), money(F.col("v"), "$.m")).collect()
+    assert [tuple(r) for r in got] == [(None, None), (1, None), (None, None)]
