@@ -2,14 +2,14 @@
 
 A window of ``K`` bytes is an anchor when the smallest hash among its ``S``-byte substrings
 stands at one of its two edges.  That depends on the window alone, so an edit moves no anchor
-outside the windows it touches.  A fingerprint keeps the anchors with the smallest hashes, the
-more of them the longer the text, and where they stand; two fingerprints are alike as far as they
-share anchors in the same order.
+outside the windows it touches.  A fingerprint holds every anchor of its text, in text order; two
+fingerprints are alike as far as they share anchors in the same order.
 """
 
 from __future__ import annotations
 
 import hashlib
+from base64 import b64encode
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.text import read_texts, whole_texts
 
 S, K = 8, 16
-ANCHORS = 64      # kept in a fingerprint at least
-KEPT = np.uint64((1 << 64) // 64)      # anchors with hashes up to this are always kept
+ROWS = 1_000      # compared at a time, as fingerprints are longer than their texts
 RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string,"
           " edited_fingerprint string, near_edited double, near_next double")
 _MIX, _FOLD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -30,10 +29,13 @@ Sketch = tuple[np.ndarray, np.ndarray]
 
 
 def closed_syncmers(data: bytes) -> Sketch:
-    """Hash and start of every anchor, in text order; a text too short to surely have any is one."""
+    """Hash and start of every anchor, in text order.
+
+    A text too short to surely have any is hashed whole, into two of them.
+    """
     if len(data) < 2 * K - S:
-        whole = int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little")
-        return np.array([whole] if data else [], np.uint64), np.zeros(int(bool(data)), np.int64)
+        whole = hashlib.blake2b(data, digest_size=8).digest() if data else b""
+        return np.frombuffer(whole, "<u4"), np.arange(len(whole) // 4)
     raw = np.frombuffer(data, np.uint8)
     windows = np.lib.stride_tricks.sliding_window_view(raw, S)
     inner = np.ascontiguousarray(windows).view("<u8").ravel() * _MIX
@@ -47,39 +49,33 @@ def closed_syncmers(data: bytes) -> Sketch:
     first, last = inner[:-S], inner[S:]
     at = np.flatnonzero((first == least) | (last == least))
     hashes = (first[at] ^ (last[at] >> np.uint64(17))) * _MIX
-    return hashes ^ (hashes >> np.uint64(32)), at
-
-
-def smallest_kept(hashes: np.ndarray) -> np.ndarray:
-    """Of sorted hashes, those up to ``KEPT``, and the first ``ANCHORS`` in any case."""
-    return hashes[:max(ANCHORS, int(np.searchsorted(hashes, KEPT, side="right")))]
+    return (hashes >> np.uint64(32)).astype("<u4"), at
 
 
 def sketch(text: str) -> Sketch:
-    """The smallest distinct anchor hashes and their first positions."""
+    """The distinct hashes of all anchors, sorted, and their first positions."""
     hashes, at = closed_syncmers(text.encode())
     distinct, first = np.unique(hashes, return_index=True)
-    kept = smallest_kept(distinct)
-    return kept, at[first[:len(kept)]]
+    return distinct, at[first]
 
 
 def fingerprint(found: Sketch) -> str:
-    """``hash@position`` of each anchor, in hexadecimal."""
-    return " ".join(f"{h:016x}@{p:x}" for h, p in zip(*map(np.ndarray.tolist, found), strict=True))
+    """The 32-bit hashes of all anchors in text order, in Base64."""
+    return b64encode(found[0][np.argsort(found[1])].tobytes()).decode()
 
 
 def likeness(a: Sketch, b: Sketch) -> float:
-    """Share, 0 to 1, of the smallest anchors of both texts that keep their order."""
+    """Share, 0 to 1, of the anchors of both texts that keep their order."""
     if not len(a[0]) or not len(b[0]):
         return float(len(a[0]) == len(b[0]))
-    union = smallest_kept(np.union1d(a[0], b[0]))
     shared, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    kept = shared <= union[-1]
     ends: list[int] = []      # where the chains of 1, 2, ... anchors end in b, at the earliest
-    for at in b[1][j[kept]][np.argsort(a[1][i[kept]])].tolist():
-        place = bisect_left(ends, at)
-        ends[place:place + 1] = [at]
-    return len(ends) / len(union)
+    for at in b[1][j][np.argsort(a[1][i])].tolist():
+        if not ends or at > ends[-1]:
+            ends.append(at)
+        else:
+            ends[bisect_left(ends, at)] = at
+    return len(ends) / (len(a[0]) + len(b[0]) - len(shared))
 
 
 def edited(text: str, following: str) -> str:
@@ -131,7 +127,8 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None
-        for batch in batches:
+        for batch in (whole.slice(first, ROWS) for whole in batches
+                      for first in range(0, whole.num_rows, ROWS)):
             rows = []
             for doc_id, text, closes in zip(*(batch.column(c).to_pylist() for c in
                                               ("doc_id", "text", "closes")), strict=True):

@@ -112,6 +112,15 @@ def test_long_texts_keep_anchors_of_a_shared_passage():
     assert 0.9 < syncmers.likeness(syncmers.sketch(one), syncmers.sketch(changed)) < 1
 
 
+def test_every_anchor_of_a_long_text_counts():
+    words = [str(random.Random(seed).getrandbits(40)) for seed in range(4000)]
+    whole = syncmers.sketch(" ".join(words))
+    for place in range(100, 4000, 400):
+        other = syncmers.sketch(" ".join([*words[:place], "other", *words[place + 1:]]))
+        assert syncmers.fingerprint(other) != syncmers.fingerprint(whole)
+        assert 0.99 < syncmers.likeness(whole, other) < 1
+
+
 def test_near_duplicates_equal_brute_force(spark):
     texts = [None, "", "one two", "one two"]
     for seed in range(12):
