@@ -2,9 +2,9 @@
 
 ``IncrementalLoader.run`` reads the rows of a source past the saved cursor in
 batches of ``limit`` rows extended through rows tied at the batch's last time
-(so no row is lost at an edge), applies the handler with ``DataFrame.transform``,
-merges the batch into the target and commits rows and cursor together.  A
-replayed or empty run changes nothing.
+(so no row is lost at an edge), applies the handler with ``DataFrame.transform``
+and commits the batch's rows and cursor together.  ``merge`` brings the batches
+loaded since the last merge into the target.  A replayed or empty run changes nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.merge import merge_newer
+from ledgerflow.operators.merge import latest_per_key, merge_newer
+from ledgerflow.plans.batches import load_batches, time_batches
 from ledgerflow.storage import Warehouse
 
 Handler = Callable[[DataFrame], DataFrame]
@@ -29,6 +30,7 @@ class IncrementalLoader:
         self.wh = warehouse
         self.workflow_key = workflow_key
         self.target = target
+        self.arrived = f"arrived_{target}"
         self.key = key
         self.time_col = time_col
         self.start = start
@@ -36,36 +38,21 @@ class IncrementalLoader:
         self.handler = handler or (lambda df: df)
         self.order_by = order_by or [time_col]
 
-    def next_batch(self, source: DataFrame) -> tuple[DataFrame, object]:
-        """Rows past the cursor up to the batch edge, and the edge itself (None: no rows)."""
+    def run(self, source: DataFrame) -> int:
+        """Load batches until no row is past the cursor; the number of batches loaded."""
         cursor = self.wh.cursor(self.workflow_key, self.start)
         fresh = source.where(F.col(self.time_col) > F.lit(cursor).cast("timestamp_ntz"))
-        if self.limit:
-            edge = (fresh.select(self.time_col).orderBy(self.time_col).limit(self.limit)
-                    .agg(F.max(self.time_col)).first()[0])
-        else:
-            edge = fresh.agg(F.max(self.time_col)).first()[0]
-        if edge is None:
-            return fresh.limit(0), None
-        return fresh.where(F.col(self.time_col) <= F.lit(str(edge)).cast("timestamp_ntz")), edge
-
-    def run_once(self, source: DataFrame) -> bool:
-        """Load one batch; False when no row is past the cursor."""
-        batch, edge = self.next_batch(source)
-        if edge is None:
-            return False
-        shaped = batch.transform(self.handler)
+        return load_batches(self.wh, self.workflow_key,
+                            time_batches(fresh, self.time_col, self.limit),
+                            lambda batch: {self.arrived: batch.transform(self.handler)})
+
+    def merge(self) -> None:
+        """Merge the loaded batches into the target: per key, the newest row stays."""
+        if not self.wh.folders(self.arrived):
+            return
+        rows = self.wh.read(self.arrived)
         if self.wh.exists(self.target):
-            merged = merge_newer(self.wh.read(self.target), shaped, self.key, self.order_by)
+            merged = merge_newer(self.wh.read(self.target), rows, self.key, self.order_by)
         else:
-            from ledgerflow.operators.merge import latest_per_key
-            merged = latest_per_key(shaped, self.key, self.order_by)
-        self.wh.replace(self.target, merged, cursors={self.workflow_key: str(edge)})
-        return True
-
-    def run(self, source: DataFrame) -> int:
-        """Load batches until no row is past the cursor; the number of batches loaded."""
-        n = 0
-        while self.run_once(source):
-            n += 1
-        return n
+            merged = latest_per_key(rows, self.key, self.order_by)
+        self.wh.commit({self.target: [self.wh.write_folder(self.target, merged)], self.arrived: []})

@@ -78,6 +78,7 @@ def incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
         arrived = docs.where(F.col("update_ts") < F.lit(_next_month(start)).cast("timestamp_ntz"))
         loader.run(arrived)
     loader.run(arrived)  # a run with no new rows changes nothing
+    loader.merge()
     return wh.read("stg_orders").select("object_id", "object_value", "update_ts")
 
 
@@ -96,4 +97,5 @@ def custom_transform(spark: SparkSession, source_dir: str) -> DataFrame:
     loader = _order_loader(wh, lambda df: order_status_summary(_stage_orders(df)),
                            target="order_status")
     loader.run(docs)
+    loader.merge()
     return wh.read("order_status")

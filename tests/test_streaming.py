@@ -1,12 +1,17 @@
+import datetime as dt
+import json
 import os
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerflow.plans.pipeline import STORED
+from ledgerflow.plans.pipeline import STORED, WarehouseLoads
 from ledgerflow.plans.staging import stage_documents, stage_events
+from ledgerflow.schemas import SOURCES
+from ledgerflow.storage import Warehouse
 from ledgerflow.streaming import streams
+from ledgerflow.streaming.incremental import IncrementalLoader
 
 
 def _split(src_file, folder, table, parts):
@@ -52,3 +57,44 @@ def test_order_versions_in_any_order_keep_the_newest(spark, root, data_dir):
     expected, _ = stage_documents(spark.read.parquet(src), "orders", "stg_orders")
     cols = ["object_id", "object_value", "update_ts"]
     assert _rows(got, cols) == _rows(expected, cols)
+
+
+def _versions(spark, n=90):
+    # Order documents made up for the test: three versions of each, three sharing a store time.
+    start = dt.datetime(2023, 1, 1)
+    return spark.createDataFrame(
+        [(f"o{i % (n // 3)}", start + dt.timedelta(hours=i // 3), json.dumps({"version": i}))
+         for i in range(n)], SOURCES["order_docs"])
+
+
+def test_many_batches_write_the_target_once(spark, root):
+    docs, wh, seen = _versions(spark), Warehouse(spark, root), []
+
+    def handler(batch):
+        seen.append(batch.count())
+        return batch
+
+    loader = IncrementalLoader(wh, "orders", "latest", "object_id", "update_ts",
+                               "2022-01-01 00:00:00", 10, handler)
+    assert loader.run(docs) == 8 and sorted(seen) == [6] + [12] * 7
+    loader.merge()
+    version = wh.version
+    assert version == 8 + 1 and loader.run(docs) == 0
+    loader.merge()
+    assert wh.version == version
+    got = {r["object_id"]: json.loads(r["doc"])["version"] for r in wh.read("latest").collect()}
+    assert got == {f"o{i}": 60 + i for i in range(30)}
+
+
+def test_staged_document_batches_equal_one_load(spark, root, tmp_path):
+    _versions(spark).write.parquet(f"{tmp_path}/order_docs.parquet")
+    loads, whole = (WarehouseLoads(spark, Warehouse(spark, f"{root}/{n}"), str(tmp_path))
+                    for n in ("batches", "whole"))
+    assert loads.stage_document_batches("orders", 10) == 8
+    version = loads.wh.version
+    assert version == 8 + 1 and loads.stage_document_batches("orders", 10) == 0
+    assert loads.wh.version == version
+    whole.stage_documents("orders")
+    cols = ["object_id", "object_value", "update_ts"]
+    assert _rows(loads.read("stg_orders"), cols) == _rows(whole.read("stg_orders"), cols)
+    assert loads.wh.cursor("orders_to_stg") == whole.wh.cursor("orders_to_stg")
