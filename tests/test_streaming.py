@@ -10,7 +10,7 @@ from ledgerflow.plans.pipeline import STORED, WarehouseLoads
 from ledgerflow.plans.staging import stage_documents, stage_events
 from ledgerflow.schemas import SOURCES
 from ledgerflow.storage import Warehouse
-from ledgerflow.streaming import streams
+from ledgerflow.streaming import jobs, streams
 from ledgerflow.streaming.incremental import IncrementalLoader
 
 
@@ -98,3 +98,13 @@ def test_staged_document_batches_equal_one_load(spark, root, tmp_path):
     cols = ["object_id", "object_value", "update_ts"]
     assert _rows(loads.read("stg_orders"), cols) == _rows(whole.read("stg_orders"), cols)
     assert loads.wh.cursor("orders_to_stg") == whole.wh.cursor("orders_to_stg")
+
+
+def test_a_callers_handler_shapes_the_newest_version_of_every_order(spark, tmp_path):
+    # Order documents made up for the test.
+    rows = [("a", dt.datetime(2023, 1, day), json.dumps(
+        {"final_status": status, "order_items": [{}] * day})) for day, status in
+        ((1, "OPEN"), (2, "CLOSED"))]
+    spark.createDataFrame(rows, SOURCES["order_docs"]).write.parquet(f"{tmp_path}/order_docs.parquet")
+    got = jobs.custom_transform(spark, str(tmp_path)).collect()
+    assert [(r["object_id"], r["final_status"], r["n_items"]) for r in got] == [("a", "CLOSED", 2)]
