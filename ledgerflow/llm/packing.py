@@ -87,10 +87,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         memory = _ids(shipped.value)
-        for batch in batches:
+        for batch in (whole.slice(first, 1_000) for whole in batches
+                      for first in range(0, whole.num_rows, 1_000)):
             rows: list[tuple] = []
             ids: list[list[bytes]] = [[] for _ in range(batch.num_rows)]
-            for held in byte_batches(batch.column("text").to_pylist(), 8_000_000):
+            for held in byte_batches(batch.column("text").to_pylist(), 2_000_000):
                 found = text_ids(pa.array([piece for _, piece in held], pa.string()), memory)
                 for (i, _), part in zip(held, found, strict=True):
                     ids[i].append(part)

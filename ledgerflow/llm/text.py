@@ -115,7 +115,7 @@ def byte_batches(texts: Iterable[str], max_chars: int) -> Iterator[list[tuple[in
 
 
 def encoded(texts: list[str], split: Callable[[str], list[str]], memory: UnitMemory,
-            max_chars: int = 4_000_000) -> Iterator[tuple[int, Iterator]]:
+            max_chars: int = 1_000_000) -> Iterator[tuple[int, Iterator]]:
     """For each piece in turn: the index of its text, and its units' values in order."""
     for batch in byte_batches(texts, max_chars):
         pieces = [(i, split(piece)) for i, piece in batch]
