@@ -84,3 +84,10 @@ def test_live_pages_read_in_parallel_strides(spark):
     got = sorted(r["record"] for r in page_records(pages).select(
         F.to_json("record").alias("record")).collect())
     assert got == sorted(json.dumps(r, separators=(",", ":")) for r in records)
+
+
+def test_bodies_are_parsed_once_for_their_records(spark, tmp_path, capsys):
+    spark.createDataFrame(_series("f", 120), SCHEMA).write.parquet(f"{tmp_path}/pages")
+    page_records(spark.read.parquet(f"{tmp_path}/pages")).explain()
+    parsing = [line for line in capsys.readouterr().out.splitlines() if "parsejson" in line.lower()]
+    assert len(parsing) == 1 and "Filter" not in parsing[0]
