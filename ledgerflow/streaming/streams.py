@@ -8,6 +8,8 @@ is recognised and skipped: no row is staged twice or lost.
 
 from __future__ import annotations
 
+import math
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,8 +94,27 @@ def stage_order_docs_stream(spark: SparkSession, source_dir: str, root: str,
     return Warehouse(spark, root)
 
 
-def sales_facts_stream(loads: WarehouseLoads, checkpoint: str, slices: int = 8,
-                       files_per_batch: int = 1) -> DataFrame:
+def event_streams(loads: WarehouseLoads, batches: int) -> list[tuple[str, int]]:
+    """Paths that cover the staged events in id order, and how many files a micro-batch takes.
+
+    The table has a folder per block of ids.  Neighbouring blocks are streamed together, so that the
+    micro-batches stay about ``batches`` in number, however many blocks and files there are.
+    """
+    folders = loads.wh.folders("stg_events")
+    step = max(1, math.ceil(len(folders) / batches))
+    groups = [folders[i:i + step] for i in range(0, len(folders), step)]
+    each = max(1, batches // max(1, len(groups)))
+
+    def pattern(group: list[str]) -> str:
+        shared = os.path.commonprefix(group).rpartition("/")[0]
+        return f"{shared}/{{{','.join(folder[len(shared) + 1:] for folder in group)}}}"
+
+    return [(pattern(group) if len(group) > 1 else group[0],
+             max(1, math.ceil(len(loads.spark.read.parquet(*group).inputFiles()) / each)))
+            for group in groups]
+
+
+def sales_facts_stream(loads: WarehouseLoads, checkpoint: str, slices: int = 8) -> DataFrame:
     """Sales facts from a stream of staged events while orders arrive in time order.
 
     Staged events are read as a stream; each micro-batch first loads the next
@@ -124,11 +145,11 @@ def sales_facts_stream(loads: WarehouseLoads, checkpoint: str, slices: int = 8,
         loads.dm_orders(rows=part)
         progress["slice"] = i + 1
 
-    # The staged events table is a set of folders (one per block of ids); each is
-    # streamed in turn, with its own checkpoint and replay marker.
-    for n, folder in enumerate(loads.wh.folders("stg_events")):
+    # The parts of the staged events are streamed in turn, each with its own checkpoint and
+    # replay marker.
+    for n, (path, files_per_batch) in enumerate(event_streams(loads, slices)):
         stream = (spark.readStream.schema(STORED["stg_events"])
-                  .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+                  .option("maxFilesPerTrigger", files_per_batch).parquet(path))
         marker = f"stream:sales:{n}"
 
         def on_batch(df: DataFrame, batch_id: int, marker=marker) -> None:

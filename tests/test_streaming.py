@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerflow.plans.pipeline import STORED, WarehouseLoads
+from ledgerflow.plans.rejects import empty_rejects
 from ledgerflow.plans.staging import stage_documents, stage_events
 from ledgerflow.schemas import SOURCES
 from ledgerflow.storage import Warehouse
@@ -108,3 +109,19 @@ def test_a_callers_handler_shapes_the_newest_version_of_every_order(spark, tmp_p
     spark.createDataFrame(rows, SOURCES["order_docs"]).write.parquet(f"{tmp_path}/order_docs.parquet")
     got = jobs.custom_transform(spark, str(tmp_path)).collect()
     assert [(r["object_id"], r["final_status"], r["n_items"]) for r in got] == [("a", "CLOSED", 2)]
+
+
+def test_sales_events_in_many_files_come_in_few_batches_in_id_order(spark, root, monkeypatch):
+    # Events made up for the test, in twenty blocks of ids.
+    rows = [(i * 500_000, dt.datetime(2023, 1, 1), "bonus_transaction", "{}") for i in range(40)]
+    loads, seen = WarehouseLoads(spark, Warehouse(spark, root), ""), []
+    loads.merge_staged_rows("stg_events", spark.createDataFrame(rows, SOURCES["outbox_events"]),
+                            empty_rejects(spark), {})
+    for task in ("dm_products", "dm_orders"):
+        monkeypatch.setattr(loads, task, lambda rows: None)
+    monkeypatch.setattr(loads, "fct_product_sales",
+                        lambda rows: seen.append(sorted(r["id"] for r in rows.collect())))
+    streams.sales_facts_stream(loads, f"{root}/_checkpoints/sales")
+    batches = [ids for ids in seen if ids]
+    assert 1 < len(batches) <= 8
+    assert [i for ids in batches for i in ids] == [r[0] for r in rows]
