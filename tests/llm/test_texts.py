@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -189,6 +190,44 @@ def test_pairs_seen_once_are_in_the_model(spark, root):
     assert all(math.isfinite(r["gain"]) for r in pairs + words)
 
 
+def test_scores_follow_from_the_tables_of_the_model(spark, root):
+    # Words both frequent and rare, in texts learnt from and in others.
+    rng = random.Random(3)
+    texts = [" ".join(w if rng.random() < 0.8 else f"Rare{rng.randrange(900)}"
+                      for w in prose(i, 200).split()) for i in range(150)]
+    rows = [*enumerate([*TEXTS, *texts]), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = katz.fit(docs.where(~katz.held_out()).fillna(""), root)
+    words = {r["key"]: r for r in spark.read.parquet(f"{root}/words").collect()}
+    pairs = {(r["before"], r["word"]): r["gain"]
+             for r in spark.read.parquet(f"{root}/pairs").collect()}
+    got = {r["doc_id"]: r for r in katz.katz_scores(docs).collect()}
+    assert len(got) == len(rows) and sum(r["held_out"] for r in got.values()) > 5
+    for doc_id, text in rows:
+        line, _ = katz.token_hashes(pa.array([text or ""]))
+        line = [katz.END, *line.view("int64").tolist()]
+        gains = [words[w]["gain"] if w in words else model["unseen"] for w in line[1:]]
+        gains += [pairs.get(pair, 0) for pair in zip(line, line[1:])]
+        counts = [words[w]["c"] if w in words else 0 for w in line[1:]]
+        base = [math.log10((c + 0.1) / (model["tokens"] + 0.1 * (model["words"] + 1)))
+                for c in counts]
+        row = got[doc_id]
+        assert row["score"] == pytest.approx(sum(gains))
+        assert row["base_score"] == pytest.approx(sum(base))
+        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (
+            len(counts), sum(c > 0 for c in counts), model["tokens"])
+
+
+def test_tokens_are_those_of_a_plain_split():
+    texts = [*TEXTS, "A\x0bb\x1cc\x85d", "Y" * 3_000_000 + " end", " ab" * 700_000, "É é ab AB Ab"]
+    texts = [t or "" for t in texts]
+    lower = [re.sub("[A-Z]+", lambda m: m[0].lower(), t) for t in texts]
+    words = [w for t in lower for w in (*re.findall(r"[^\x20\x09-\x0D]+", t), None)]
+    line, sizes = katz.token_hashes(pa.array(["cut off", *texts])[1:])
+    assert sizes.sum() == len(line) == len(words)
+    assert len(set(zip(words, line.tolist()))) == len(set(words)) == len(set(line.tolist()))
+
+
 def test_toxic_texts_are_told_apart(spark):
     # Insults made up for the test.
     rng = random.Random(5)
