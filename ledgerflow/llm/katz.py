@@ -39,8 +39,8 @@ TOTALS, PARTS = -1, -2       # in place of a block: totals of a group, parts of
 SCORED = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
           " base_score double, score double")
 
-# Equal words are found by the sum of their bytes' values times powers of an odd number, which running
-# sums give for all words of a text at once; only different words are then hashed one by one.
+# Equal words are found by the sum of their bytes' values times powers of an odd number, which
+# running sums give for all words of a text at once; only different words are then hashed singly.
 _WINDOW, _LONG = 1 << 20, 1 << 12
 _VALUES = np.array([xxhash.xxh3_64_intdigest(bytes([b]).lower()) for b in range(256)], np.uint64)
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -401,7 +401,8 @@ def katz_scores(docs: DataFrame) -> DataFrame:
     pairs = stored(
         texts.applyInPandas(lambda rows: Block(rows, totals, buckets).asked(
             int(rows["block"].iloc[0]), buckets), MESSAGES)
-        .groupBy("bucket").applyInPandas(lambda asked: count_pairs(asked, totals), COUNTED), "pairs")
+        .groupBy("bucket").applyInPandas(lambda asked: count_pairs(asked, totals), COUNTED),
+        "pairs")
     sums = [F.coalesce(F.sum(c.split()[0]), F.lit(0.0)) for c in SUMS.split(", ")]
     n = pairs.where(F.col("block") == TOTALS).agg(*sums).first()
     kept = np.array(kept_shares({r: int(x) for r, x in enumerate(n[:DISCOUNTED + 1], 1)}))
