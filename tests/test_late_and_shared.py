@@ -62,6 +62,23 @@ def test_a_series_read_in_two_parts_is_staged_whole(spark, root):
     assert not loads.stage_api("stg_couriers", table).changed
 
 
+def test_a_load_writes_one_file_for_a_small_month(spark, root):
+    """However many tasks merge a batch, its small months are not cut into a file for each task."""
+    docs = [(f"o{n}", datetime(2022, 5, 1),
+             json.dumps({"_id": f"o{n}", "date": f"2022-0{n % 3 + 1}-05 10:00:00"}))
+            for n in range(60)]
+    source = spark.createDataFrame(docs, SOURCES["order_docs"]).repartition(4)
+    loads = WarehouseLoads(spark, Warehouse(spark, root), "unused")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")         # as with more rows, several tasks hold the batch
+    try:
+        loads.stage_documents("orders", source=source)
+    finally:
+        spark.conf.unset(setting)
+    staged = loads.read("stg_orders")
+    assert staged.count() == 60 and len(staged.inputFiles()) == 3
+
+
 def test_one_of_many_claims_at_the_same_moment_wins(spark, root):
     """Writers that all want the next version: each version goes to one, and no commit is lost."""
     writers = [Warehouse(spark, root) for _ in range(8)]
