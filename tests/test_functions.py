@@ -14,6 +14,22 @@ def test_strict_json_rejects_cut_off_and_trailing_text(spark):
     assert got == [True, False, False, True, True, False]
 
 
+def test_a_text_is_parsed_once_for_its_check_and_its_value(spark, capsys):
+    spark.createDataFrame([("[1]",)], "s string").select(parse_strict("s")).explain()
+    assert capsys.readouterr().out.lower().count("parsejson") == 1
+
+
+def test_canonical_json_changes_only_named_times(spark):
+    docs = {'{"date":"2022-01-03T06:04:36"}': '{"date":"2022-01-03 06:04:36"}',
+            '{"date":"2022-01-03 06:04:36."}': '{"date":"2022-01-03 06:04:36"}',
+            '{"date":"2022-01-03 06:04:36"}': '{"date":"2022-01-03 06:04:36"}',
+            '{"other":"2022-01-03T06:04:36.5"}': '{"other":"2022-01-03T06:04:36.5"}',
+            '{"a":"\\"date\\":\\"2022-01-03T06:04:36\\""}': '{"a":"\\"date\\":\\"2022-01-03T06:04:36\\""}'}
+    df = spark.createDataFrame([(d,) for d in docs], "doc string")
+    got = df.select("doc", canonical_json(parse_strict("doc"), ["date"])).collect()
+    assert {doc: text for doc, text in got} == docs
+
+
 def test_canonical_json_sorts_members_keeps_unicode_and_cuts_times(spark):
     doc = ('{"z":1,"name":"Борщ","update_ts":"2022-01-03T06:04:36.123",'
            '"nested":{"b":2,"a":{"d":1,"c":2}},"statuses":[{"status":"OPEN",'
